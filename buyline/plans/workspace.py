@@ -1,0 +1,29 @@
+"""Shared folders for job output, checkpoints and streaming progress."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, as in a local run, a fresh local folder
+    is created and set as the checkpoint folder; on a cluster set
+    ``spark.checkpoint.dir`` to shared storage instead.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="buyline-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
+    return root.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
