@@ -201,3 +201,80 @@ def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
         round_half_even(F.coalesce(savings, z), 2).alias("consolidation_savings_potential_usd"),
         n.cast("long").alias("consolidation_categories"),
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+
+def tco_sql(orders: str) -> str:
+    return f"""
+WITH o AS (SELECT vendor_id, coalesce(sum(total_amount), 0e0) AS material_cost, count(*) AS po_count
+           FROM {orders} WHERE vendor_id IS NOT NULL GROUP BY ALL),
+l AS (SELECT vendor_id, sum(CASE WHEN days_early_late > 0 THEN days_early_late END) AS late_days
+      FROM deliveries WHERE vendor_id IS NOT NULL GROUP BY ALL),
+q AS (SELECT d.vendor_id, sum(i.defects_found) AS defects FROM quality_inspections i
+      LEFT JOIN (SELECT DISTINCT delivery_id, vendor_id FROM deliveries) d ON d.delivery_id = i.delivery_id
+      WHERE d.vendor_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT o.vendor_id, material_cost, po_count, po_count * 75e0 AS admin_cost, material_cost * 0.08e0 AS logistics_cost_base,
+             coalesce(l.late_days, 0) * 250e0 AS late_delivery_cost, coalesce(q.defects, 0) * 150e0 AS quality_cost
+      FROM o LEFT JOIN l ON l.vendor_id = o.vendor_id LEFT JOIN q ON q.vendor_id = o.vendor_id),
+u AS (SELECT *, logistics_cost_base + late_delivery_cost AS total_logistics_cost FROM t),
+w AS (SELECT *, material_cost + admin_cost + total_logistics_cost + quality_cost AS total_tco FROM u)
+SELECT w.vendor_id, material_cost, po_count, admin_cost, logistics_cost_base, late_delivery_cost, quality_cost,
+       total_logistics_cost, total_tco,
+       CASE WHEN material_cost <> 0 THEN round_even((total_tco - material_cost) / material_cost * 100 * 100, 0) / 100 END
+         AS tco_premium_pct,
+       v.vendor_name, v.tier
+FROM w LEFT JOIN vendor_master v ON v.vendor_id = w.vendor_id
+"""
+
+
+VENDOR_TCO_SQL = tco_sql("purchase_orders")
+
+TCO_BREAKDOWN_SQL = f"""
+WITH t AS ({VENDOR_TCO_SQL})
+SELECT vendor_id, 1 AS step_order, 'Material' AS step, material_cost AS amount, material_cost AS running_total FROM t
+UNION ALL SELECT vendor_id, 2, 'Logistics', total_logistics_cost, material_cost + total_logistics_cost FROM t
+UNION ALL SELECT vendor_id, 3, 'Quality', quality_cost, material_cost + total_logistics_cost + quality_cost FROM t
+UNION ALL SELECT vendor_id, 4, 'Admin', admin_cost, material_cost + total_logistics_cost + quality_cost + admin_cost FROM t
+"""
+
+CONSOLIDATION_OPPORTUNITIES_SQL = """
+WITH c AS (SELECT category, coalesce(sum(total_amount), 0e0) AS total_spend, count(DISTINCT vendor_id) AS vendor_count,
+                  count(*) AS po_count FROM purchase_orders WHERE category IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CASE WHEN vendor_count > 10 THEN 0.12e0 WHEN vendor_count > 5 THEN 0.08e0 ELSE 0.05e0 END AS saving_rate
+      FROM c WHERE vendor_count > 3 AND total_spend >= 50000),
+s AS (SELECT *, round_even(total_spend * saving_rate * 100, 0) / 100 AS estimated_savings_usd FROM r)
+SELECT category, total_spend, vendor_count, po_count, 2 AS recommended_vendors, saving_rate, estimated_savings_usd
+FROM s WHERE estimated_savings_usd >= 10000
+"""
+
+CYCLE_TIME_SQL = """
+WITH j AS (SELECT d.vendor_id, o.category, d.actual_date - o.order_date AS cycle_days
+           FROM deliveries d JOIN (SELECT DISTINCT po_id, order_date, category FROM purchase_orders) o ON o.po_id = d.po_id)
+SELECT vendor_id, category, round_even(avg(cycle_days) * 10, 0) / 10 AS avg_cycle_days,
+       round_even(quantile_cont(cycle_days, 0.5) * 10, 0) / 10 AS median_cycle_days, count(*) AS po_count
+FROM j WHERE vendor_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_CYCLE_TIME_SQL = f"""
+SELECT category, avg(avg_cycle_days) AS avg_cycle_days, count(*) AS vendor_count
+FROM ({CYCLE_TIME_SQL}) c WHERE avg_cycle_days IS NOT NULL GROUP BY category
+"""
+
+COST_SUMMARY_SQL = f"""
+WITH t AS ({VENDOR_TCO_SQL}), c AS ({CONSOLIDATION_OPPORTUNITIES_SQL})
+SELECT round_even(coalesce(sum(total_tco), 0e0) * 100, 0) / 100 AS total_tco_usd,
+       round_even(coalesce(sum(quality_cost), 0e0) * 100, 0) / 100 AS total_quality_cost_usd,
+       round_even(coalesce(sum(total_logistics_cost), 0e0) * 100, 0) / 100 AS total_logistics_cost_usd,
+       round_even(coalesce(avg(tco_premium_pct), 0e0) * 100, 0) / 100 AS avg_tco_premium_pct,
+       round_even(coalesce((SELECT sum(estimated_savings_usd) FROM c), 0e0) * 100, 0) / 100 AS consolidation_savings_potential_usd,
+       (SELECT count(*) FROM c) AS consolidation_categories
+FROM t
+"""
+
+MAKE_VS_BUY_DEMAND_SQL = """
+SELECT product_id, round_even(avg(q) * 365, 0) AS annual_demand
+FROM (SELECT product_id, order_date, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS q FROM purchase_orders GROUP BY ALL) d
+GROUP BY product_id
+"""

@@ -169,3 +169,59 @@ def filter_domains(po: DataFrame, vendors: DataFrame) -> DataFrame:
         F.lit("tier").alias("facet"), F.col("tier").alias("value")
     ).distinct()
     return dates.unionByName(cats).unionByName(tiers)
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+PO_CALENDAR_SQL = """
+SELECT po_id, order_date, requested_delivery_date, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(year(order_date) AS VARCHAR) || 'Q' || CAST(quarter(order_date) AS VARCHAR) AS order_quarter,
+       CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(requested_delivery_date - order_date AS INTEGER) AS requested_lead_days
+FROM purchase_orders
+"""
+
+PO_PRICE_TIER_SQL = """
+WITH q AS (SELECT quantile_cont(unit_price, 0.25) AS p25, quantile_cont(unit_price, 0.75) AS p75 FROM purchase_orders)
+SELECT po_id, unit_price,
+       CASE WHEN unit_price IS NULL THEN NULL WHEN unit_price <= p25 THEN 'Low'
+            WHEN unit_price <= p75 THEN 'Mid' ELSE 'High' END AS price_tier
+FROM purchase_orders, q
+"""
+
+DELIVERY_BUCKETS_SQL = """
+SELECT delivery_id, days_early_late,
+       CASE WHEN days_early_late IS NULL THEN NULL WHEN days_early_late <= -3 THEN 'Early (>3d)'
+            WHEN days_early_late <= 0 THEN 'Early (≤3d)' WHEN days_early_late <= 3 THEN 'Late (1-3d)'
+            WHEN days_early_late <= 7 THEN 'Late (4-7d)' ELSE 'Late (>7d)' END AS delivery_bucket
+FROM deliveries
+"""
+
+INSPECTION_VENDOR_SQL = """
+SELECT i.inspection_id, i.delivery_id, d.vendor_id
+FROM quality_inspections i
+LEFT JOIN (SELECT DISTINCT delivery_id, vendor_id FROM deliveries) d ON d.delivery_id = i.delivery_id
+"""
+
+QUALITY_TIERS_SQL = """
+SELECT inspection_id, defect_rate,
+       CASE WHEN defect_rate >= 0 AND defect_rate <= 0.01e0 THEN 'Excellent'
+            WHEN defect_rate > 0.01e0 AND defect_rate <= 0.03e0 THEN 'Acceptable'
+            WHEN defect_rate > 0.03e0 AND defect_rate <= 0.05e0 THEN 'At Risk'
+            WHEN defect_rate > 0.05e0 AND defect_rate <= 1 THEN 'Reject' END AS quality_tier
+FROM quality_inspections
+"""
+
+SAMPLE_SELECTION_SQL = """
+SELECT * FROM purchase_orders
+WHERE order_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+  AND category IN ('Solvents', 'Fasteners') AND abc_class IN ('A', 'B')
+  AND vendor_id IN (SELECT vendor_id FROM vendor_master WHERE tier IN ('Tier 1'))
+"""
+
+FILTER_DOMAINS_SQL = """
+SELECT 'min_order_date' AS facet, strftime(min(order_date), '%Y-%m-%d') AS value FROM purchase_orders
+UNION ALL SELECT 'max_order_date', strftime(max(order_date), '%Y-%m-%d') FROM purchase_orders
+UNION ALL SELECT DISTINCT 'category', category FROM purchase_orders WHERE category IS NOT NULL
+UNION ALL SELECT DISTINCT 'tier', tier FROM vendor_master WHERE tier IS NOT NULL
+"""

@@ -420,3 +420,28 @@ def forecast_comparison(po: DataFrame, group_col: str | None = "category", horiz
         .select("entity_id", "ds", "method", "kind", "value", "mape", "last_actual_ds")
     )
 
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+
+def demand_series_sql(entity: str, where: str, weekly: bool) -> str:
+    ds = "order_date + CAST((7 - isodow(order_date)) % 7 AS INTEGER)" if weekly else "order_date"
+    step = "7 DAY" if weekly else "1 DAY"
+    return f"""
+WITH s AS (SELECT {entity} AS entity_id, {ds} AS ds, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS y
+           FROM purchase_orders WHERE {where} GROUP BY ALL),
+span AS (SELECT entity_id, min(ds) AS lo, max(ds) AS hi FROM s GROUP BY ALL),
+g AS (SELECT entity_id, CAST(unnest(generate_series(lo, hi, INTERVAL {step})) AS DATE) AS ds FROM span)
+SELECT g.entity_id, g.ds, coalesce(s.y, 0e0) AS y FROM g LEFT JOIN s ON s.entity_id = g.entity_id AND s.ds = g.ds
+"""
+
+
+DEMAND_DAILY_SQL = demand_series_sql("category", "category IS NOT NULL", weekly=False)
+DEMAND_WEEKLY_SQL = demand_series_sql("category", "category IS NOT NULL", weekly=True)
+TOTAL_WEEKLY_SQL = demand_series_sql("'total'", "TRUE", weekly=True)
+
+DEMAND_SEASONALITY_SQL = f"""
+SELECT CAST(year(ds) AS INTEGER) AS year, CAST(weekofyear(ds) AS INTEGER) AS week, avg(y) AS avg_quantity
+FROM ({TOTAL_WEEKLY_SQL}) w GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ eoq into costs and turnover), exactly in that order.
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,7 @@ def inventory_policy(
     c = F.coalesce(F.col("unit_cost"), F.lit(0.0))
     D = F.col("annual_demand")
     eoq = F.when((D > 0) & (c > 0), F.rint(F.sqrt(2 * D * K / (c * h)))).otherwise(F.lit(0.0)).cast("long")
-    safety = F.rint(F.lit(z) * F.col("demand_std_daily") * F.lit(L ** 0.5)).cast("long")
+    safety = F.rint(F.lit(z) * F.col("demand_std_daily") * F.lit(math.sqrt(L))).cast("long")
     out = base.withColumns({"eoq": eoq, "safety_stock": safety})
     out = out.withColumn(
         "reorder_point", F.rint(F.col("avg_daily_demand") * L + F.col("safety_stock")).cast("long")
@@ -231,3 +232,92 @@ def inventory_abc_summary(policy: DataFrame) -> DataFrame:
         round_half_even(cost, 2).alias("total_cost"),
         round_half_even(F.when(F.coalesce(grand, F.lit(0.0)) != 0, cost * 100 / grand).otherwise(F.lit(0.0)), 2).alias("cost_share_pct"),
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+DEMAND_STATS_SQL = """
+SELECT product_id, avg(q) AS avg_daily_demand, coalesce(stddev_samp(q), 0e0) AS demand_std_daily,
+       count(*) AS total_po_count, round_even(avg(q) * 365, 0) AS annual_demand
+FROM (SELECT product_id, order_date, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS q
+      FROM purchase_orders GROUP BY ALL) d
+GROUP BY product_id
+"""
+
+INVENTORY_POLICY_SQL = f"""
+WITH s AS ({DEMAND_STATS_SQL}),
+b AS (SELECT p.product_id, p.category, p.unit_cost, p.abc_class,
+             coalesce(s.avg_daily_demand, 0e0) AS avg_daily_demand, coalesce(s.demand_std_daily, 0e0) AS demand_std_daily,
+             coalesce(s.total_po_count, 0) AS total_po_count, coalesce(s.annual_demand, 0e0) AS annual_demand,
+             coalesce(p.unit_cost, 0e0) AS c
+      FROM products p LEFT JOIN s ON s.product_id = p.product_id),
+e AS (SELECT *, CAST(CASE WHEN annual_demand > 0 AND c > 0
+                          THEN round_even(sqrt(2 * annual_demand * 150e0 / (c * 0.25e0)), 0) ELSE 0 END AS BIGINT) AS eoq,
+             CAST(round_even({1.6448536269514722!r}e0 * demand_std_daily * sqrt(14e0), 0) AS BIGINT) AS safety_stock FROM b),
+r AS (SELECT *, CAST(round_even(avg_daily_demand * 14e0 + safety_stock, 0) AS BIGINT) AS reorder_point FROM e),
+k AS (SELECT *, reorder_point + eoq AS max_stock,
+             round_even(eoq / 2 * c * 0.25e0 * 100, 0) / 100 AS annual_holding_cost,
+             round_even(annual_demand / greatest(eoq, 1) * 150e0 * 100, 0) / 100 AS annual_ordering_cost FROM r)
+SELECT product_id, category, unit_cost, abc_class, avg_daily_demand, demand_std_daily, total_po_count, annual_demand,
+       eoq, safety_stock, reorder_point, max_stock, annual_holding_cost, annual_ordering_cost,
+       round_even((annual_holding_cost + annual_ordering_cost) * 100, 0) / 100 AS total_annual_cost,
+       CASE WHEN avg_daily_demand > 0 THEN round_even(reorder_point / avg_daily_demand * 10, 0) / 10 ELSE 0e0 END AS days_of_supply,
+       CASE WHEN eoq > 0 THEN round_even(annual_demand / (eoq / 2) * 100, 0) / 100 ELSE 0e0 END AS inventory_turnover
+FROM k
+"""
+
+INVENTORY_EOQ_SQL = f"SELECT product_id, annual_demand, unit_cost, eoq FROM ({INVENTORY_POLICY_SQL}) p"
+INVENTORY_SAFETY_STOCK_SQL = f"SELECT product_id, demand_std_daily, safety_stock FROM ({INVENTORY_POLICY_SQL}) p"
+INVENTORY_REORDER_POINT_SQL = f"SELECT product_id, reorder_point, max_stock FROM ({INVENTORY_POLICY_SQL}) p"
+INVENTORY_COSTS_SQL = (
+    f"SELECT product_id, annual_holding_cost, annual_ordering_cost, total_annual_cost FROM ({INVENTORY_POLICY_SQL}) p"
+)
+INVENTORY_TURNOVER_SQL = f"SELECT product_id, days_of_supply, inventory_turnover FROM ({INVENTORY_POLICY_SQL}) p"
+
+INVENTORY_ABC_SQL = f"""
+WITH s AS ({DEMAND_STATS_SQL}),
+a AS (SELECT p.product_id, coalesce(s.annual_demand, 0e0) * coalesce(p.unit_cost, 0e0) AS annual_spend
+      FROM products p LEFT JOIN s ON s.product_id = p.product_id),
+c AS (SELECT product_id, annual_spend,
+             sum(annual_spend) OVER (ORDER BY annual_spend DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               / nullif(sum(annual_spend) OVER (), 0) AS cumulative_pct FROM a)
+SELECT product_id, annual_spend, cumulative_pct,
+       CASE WHEN cumulative_pct IS NULL THEN 'C' WHEN cumulative_pct <= 0.8e0 THEN 'A'
+            WHEN cumulative_pct <= 0.95e0 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""
+
+INVENTORY_SUMMARY_SQL = f"""
+SELECT count(*) AS total_skus, count(*) FILTER (WHERE abc_class = 'A') AS abc_a_count,
+       count(*) FILTER (WHERE abc_class = 'B') AS abc_b_count, count(*) FILTER (WHERE abc_class = 'C') AS abc_c_count,
+       round_even(avg(eoq) * 10, 0) / 10 AS avg_eoq, round_even(avg(safety_stock) * 10, 0) / 10 AS avg_safety_stock,
+       round_even(avg(days_of_supply) * 10, 0) / 10 AS avg_days_of_supply,
+       round_even(sum(total_annual_cost) * 100, 0) / 100 AS total_annual_inv_cost_usd,
+       round_even(avg(inventory_turnover) * 100, 0) / 100 AS avg_inventory_turnover, 0.95e0 AS service_level_target
+FROM ({INVENTORY_POLICY_SQL}) p
+"""
+
+EOQ_SENSITIVITY_SQL = """
+WITH b AS (SELECT p.product_id, coalesce(p.unit_cost, 0e0) AS c, CAST(coalesce(q.base, 0) AS DOUBLE) AS base
+           FROM products p LEFT JOIN (SELECT product_id, sum(quantity) AS base FROM purchase_orders GROUP BY ALL) q
+             ON q.product_id = p.product_id),
+g AS (SELECT product_id, c, 0.5e0 + 1.5e0 * i / 49e0 AS demand_multiplier, base * (0.5e0 + 1.5e0 * i / 49e0) AS annual_demand
+      FROM b, range(0, 50) t(i)),
+e AS (SELECT *, CASE WHEN annual_demand > 0 AND c > 0 THEN sqrt(2 * annual_demand * 150e0 / (c * 0.25e0)) ELSE 0e0 END AS eoq FROM g),
+k AS (SELECT product_id, demand_multiplier, annual_demand, eoq,
+             CASE WHEN eoq > 0 THEN eoq / 2 * c * 0.25e0 ELSE 0e0 END AS annual_holding_cost,
+             CASE WHEN eoq > 0 THEN annual_demand / eoq * 150e0 ELSE 0e0 END AS annual_ordering_cost FROM e)
+SELECT *, annual_holding_cost + annual_ordering_cost AS total_cost FROM k
+"""
+
+INVENTORY_ABC_SUMMARY_SQL = f"""
+WITH p AS ({INVENTORY_POLICY_SQL}),
+g AS (SELECT abc_class, count(*) AS n, avg(eoq) AS e, sum(total_annual_cost) AS cost FROM p
+      WHERE abc_class IN ('A', 'B', 'C') GROUP BY ALL),
+t AS (SELECT sum(cost) AS total FROM g)
+SELECT c.abc_class, coalesce(g.n, 0) AS product_count, round_even(coalesce(g.e, 0e0) * 100, 0) / 100 AS avg_eoq,
+       round_even(coalesce(g.cost, 0e0) * 100, 0) / 100 AS total_cost,
+       round_even(CASE WHEN coalesce(t.total, 0e0) <> 0 THEN coalesce(g.cost, 0e0) * 100 / t.total ELSE 0e0 END * 100, 0) / 100
+         AS cost_share_pct
+FROM (VALUES ('A'), ('B'), ('C')) c(abc_class) LEFT JOIN g ON g.abc_class = c.abc_class, t
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from buyline.functions.columns import day_diff, period_label, round_half_even
 from buyline.operators.cost import delivery_orders
-from buyline.operators.inventory import inventory_policy
-from buyline.operators.spend import category_median_price
+from buyline.operators.inventory import INVENTORY_POLICY_SQL, inventory_policy
+from buyline.operators.spend import VENDOR_HHI_SQL, category_median_price
 
 # name, category, unit, target, higher_is_better, description
 CATALOG = (
@@ -213,3 +213,77 @@ def kpi_period_change(
     )
     prev = F.lag("value").over(Window.partitionBy("kpi").orderBy(p))
     return values.select("kpi", p, "value", round_half_even(F.col("value") - prev, 4).alias("period_change"))
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+KPI_OTD_RATE_SQL = "SELECT coalesce(100 * avg(CAST(on_time AS INTEGER)), 0e0) AS value FROM deliveries"
+
+KPI_SUPPLIER_DEFECT_RATE_SQL = """
+SELECT coalesce(100 * coalesce(sum(defects_found), 0) / greatest(coalesce(sum(quantity_inspected), 0), 1), 0e0) AS value
+FROM quality_inspections
+"""
+
+KPI_PROCUREMENT_CYCLE_TIME_SQL = """
+SELECT coalesce(avg(d.actual_date - o.order_date), 0e0) AS value
+FROM deliveries d LEFT JOIN (SELECT DISTINCT po_id, order_date FROM purchase_orders) o ON o.po_id = d.po_id
+"""
+
+KPI_COST_SAVINGS_PCT_SQL = """
+WITH m AS (SELECT category, quantile_cont(unit_price, 0.5) AS m FROM purchase_orders
+           WHERE category IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL)
+SELECT coalesce(100 * avg((m.m - p.unit_price) / m.m), 0e0) AS value
+FROM purchase_orders p JOIN m ON m.category = p.category WHERE p.unit_price IS NOT NULL AND m.m <> 0
+"""
+
+KPI_INVENTORY_TURNOVER_SQL = f"SELECT coalesce(avg(inventory_turnover), 0e0) AS value FROM ({INVENTORY_POLICY_SQL}) p"
+
+KPI_FILL_RATE_SQL = """
+SELECT coalesce(100 * avg(CASE WHEN d.quantity_delivered >= o.quantity THEN 1 ELSE 0 END), 0e0) AS value
+FROM deliveries d LEFT JOIN (SELECT DISTINCT po_id, quantity FROM purchase_orders) o ON o.po_id = d.po_id
+"""
+
+KPI_MAVERICK_SPEND_PCT_SQL = """
+SELECT coalesce(100 * coalesce(sum(CASE WHEN is_emergency THEN total_amount END), 0e0)
+                / greatest(coalesce(sum(total_amount), 0e0), 1e0), 0e0) AS value
+FROM purchase_orders
+"""
+
+KPI_VENDOR_CONCENTRATION_SQL = f"SELECT coalesce(({VENDOR_HHI_SQL}), 0e0) AS value"
+
+KPI_CONTRACT_COVERAGE_SQL = """
+SELECT coalesce(100 * coalesce(sum(CASE WHEN vendor_id IN (SELECT vendor_id FROM contracts) THEN total_amount END), 0e0)
+                / greatest(coalesce(sum(total_amount), 0e0), 1e0), 0e0) AS value
+FROM purchase_orders
+"""
+
+_KPI_SQL = {
+    "On-Time Delivery Rate": KPI_OTD_RATE_SQL,
+    "Supplier Defect Rate": KPI_SUPPLIER_DEFECT_RATE_SQL,
+    "Procurement Cycle Time": KPI_PROCUREMENT_CYCLE_TIME_SQL,
+    "Cost Savings %": KPI_COST_SAVINGS_PCT_SQL,
+    "Inventory Turnover": KPI_INVENTORY_TURNOVER_SQL,
+    "Fill Rate": KPI_FILL_RATE_SQL,
+    "Maverick Spend %": KPI_MAVERICK_SPEND_PCT_SQL,
+    "Vendor Concentration (HHI)": KPI_VENDOR_CONCENTRATION_SQL,
+    "Contract Coverage %": KPI_CONTRACT_COVERAGE_SQL,
+}
+
+_CATALOG_VALUES = ", ".join(
+    f"('{n}', '{c}', '{u}', {t!r}e0, {str(h).upper()})" for n, c, u, t, h, _ in CATALOG
+)
+
+KPI_SCORECARD_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{name}' AS kpi, value FROM ({sql}) x{i}" for i, (name, sql) in enumerate(_KPI_SQL.items()))}),
+c AS (SELECT * FROM (VALUES {_CATALOG_VALUES}) t(kpi, category, unit, target, higher)),
+r AS (SELECT v.kpi, c.category, round_even(v.value * 10000, 0) / 10000 AS value, c.unit, c.target, c.higher
+      FROM v JOIN c ON c.kpi = v.kpi),
+a AS (SELECT *, CASE WHEN target = 0 THEN 100e0 ELSE round_even(100 * value / target * 10, 0) / 10 END AS achievement_pct FROM r)
+SELECT kpi, category, value, unit, target, achievement_pct,
+       CASE WHEN higher THEN value - target ELSE target - value END AS vs_target,
+       CASE WHEN higher AND achievement_pct >= 95 THEN 'on_target' WHEN higher AND achievement_pct >= 80 THEN 'at_risk'
+            WHEN NOT higher AND achievement_pct <= 105 THEN 'on_target' WHEN NOT higher AND achievement_pct <= 125 THEN 'at_risk'
+            ELSE 'off_target' END AS status,
+       CAST(NULL AS DOUBLE) AS period_change, 'Current' AS period
+FROM a
+"""

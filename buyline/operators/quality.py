@@ -175,3 +175,90 @@ def dq_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     issues = dq_issues(tables)
     any_error = F.max((F.col("severity") == "ERROR").cast("int")).over(Window.partitionBy())
     return issues.withColumn("dataset_passed", F.coalesce(any_error, F.lit(0)) == 0)
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+
+def _rule_sql(select: str) -> str:
+    return f"SELECT * FROM ({select}) r WHERE affected_rows > 0"
+
+
+DQ_NULLS_SQL = " UNION ALL ".join(
+    _rule_sql(
+        f"SELECT CASE WHEN count(*) FILTER (WHERE {c} IS NULL) * 1e0 / count(*) > 0.05e0 THEN 'ERROR' ELSE 'WARNING' END "
+        f"AS severity, '{t}' AS table_name, '{c}' AS column_name, 'null_values' AS rule, '' AS message, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS affected_rows FROM {t}"
+    )
+    for t, cols in REQUIRED_COLUMNS.items()
+    for c in cols
+)
+
+DQ_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    _rule_sql(
+        f"SELECT 'ERROR' AS severity, '{t}' AS table_name, '{k}' AS column_name, 'duplicate_pk' AS rule, '' AS message, "
+        f"count(*) - count(DISTINCT {k}) - max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS affected_rows FROM {t}"
+    )
+    for t, k in PRIMARY_KEYS.items()
+)
+
+_RANGE_TABLES = {"products": ("unit_cost",), "purchase_orders": ("quantity", "unit_price", "total_amount"),
+                 "quality_inspections": ("defect_rate",)}
+
+DQ_NUMERIC_RANGES_SQL = " UNION ALL ".join(
+    _rule_sql(
+        f"SELECT 'WARNING' AS severity, '{t}' AS table_name, '{c}' AS column_name, 'out_of_range' AS rule, '' AS message, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND NOT ({c} BETWEEN {VALUE_RANGES[c][0]!r}e0 AND "
+        f"{VALUE_RANGES[c][1]!r}e0)) AS affected_rows FROM {t}"
+    )
+    for t, cols in _RANGE_TABLES.items()
+    for c in cols
+)
+
+DQ_ALLOWED_VALUES_SQL = " UNION ALL ".join(
+    _rule_sql(
+        f"SELECT 'ERROR' AS severity, '{t}' AS table_name, '{c}' AS column_name, 'invalid_category' AS rule, '' AS message, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)})) AS affected_rows "
+        f"FROM {t}"
+    )
+    for (t, c), allowed in ALLOWED_VALUES.items()
+)
+
+DQ_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    _rule_sql(
+        f"SELECT 'ERROR' AS severity, '{child}' AS table_name, '{fk}' AS column_name, 'fk_violation' AS rule, "
+        f"'' AS message, count(*) AS affected_rows FROM {child} c "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} IS NOT DISTINCT FROM c.{fk})"
+    )
+    for child, fk, parent, pk in FOREIGN_KEYS
+)
+
+DQ_AMOUNT_MISMATCH_SQL = _rule_sql(
+    "SELECT 'WARNING' AS severity, 'purchase_orders' AS table_name, 'total_amount' AS column_name, "
+    "'amount_mismatch' AS rule, '' AS message, count(*) FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL "
+    "AND total_amount IS NOT NULL AND abs(total_amount - quantity * unit_price) / "
+    "(CASE WHEN quantity * unit_price = 0 THEN 1e0 ELSE quantity * unit_price END) > 0.02e0) AS affected_rows "
+    "FROM purchase_orders"
+)
+
+DQ_DATE_ORDER_SQL = _rule_sql(
+    "SELECT 'ERROR' AS severity, 'purchase_orders' AS table_name, 'requested_delivery_date' AS column_name, "
+    "'delivery_before_order' AS rule, '' AS message, "
+    "count(*) FILTER (WHERE requested_delivery_date < order_date) AS affected_rows FROM purchase_orders"
+)
+
+DQ_DEFECT_COUNTS_SQL = _rule_sql(
+    "SELECT 'ERROR' AS severity, 'quality_inspections' AS table_name, 'defects_found' AS column_name, "
+    "'defects_exceed_qty' AS rule, '' AS message, "
+    "count(*) FILTER (WHERE defects_found > quantity_inspected) AS affected_rows FROM quality_inspections"
+)
+
+_ALL_RULES_SQL = " UNION ALL ".join(
+    [DQ_NULLS_SQL, DQ_DUPLICATE_KEYS_SQL, DQ_NUMERIC_RANGES_SQL, DQ_ALLOWED_VALUES_SQL, DQ_FOREIGN_KEYS_SQL,
+     DQ_AMOUNT_MISMATCH_SQL, DQ_DATE_ORDER_SQL, DQ_DEFECT_COUNTS_SQL]
+)
+
+DQ_REPORT_SQL = f"""
+WITH i AS ({_ALL_RULES_SQL})
+SELECT *, NOT EXISTS (SELECT 1 FROM i WHERE severity = 'ERROR') AS dataset_passed FROM i
+"""

@@ -323,3 +323,131 @@ def approx_category_vendor_count(po: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"),
         F.approx_count_distinct("vendor_id", rsd).cast("double").alias("approx_vendors"),
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+MAVERICK_FLAGS_SQL = """
+SELECT p.*,
+  CASE
+    WHEN EXISTS (SELECT 1 FROM contracts)
+     AND NOT EXISTS (SELECT 1 FROM contracts c WHERE c.vendor_id = coalesce(p.vendor_id, 'UNKNOWN')
+                                               AND c.category = coalesce(p.category, 'UNKNOWN'))
+      THEN 'Off-contract vendor-category pair'
+    WHEN EXISTS (SELECT 1 FROM contracts c WHERE c.vendor_id = p.vendor_id AND c.contracted_price_per_unit > 0
+                   AND (p.unit_price - c.contracted_price_per_unit) / c.contracted_price_per_unit > 0.15e0)
+      THEN 'Price >15% above contracted rate'
+    WHEN p.is_emergency THEN 'Emergency / unplanned purchase'
+  END AS maverick_reason
+FROM purchase_orders p
+"""
+
+SPEND_PARETO_SQL = """
+WITH s AS (SELECT vendor_id, coalesce(sum(total_amount), 0e0) AS total_spend
+           FROM purchase_orders WHERE vendor_id IS NOT NULL GROUP BY vendor_id),
+p AS (SELECT *, total_spend / nullif(sum(total_spend) OVER (), 0) AS spend_pct FROM s),
+c AS (SELECT row_number() OVER w AS rank, vendor_id, total_spend, spend_pct,
+             sum(spend_pct) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_pct
+      FROM p WINDOW w AS (ORDER BY total_spend DESC, vendor_id))
+SELECT CAST(rank AS INTEGER) AS rank, vendor_id, total_spend, spend_pct, cumulative_pct,
+       CASE WHEN cumulative_pct <= 0.8e0 THEN 'A' WHEN cumulative_pct <= 0.95e0 THEN 'B' ELSE 'C' END AS pareto_class
+FROM c
+"""
+
+MAVERICK_OFF_CONTRACT_SQL = """
+SELECT po_id, vendor_id, category, unit_price, total_amount, is_emergency,
+       'Off-contract vendor-category pair' AS maverick_reason
+FROM purchase_orders p
+WHERE EXISTS (SELECT 1 FROM contracts)
+  AND NOT EXISTS (SELECT 1 FROM contracts c WHERE c.vendor_id = coalesce(p.vendor_id, 'UNKNOWN')
+                                            AND c.category = coalesce(p.category, 'UNKNOWN'))
+"""
+
+MAVERICK_PRICE_PREMIUM_SQL = """
+SELECT po_id, vendor_id, category, unit_price, total_amount, is_emergency,
+       'Price >15% above contracted rate' AS maverick_reason
+FROM purchase_orders p
+WHERE EXISTS (SELECT 1 FROM contracts c WHERE c.vendor_id = p.vendor_id AND c.contracted_price_per_unit > 0
+                AND (p.unit_price - c.contracted_price_per_unit) / c.contracted_price_per_unit > 0.15e0)
+"""
+
+MAVERICK_SPEND_SQL = f"""
+SELECT po_id, vendor_id, category, unit_price, total_amount, is_emergency, maverick_reason
+FROM ({MAVERICK_FLAGS_SQL}) f WHERE maverick_reason IS NOT NULL
+"""
+
+CATEGORY_PERIOD_SPEND_SQL = """
+WITH r AS (SELECT category, CAST(year(order_date) AS VARCHAR) || 'Q' || CAST(quarter(order_date) AS VARCHAR) AS period,
+                  total_amount FROM purchase_orders WHERE category IS NOT NULL),
+cells AS (SELECT category, period, sum(total_amount) AS spend FROM r GROUP BY ALL),
+tot AS (SELECT category, coalesce(sum(total_amount), 0e0) AS category_total FROM r GROUP BY ALL)
+SELECT c.category, p.period, coalesce(x.spend, 0e0) AS spend, t.category_total
+FROM (SELECT DISTINCT category FROM r) c CROSS JOIN (SELECT DISTINCT period FROM r) p
+LEFT JOIN cells x ON x.category = c.category AND x.period = p.period
+JOIN tot t ON t.category = c.category
+"""
+
+VENDOR_HHI_SQL = """
+WITH s AS (SELECT vendor_id, coalesce(sum(total_amount), 0e0) AS s FROM purchase_orders
+           WHERE vendor_id IS NOT NULL GROUP BY ALL)
+SELECT sum(pow(s / nullif((SELECT sum(s) FROM s), 0), 2)) AS hhi FROM s
+"""
+
+SPEND_HHI_SQL = f"""
+SELECT hhi, CASE WHEN hhi > 0.25e0 THEN 'high' WHEN hhi > 0.15e0 THEN 'moderate' WHEN hhi IS NOT NULL THEN 'low' END AS band
+FROM ({VENDOR_HHI_SQL}) h
+"""
+
+PRICE_VARIANCE_SQL = """
+WITH r AS (SELECT * FROM purchase_orders WHERE vendor_id IS NOT NULL AND category IS NOT NULL),
+b AS (SELECT category, quantile_cont(unit_price, 0.5) AS benchmark_price FROM r GROUP BY ALL),
+a AS (SELECT vendor_id, category, avg(unit_price) AS avg_price, sum(total_amount) AS total_spend,
+             count(*) AS po_count FROM r GROUP BY ALL)
+SELECT a.vendor_id, a.category, avg_price, total_spend, po_count, benchmark_price,
+       (avg_price - benchmark_price) / nullif(benchmark_price, 0) * 100 AS price_variance_pct
+FROM a LEFT JOIN b USING (category)
+"""
+
+SPEND_TREND_SQL = """
+WITH m AS (SELECT strftime(order_date, '%Y-%m') AS period, sum(total_amount) AS total_spend
+           FROM purchase_orders GROUP BY ALL),
+l AS (SELECT *, lag(total_spend) OVER (ORDER BY period) AS prev FROM m)
+SELECT period, total_spend, (total_spend - prev) / nullif(prev, 0) * 100 AS pct_change FROM l
+"""
+
+SPEND_SUMMARY_SQL = f"""
+WITH f AS ({MAVERICK_FLAGS_SQL}),
+t AS (SELECT coalesce(sum(total_amount), 0e0) AS total, count(*) AS n, count(DISTINCT vendor_id) AS v,
+             coalesce(sum(CASE WHEN maverick_reason IS NOT NULL THEN total_amount END), 0e0) AS mav FROM f)
+SELECT round_even(total * 100, 0) / 100 AS total_spend_usd, n AS total_po_count, v AS active_vendors,
+       round_even(CASE WHEN n > 0 THEN total / n ELSE 0e0 END * 100, 0) / 100 AS avg_po_value_usd,
+       round_even(mav * 100, 0) / 100 AS maverick_spend_usd,
+       round_even(CASE WHEN total <> 0 THEN mav / total * 100 ELSE 0e0 END * 100, 0) / 100 AS maverick_spend_pct,
+       round_even(coalesce(({VENDOR_HHI_SQL}), 0e0) * 10000, 0) / 10000 AS spend_hhi
+FROM t
+"""
+
+SPEND_HIERARCHY_SQL = """
+WITH r AS (SELECT * FROM purchase_orders WHERE category IS NOT NULL AND vendor_id IS NOT NULL),
+w AS (SELECT sum(total_amount) AS s FROM r),
+c AS (SELECT category, sum(total_amount) AS s FROM r GROUP BY ALL),
+v AS (SELECT category, vendor_id, sum(total_amount) AS s FROM r GROUP BY ALL)
+SELECT 0 AS level, NULL::VARCHAR AS category, NULL::VARCHAR AS vendor_id, s AS total_spend, 1e0 AS share_of_parent FROM w
+UNION ALL
+SELECT 1, category, NULL, c.s, c.s / nullif(w.s, 0) FROM c, w
+UNION ALL
+SELECT 2, v.category, v.vendor_id, v.s, v.s / nullif(c.s, 0) FROM v JOIN c USING (category)
+"""
+
+TOP_CATEGORY_TREND_SQL = """
+WITH r AS (SELECT * FROM purchase_orders WHERE category IS NOT NULL),
+top AS (SELECT category FROM r GROUP BY category
+        ORDER BY coalesce(sum(total_amount), 0e0) DESC, category LIMIT 6)
+SELECT strftime(order_date, '%Y-%m') AS month, category, sum(total_amount) AS total_amount
+FROM r WHERE category IN (SELECT category FROM top) GROUP BY ALL
+"""
+
+APPROX_CATEGORY_VENDOR_COUNT_SQL = """
+SELECT category, count(*) AS order_rows, CAST(count(DISTINCT vendor_id) AS DOUBLE) AS approx_vendors
+FROM purchase_orders WHERE category IS NOT NULL GROUP BY category
+"""

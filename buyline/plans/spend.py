@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyline.operators import cost, enrich, spend
+from buyline.operators.cost import tco_sql
+from buyline.operators.enrich import SAMPLE_SELECTION_SQL
+from buyline.operators.spend import SPEND_SUMMARY_SQL
 from buyline.plans.tables import Tables
 
 # The sample selection of the interactive spend and cost views.
@@ -91,3 +94,11 @@ def filtered_vendor_tco(spark: SparkSession, data_dir: str, selection: dict | No
     """Vendor TCO of a filtered selection; lateness and quality stay unfiltered."""
     t = Tables(spark, data_dir)
     return cost.vendor_tco(_selected(t, selection), t.vendor_master, t.deliveries, t.quality_inspections)
+
+
+# Reference SQL (DuckDB) for the default selection.
+
+_SELECTED = f"({SAMPLE_SELECTION_SQL})"
+PO_FILTER_SQL = SAMPLE_SELECTION_SQL
+FILTERED_SPEND_OVERVIEW_SQL = SPEND_SUMMARY_SQL.replace("FROM purchase_orders", f"FROM {_SELECTED}")
+FILTERED_VENDOR_TCO_SQL = tco_sql(_SELECTED)

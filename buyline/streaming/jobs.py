@@ -109,3 +109,18 @@ def run_to_completion(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+# Reference SQL (DuckDB) for the final state of each stream over a whole table.
+
+VENDOR_ON_TIME_SQL = """
+WITH u AS (SELECT DISTINCT * FROM deliveries WHERE vendor_id IS NOT NULL)
+SELECT vendor_id, count(*) AS deliveries, count(*) FILTER (WHERE on_time) AS on_time_deliveries,
+       100.0e0 * count(*) FILTER (WHERE on_time) / nullif(count(on_time), 0) AS on_time_pct
+FROM u GROUP BY vendor_id
+"""
+
+CATEGORY_MONTH_SPEND_SQL = """
+SELECT category, strftime(order_date, '%Y-%m') AS month, sum(total_amount) AS spend, count(*) AS order_rows
+FROM purchase_orders WHERE category IS NOT NULL GROUP BY ALL
+"""
