@@ -170,11 +170,14 @@ def holt_winters_fit(y: np.ndarray, m: int, horizon: int, alpha=None, beta=None,
     )
     A, B, G = grid[:, 0], grid[:, 1], grid[:, 2]
     k = len(grid)
-    l0 = y[:m].mean()
-    b0 = (y[m : 2 * m].mean() - l0) / m
-    level = np.full(k, l0)
+    # Level and trend from the means of the first two seasons, taken at the
+    # centre of the first season; the season is what remains around that line.
+    mean1 = y[:m].mean()
+    b0 = (y[m : 2 * m].mean() - mean1) / m
+    centre = (m - 1) / 2
+    level = np.full(k, mean1 - (centre + 1) * b0)
     trend = np.full(k, b0)
-    season = np.tile(y[:m] - l0, (k, 1))
+    season = np.tile(y[:m] - (mean1 + (np.arange(m) - centre) * b0), (k, 1))
     fitted = np.empty((k, n))
     sse = np.zeros(k)
     for t in range(n):
