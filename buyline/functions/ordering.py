@@ -23,9 +23,11 @@ def ordered_running_sum(
     value: str | None = None,
     row_col: str = "_row",
     cum_col: str = "_cum",
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order and, when
-    ``value`` is given, the inclusive running sum of that column.
+    ``value`` is given, the inclusive running sum of that column (and,
+    with ``total_col``, its sum over all rows).
 
     ``order_by`` must define a total order (finish it with a unique key),
     otherwise positions among equal rows are arbitrary.
@@ -45,6 +47,8 @@ def ordered_running_sum(
     offset_cols = [F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_roff")]
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_ps").over(earlier), F.lit(0)).alias("_coff"))
+        if total_col is not None:
+            offset_cols.append(F.sum("_ps").over(Window.partitionBy()).alias(total_col))
     offsets = ranged.groupBy(_PART).agg(*size_cols).select(_PART, *offset_cols)
 
     out = local.join(F.broadcast(offsets), _PART).withColumn(

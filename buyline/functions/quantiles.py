@@ -1,21 +1,30 @@
 """Exact quantiles per group without gathering a group on one task.
 
-Values are first reduced to (group, value, weight) triples, then ranked
-with a distributed running sum of the weights.  Each group's rows are
-contiguous in that order, so a value's rank range inside its group is its
-running weight minus the weight before the group starts.  The values at
-the two ranks around each requested position are then picked out with a
-grouped aggregate and interpolated linearly, as in ``percentile``.
+Values are first reduced to (group, value, weight) rows, so a hot group is
+spread by value from the first shuffle on.  Each value then falls into a
+monotone value bucket (64 per doubling of the magnitude), which bounds the
+number of buckets per group by a constant and the values per bucket by
+the value resolution, not by the row count.  Running weights inside each
+(group, bucket) plus the weight of all lower buckets of the group give
+each value its rank range; the values at the two ranks around each
+requested position are picked with a grouped aggregate and interpolated
+linearly, as in ``percentile``.  Every step is deterministic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyline.functions.ordering import ordered_running_sum
+BUCKETS_PER_OCTAVE = 64
+
+
+def value_bucket(v: Column) -> Column:
+    """A bucket number that never decreases as the value increases."""
+    a = F.floor((F.log2(F.abs(v)) + F.lit(1100.0)) * F.lit(float(BUCKETS_PER_OCTAVE))) + 1
+    return F.when(v > 0, a).when(v < 0, -a).otherwise(F.lit(0)).cast("long")
 
 
 def exact_percentiles(
@@ -39,20 +48,21 @@ def exact_percentiles(
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     for k in keys:
         base = base.where(F.col(k).isNotNull())
-    weights = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    ranked = ordered_running_sum(
-        weights, [F.col(k).asc() for k in keys] + [F.col("_v").asc()], value="_w"
+    weights = (
+        base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")).withColumn("_b", value_bucket(F.col("_v")))
     )
-    if keys:
-        starts = ranked.groupBy(*keys).agg(
-            F.sum("_w").alias("_n"), F.min(F.col("_cum") - F.col("_w")).alias("_start")
-        )
-        ranked = ranked.join(starts, keys)
-    else:
-        total = weights.agg(F.sum("_w")).scalar()
-        ranked = ranked.withColumn("_n", total).withColumn("_start", F.lit(0).cast("long"))
-    first = F.col("_cum") - F.col("_w") - F.col("_start")
-    last = F.col("_cum") - F.col("_start") - 1
+    upto = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = weights.withColumn("_lcum", F.sum("_w").over(upto))
+    buckets = weights.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
+    lower = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select(
+        *keys, "_b",
+        F.coalesce(F.sum("_bw").over(lower), F.lit(0)).alias("_off"),
+        F.sum("_bw").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    ranked = local.join(offsets, [*keys, "_b"])
+    first = F.col("_off") + F.col("_lcum") - F.col("_w")
+    last = F.col("_off") + F.col("_lcum") - 1
     aggs = [F.first("_n").alias("_n")]
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)

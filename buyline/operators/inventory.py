@@ -133,11 +133,10 @@ def inventory_abc(po: DataFrame, products: DataFrame, a_limit: float = 0.80, b_l
         "product_id",
         (F.coalesce(F.col("annual_demand"), F.lit(0.0)) * F.coalesce(F.col("unit_cost"), F.lit(0.0))).alias("annual_spend"),
     )
-    total = spend.agg(F.sum("annual_spend")).scalar()
     ranked = ordered_running_sum(
-        spend, [F.col("annual_spend").desc(), F.col("product_id").asc()], "annual_spend", "_row", "_cum"
+        spend, [F.col("annual_spend").desc(), F.col("product_id").asc()], "annual_spend", "_row", "_cum", "_total"
     )
-    cum = F.when(total != 0, F.col("_cum") / total)
+    cum = F.when(F.col("_total") != 0, F.col("_cum") / F.col("_total"))
     return ranked.select("product_id", "annual_spend", cum.alias("cumulative_pct")).withColumn(
         "abc_class",
         F.when(F.col("cumulative_pct").isNull(), "C")

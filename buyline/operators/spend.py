@@ -40,19 +40,16 @@ def spend_pareto(po: DataFrame, by: str = "vendor_id", threshold: float = 0.80)
     partitions, so the key count may be large.
     """
     b_limit = round(threshold + 0.15, 12)
-    s = spend_by(po, by)
-    total = s.agg(F.sum("total_spend")).scalar()
-    shares = s.withColumn("spend_pct", F.try_divide(F.col("total_spend"), total))
     ranked = ordered_running_sum(
-        shares, [F.col("total_spend").desc(), F.col(by).asc()], "spend_pct", "rank", "cumulative_pct"
+        spend_by(po, by), [F.col("total_spend").desc(), F.col(by).asc()], "total_spend", "rank", "_cum", "_total"
     )
-    cum = F.col("cumulative_pct")
+    cum = F.try_divide(F.col("_cum"), F.col("_total"))
     return ranked.select(
         F.col("rank").cast("int"),
         by,
         "total_spend",
-        "spend_pct",
-        "cumulative_pct",
+        F.try_divide(F.col("total_spend"), F.col("_total")).alias("spend_pct"),
+        cum.alias("cumulative_pct"),
         F.when(cum.isNull(), F.lit(None).cast("string"))
         .when(cum <= threshold, "A")
         .when(cum <= b_limit, "B")
