@@ -116,14 +116,6 @@ def _join_orders(deliveries: DataFrame, po: DataFrame, columns: tuple[str, ...],
     return deliveries.join(orders, ["po_id", *keys], "left")
 
 
-def _fill_keys(po: DataFrame, keys: Sequence[str], values: DataFrame) -> DataFrame:
-    """Give every key present in the orders a value, 0 where none was computed."""
-    if not keys:
-        return values
-    present = po.select(*keys).distinct()
-    return present.join(values, list(keys), "left").select(*keys, F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
-
-
 def kpi_values(
     po: DataFrame,
     deliveries: DataFrame,
@@ -147,10 +139,15 @@ def kpi_values(
     out = None
     for name, df in parts.items():
         df = df.select(F.lit(name).alias("kpi"), *keys, "value")
-        if keys:
-            df = _fill_keys(po, keys, df.drop("kpi")).select(F.lit(name).alias("kpi"), *keys, "value")
         out = df if out is None else out.unionByName(df)
-    return out
+    if not keys:
+        return out
+    # Every KPI gets a value for every period with orders, 0 where its
+    # input had no rows in that period.
+    frame = po.select(*keys).distinct().select(*keys, F.explode(F.array(*[F.lit(n) for n in parts])).alias("kpi"))
+    return frame.join(out, ["kpi", *keys], "left").select(
+        "kpi", *keys, F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
+    )
 
 
 def _catalog(spark):
