@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyline.sources.schemas import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, VALUE_RANGES
@@ -30,9 +30,9 @@ NULL_ERROR_SHARE = 0.05
 AMOUNT_TOLERANCE = 0.02
 
 
-def _issue(severity, table: str, column: str, rule: str, message, affected) -> F.Column:
-    sev = severity if isinstance(severity, F.Column) else F.lit(severity)
-    msg = message if isinstance(message, F.Column) else F.lit(message)
+def _issue(severity, table: str, column: str, rule: str, message, affected) -> Column:
+    sev = severity if isinstance(severity, Column) else F.lit(severity)
+    msg = message if isinstance(message, Column) else F.lit(message)
     return F.struct(
         sev.alias("severity"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
         F.lit(rule).alias("rule"), msg.alias("message"), affected.cast("long").alias("affected_rows"),
@@ -53,7 +53,7 @@ def table_issues(name: str, df: DataFrame, rules: Sequence[str] = RULES) -> Data
     cols = set(df.columns)
     n = F.col("_rows")
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    checks: list[tuple[str, F.Column]] = []  # (rule, struct over the aggregate row)
+    checks: list[tuple[str, Column]] = []  # (rule, struct over the aggregate row)
 
     required = REQUIRED_COLUMNS.get(name, ())
     missing = [c for c in required if c not in cols]
@@ -170,8 +170,6 @@ def dq_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     with a window over the issue rows, which number at most a few per
     column, so it never touches the tables again.
     """
-    from pyspark.sql import Window
-
     issues = dq_issues(tables)
     any_error = F.max((F.col("severity") == "ERROR").cast("int")).over(Window.partitionBy())
     return issues.withColumn("dataset_passed", F.coalesce(any_error, F.lit(0)) == 0)

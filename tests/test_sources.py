@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from buyline.plans.tables import Tables
 from buyline.sources import conform_types, load_dataset, save_dataset, scan_csv, scan_parquet, table_path
@@ -88,4 +87,3 @@ def test_declared_schema_applies_on_read(spark, small_dir):
         df = Tables(spark, small_dir)._read(name)
         declared = {f.name: f.dataType for f in SCHEMAS[name]}
         assert all(df.schema[c].dataType == t for c, t in declared.items() if c in df.columns)
-    assert F is not None
