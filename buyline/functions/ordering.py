@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyline.sources.workspace import checkpoint_root
+
 _PART = "_range_part"
 
 
@@ -33,6 +35,11 @@ def ordered_running_sum(
     otherwise positions among equal rows are arbitrary.
     """
     ranged = df.repartitionByRange(*order_by).withColumn(_PART, F.spark_partition_id())
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # The local sums and the offsets must see one range assignment; without
+        # exchange reuse the sampled ranges could differ, so materialise them.
+        checkpoint_root(df.sparkSession)
+        ranged = ranged.checkpoint(eager=True)
     within = Window.partitionBy(_PART).orderBy(*order_by)
     local_cols = [F.row_number().over(within).alias("_lrow")]
     size_cols = [F.count(F.lit(1)).alias("_pn")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buyline.operators import cost, enrich, forecast, inventory, kpis, quality, spend, vendors
 from buyline.plans.tables import Tables
-from buyline.plans.workspace import fresh_folder
+from buyline.sources.workspace import fresh_folder
 from buyline.sources.readers import read_table, table_path
 from buyline.sources.schemas import TABLE_NAMES
 from buyline.sources.writers import write_table

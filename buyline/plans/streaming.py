@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyline.plans.workspace import fresh_folder
+from buyline.sources.workspace import fresh_folder
 from buyline.sources.readers import table_path
 from buyline.streaming import jobs
 

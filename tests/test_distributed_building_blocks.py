@@ -58,3 +58,14 @@ def test_results_do_not_depend_on_partitioning(spark, values):
     a = exact_percentiles(df.repartition(1), ["g"], "v", [0.5]).orderBy("g").collect()
     b = exact_percentiles(df.repartition(29, "v"), ["g"], "v", [0.5]).orderBy("g").collect()
     assert a == b
+
+
+def test_running_sum_without_exchange_reuse(spark, values):
+    pdf, df = values
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_running_sum(df.fillna(0.0, ["v"]), [F.col("v").desc(), F.col("id").asc()], "v", "pos", "cum").toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    exp = pdf.fillna({"v": 0.0}).sort_values(["v", "id"], ascending=[False, True])["v"].cumsum().to_numpy()
+    np.testing.assert_allclose(got.sort_values("pos")["cum"].to_numpy(), exp, rtol=1e-12)
