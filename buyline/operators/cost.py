@@ -203,7 +203,7 @@ def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 
 def tco_sql(orders: str) -> str:

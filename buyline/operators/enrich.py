@@ -171,7 +171,7 @@ def filter_domains(po: DataFrame, vendors: DataFrame) -> DataFrame:
     return dates.unionByName(cats).unionByName(tiers)
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 PO_CALENDAR_SQL = """
 SELECT po_id, order_date, requested_delivery_date, CAST(date_trunc('month', order_date) AS DATE) AS order_month,

@@ -424,7 +424,7 @@ def forecast_comparison(po: DataFrame, group_col: str | None = "category", horiz
 
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 
 def demand_series_sql(entity: str, where: str, weekly: bool) -> str:

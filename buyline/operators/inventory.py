@@ -233,7 +233,7 @@ def inventory_abc_summary(policy: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 DEMAND_STATS_SQL = """
 SELECT product_id, avg(q) AS avg_daily_demand, coalesce(stddev_samp(q), 0e0) AS demand_std_daily,

@@ -212,7 +212,7 @@ def kpi_period_change(
     return values.select("kpi", p, "value", round_half_even(F.col("value") - prev, 4).alias("period_change"))
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 KPI_OTD_RATE_SQL = "SELECT coalesce(100 * avg(CAST(on_time AS INTEGER)), 0e0) AS value FROM deliveries"
 

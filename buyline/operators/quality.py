@@ -175,7 +175,7 @@ def dq_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return issues.withColumn("dataset_passed", F.coalesce(any_error, F.lit(0)) == 0)
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 
 def _rule_sql(select: str) -> str:

@@ -320,7 +320,7 @@ def approx_category_vendor_count(po: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each result over the stored tables.
+# DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 MAVERICK_FLAGS_SQL = """
 SELECT p.*,

@@ -96,7 +96,7 @@ def filtered_vendor_tco(spark: SparkSession, data_dir: str, selection: dict | No
     return cost.vendor_tco(_selected(t, selection), t.vendor_master, t.deliveries, t.quality_inspections)
 
 
-# Reference SQL (DuckDB) for the default selection.
+# DuckDB SQL for the default selection; the tests compare with it.
 
 _SELECTED = f"({SAMPLE_SELECTION_SQL})"
 PO_FILTER_SQL = SAMPLE_SELECTION_SQL

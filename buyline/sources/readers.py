@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +119,7 @@ def load_dataset(
         try:
             df = read_table(spark, folder, name, fmt)
             df.schema  # resolve now, so an unreadable table is reported here
-        except (AnalysisException, OSError):
+        except Exception:
             rows.append(
                 spark.createDataFrame(
                     [(name, False, None, None)],

@@ -111,7 +111,7 @@ def run_to_completion(query: StreamingQuery) -> None:
         query.stop()
 
 
-# Reference SQL (DuckDB) for the final state of each stream over a whole table.
+# DuckDB SQL for the final state of each stream over a whole table; the tests compare with it.
 
 VENDOR_ON_TIME_SQL = """
 WITH u AS (SELECT DISTINCT * FROM deliveries WHERE vendor_id IS NOT NULL)

@@ -59,3 +59,30 @@ def test_prediction_bands_widen_with_the_horizon(spark):
     sigma = np.std([2.0, 2.0, -3.0], ddof=1)
     assert rows[0].yhat_upper == pytest.approx(10 + 1.645 * sigma * np.sqrt(1 + 1 / 4))
     assert rows[1].yhat_lower == pytest.approx(max(0.0, 10 - 1.645 * sigma * np.sqrt(1 + 2 / 4)))
+
+
+def test_holt_winters_beats_naive_on_held_out_weeks(spark):
+    rng = np.random.default_rng(11)
+    n, hold = 160, 12
+    t = np.arange(n)
+    y = 200 + 0.8 * t + 40 * np.sin(2 * np.pi * t / 52) + rng.normal(0, 6, n)
+    out = forecast.holt_winters(_weekly(spark, "e", y[: n - hold])).where("kind = 'forecast'").orderBy("step").collect()
+    pred = np.array([r.yhat for r in out])
+    actual = y[n - hold :]
+    naive = np.full(hold, y[n - hold - 1])
+    assert np.mean(np.abs(pred - actual)) < 0.5 * np.mean(np.abs(naive - actual))
+
+
+def test_trend_seasonal_beats_naive_on_held_out_days(spark):
+    rng = np.random.default_rng(5)
+    n, hold = 730, 28
+    t = np.arange(n)
+    y = 50 + 0.05 * t + 15 * np.sin(2 * np.pi * t / 7) + 10 * np.sin(2 * np.pi * t / 365.25) + rng.normal(0, 2, n)
+    start = dt.date(2022, 1, 3)
+    daily = spark.createDataFrame([("e", start + dt.timedelta(days=int(i)), float(v)) for i, v in enumerate(y[: n - hold])],
+                                  "entity_id string, ds date, y double")
+    out = forecast.trend_seasonal(daily, horizon_days=hold).where("kind = 'forecast'").orderBy("step").collect()
+    pred = np.array([r.yhat for r in out])
+    actual = y[n - hold :]
+    naive = np.full(hold, y[n - hold - 1])
+    assert np.mean(np.abs(pred - actual)) < 0.5 * np.mean(np.abs(naive - actual))

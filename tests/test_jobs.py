@@ -43,7 +43,17 @@ def test_analysis_outputs_manifest(spark, small_dir):
     rows = {r.output_name: r.row_count for r in jobs.analysis_outputs(spark, small_dir, out, include_forecast=False).collect()}
     assert len(rows) == 7 and "demand_forecast_total" not in rows
     assert rows["kpi_scorecard"] == 9
-    assert rows["pareto_vendors"] == spark.read.parquet(f"{out}/pareto_vendors").count()
+    expected = jobs.analysis_tables(Tables(spark, small_dir), include_forecast=False)
+    for name in ("pareto_vendors", "pareto_categories", "vendor_scorecards", "consolidation_opportunities"):
+        back = spark.read.parquet(f"{out}/{name}")
+        assert rows[name] == back.count()
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected[name].select(*back.columns).collect()))
+
+
+def test_analysis_outputs_with_forecast_writes_eight(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="buyline-analysis-")
+    rows = {r.output_name: r.row_count for r in jobs.analysis_outputs(spark, small_dir, out).collect()}
+    assert len(rows) == 8 and rows["demand_forecast_total"] > 0
 
 
 def test_period_change_matches_one_scorecard_per_quarter(spark, small_dir):
