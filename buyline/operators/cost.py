@@ -207,6 +207,7 @@ def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
 
 
 def tco_sql(orders: str) -> str:
+    """DuckDB SQL for vendor TCO over the given orders relation."""
     return f"""
 WITH o AS (SELECT vendor_id, coalesce(sum(total_amount), 0e0) AS material_cost, count(*) AS po_count
            FROM {orders} WHERE vendor_id IS NOT NULL GROUP BY ALL),

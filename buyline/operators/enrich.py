@@ -70,6 +70,7 @@ def delivery_bucket(days: str = "days_early_late"):
 
 
 def add_delivery_bucket(deliveries: DataFrame) -> DataFrame:
+    """Add delivery_bucket to every delivery row."""
     return deliveries.withColumn("delivery_bucket", delivery_bucket())
 
 
@@ -110,6 +111,7 @@ def quality_tier(rate: str = "defect_rate"):
 
 
 def add_quality_tier(inspections: DataFrame) -> DataFrame:
+    """Add quality_tier to every inspection row."""
     return inspections.withColumn("quality_tier", quality_tier())
 
 

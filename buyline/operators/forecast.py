@@ -80,10 +80,12 @@ def demand_series(po: DataFrame, group_col: str | None = "category", freq: str =
 
 
 def demand_daily(po: DataFrame, group_col: str | None = "category") -> DataFrame:
+    """Daily ordered quantity per entity, zero-filled between its first and last order day."""
     return demand_series(po, group_col, "D")
 
 
 def demand_weekly(po: DataFrame, group_col: str | None = "category") -> DataFrame:
+    """Weekly ordered quantity per entity (weeks ending Sunday), zero-filled."""
     return demand_series(po, group_col, "W")
 
 
@@ -428,6 +430,7 @@ def forecast_comparison(po: DataFrame, group_col: str | None = "category", horiz
 
 
 def demand_series_sql(entity: str, where: str, weekly: bool) -> str:
+    """DuckDB SQL for a zero-filled daily or weekly demand series."""
     ds = "order_date + CAST((7 - isodow(order_date)) % 7 AS INTEGER)" if weekly else "order_date"
     step = "7 DAY" if weekly else "1 DAY"
     return f"""

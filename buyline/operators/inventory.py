@@ -101,22 +101,27 @@ def inventory_policy(
 
 
 def inventory_eoq(policy: DataFrame) -> DataFrame:
+    """Economic order quantity per product, with the demand and cost it uses."""
     return policy.select("product_id", "annual_demand", "unit_cost", "eoq")
 
 
 def inventory_safety_stock(policy: DataFrame) -> DataFrame:
+    """Safety stock per product for the policy's service level and lead time."""
     return policy.select("product_id", "demand_std_daily", "safety_stock")
 
 
 def inventory_reorder_point(policy: DataFrame) -> DataFrame:
+    """Reorder point and maximum stock per product."""
     return policy.select("product_id", "reorder_point", "max_stock")
 
 
 def inventory_costs(policy: DataFrame) -> DataFrame:
+    """Annual holding, ordering and total inventory cost per product."""
     return policy.select("product_id", "annual_holding_cost", "annual_ordering_cost", "total_annual_cost")
 
 
 def inventory_turnover(policy: DataFrame) -> DataFrame:
+    """Days of supply at the reorder point and annual turnover per product."""
     return policy.select("product_id", "days_of_supply", "inventory_turnover")
 
 

@@ -40,21 +40,25 @@ def _value(df: DataFrame, keys: Sequence[str], expr) -> DataFrame:
 
 
 def kpi_otd_rate(deliveries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """On-time delivery rate: 100 × share of deliveries recorded on time (target 95, higher is better)."""
     return _value(deliveries, keys, 100 * F.avg(F.col("on_time").cast("int")))
 
 
 def kpi_supplier_defect_rate(inspections: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Supplier defect rate: 100 × defects / max(units inspected, 1) (target 1, lower is better)."""
     defects = F.coalesce(F.sum("defects_found"), F.lit(0))
     inspected = F.coalesce(F.sum("quantity_inspected"), F.lit(0))
     return _value(inspections, keys, 100 * defects / F.greatest(inspected, F.lit(1)))
 
 
 def kpi_procurement_cycle_time(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Procurement cycle time: mean days from order to actual delivery (target 14, lower is better)."""
     joined = _join_orders(deliveries, po, ("order_date",), keys)
     return _value(joined, keys, F.avg(day_diff("actual_date", "order_date")))
 
 
 def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Cost savings: 100 × mean relative price advantage against the category median price, per order row, not spend-weighted (target 5, higher is better)."""
     medians = category_median_price(po, ("category", *keys))
     rows = po.where(F.col("category").isNotNull() & F.col("unit_price").isNotNull()).join(
         medians, ["category", *keys], "inner"
@@ -64,6 +68,7 @@ def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def kpi_inventory_turnover(po: DataFrame, products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Inventory turnover: mean turnover over all products, zeros included (target 12, higher is better)."""
     if not keys:
         return _value(inventory_policy(po, products), keys, F.avg("inventory_turnover"))
     # Products without orders in a period have turnover 0, so the mean over
@@ -76,18 +81,21 @@ def kpi_inventory_turnover(po: DataFrame, products: DataFrame, keys: Sequence[st
 
 
 def kpi_fill_rate(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fill rate: 100 × share of delivery rows that delivered at least the ordered quantity; deliveries without an order count as unfilled (target 98, higher is better)."""
     joined = _join_orders(deliveries, po, ("quantity",), keys)
     filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
     return _value(joined, keys, 100 * F.avg(filled))
 
 
 def kpi_maverick_spend_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Maverick spend: 100 × emergency spend / max(total spend, 1) (target 5, lower is better)."""
     emergency = F.coalesce(F.sum(F.when(F.col("is_emergency"), F.col("total_amount"))), F.lit(0.0))
     total = F.coalesce(F.sum("total_amount"), F.lit(0.0))
     return _value(po, keys, 100 * emergency / F.greatest(total, F.lit(1.0)))
 
 
 def kpi_vendor_concentration(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Vendor concentration: Herfindahl index of spend across vendors (target 0.10, lower is better)."""
     s = po.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id", *keys).agg(
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("_s")
     )
@@ -102,6 +110,7 @@ def kpi_vendor_concentration(po: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 
 def kpi_contract_coverage(po: DataFrame, contracts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Contract coverage: 100 × spend with vendors holding any contract / max(total spend, 1) (target 85, higher is better)."""
     holders = contracts.select("vendor_id").distinct().withColumn("_held", F.lit(True))
     rows = po.join(holders, "vendor_id", "left")
     covered = F.coalesce(F.sum(F.when(F.col("_held"), F.col("total_amount"))), F.lit(0.0))

@@ -19,6 +19,7 @@ MAVERICK_COLUMNS = ("po_id", "vendor_id", "category", "unit_price", "total_amoun
 
 
 def price_premium_reason(threshold: float) -> str:
+    """The maverick reason text for a price premium threshold."""
     return f"Price >{round(threshold * 100)}% above contracted rate"
 
 
@@ -183,6 +184,7 @@ def hhi_value(po: DataFrame, by: str = "vendor_id"):
 
 
 def hhi_band(hhi):
+    """Concentration band of a Herfindahl index: high above 0.25, moderate above 0.15, else low."""
     return F.when(hhi > 0.25, "high").when(hhi > 0.15, "moderate").when(hhi.isNotNull(), "low")
 
 

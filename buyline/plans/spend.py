@@ -21,58 +21,71 @@ DEFAULT_SELECTION = {
 
 
 def spend_pareto(spark: SparkSession, data_dir: str, by: str = "vendor_id", threshold: float = 0.80) -> DataFrame:
+    """Pareto classes of keys by spend."""
     return spend.spend_pareto(Tables(spark, data_dir).purchase_orders, by, threshold)
 
 
 def maverick_off_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders off any contracted vendor-category pair."""
     t = Tables(spark, data_dir)
     return spend.maverick_off_contract(t.purchase_orders, t.contracts)
 
 
 def maverick_price_premium(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
+    """Orders priced above the vendor's contracted price by more than the threshold."""
     t = Tables(spark, data_dir)
     return spend.maverick_price_premium(t.purchase_orders, t.contracts, threshold)
 
 
 def maverick_spend(spark: SparkSession, data_dir: str, threshold: float = 0.15) -> DataFrame:
+    """Orders flagged by the first maverick rule that applies."""
     t = Tables(spark, data_dir)
     return spend.maverick_spend(t.purchase_orders, t.contracts, threshold)
 
 
 def category_period_spend(spark: SparkSession, data_dir: str, period: str = "quarter") -> DataFrame:
+    """Zero-filled spend per category and period."""
     return spend.category_period_spend(Tables(spark, data_dir).purchase_orders, period)
 
 
 def spend_hhi(spark: SparkSession, data_dir: str, by: str = "vendor_id") -> DataFrame:
+    """Herfindahl index of spend and its band."""
     return spend.spend_hhi(Tables(spark, data_dir).purchase_orders, by)
 
 
 def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor price against the category median price."""
     return spend.price_variance(Tables(spark, data_dir).purchase_orders)
 
 
 def spend_trend(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """Spend per period with its change."""
     return spend.spend_trend(Tables(spark, data_dir).purchase_orders, period)
 
 
 def spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline spend figures in one row."""
     t = Tables(spark, data_dir)
     return spend.spend_summary(t.purchase_orders, t.contracts)
 
 
 def spend_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per category and vendor with shares of parent."""
     return spend.spend_hierarchy(Tables(spark, data_dir).purchase_orders)
 
 
 def top_category_trend(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """Monthly spend of the top categories."""
     return spend.top_category_trend(Tables(spark, data_dir).purchase_orders, n)
 
 
 def approx_category_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median price per category."""
     return spend.approx_category_median_price(Tables(spark, data_dir).purchase_orders)
 
 
 def approx_category_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vendors per category."""
     return spend.approx_category_vendor_count(Tables(spark, data_dir).purchase_orders)
 
 
@@ -81,6 +94,7 @@ def _selected(t: Tables, selection: dict | None) -> DataFrame:
 
 
 def po_filter(spark: SparkSession, data_dir: str, selection: dict | None = None) -> DataFrame:
+    """Orders inside the selection (the sample selection by default)."""
     return _selected(Tables(spark, data_dir), selection)
 
 

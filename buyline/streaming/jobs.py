@@ -70,6 +70,7 @@ def vendor_on_time_aggregate(deliveries: DataFrame) -> DataFrame:
 
 
 def vendor_on_time_view(aggregate: DataFrame) -> DataFrame:
+    """Final columns of the per-vendor on-time table, with the share over known flags."""
     return aggregate.select(
         "vendor_id", F.col("deliveries").cast("long"), F.col("on_time_deliveries").cast("long"),
         F.when(F.col("_known") > 0, 100.0 * F.col("on_time_deliveries") / F.col("_known")).alias("on_time_pct"),
