@@ -4,6 +4,8 @@ over many range partitions, with ties, nulls and one dominant group."""
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from buyline.functions import exact_percentiles, ordered_running_sum
@@ -69,3 +71,35 @@ def test_running_sum_without_exchange_reuse(spark, values):
         spark.conf.set("spark.sql.exchange.reuse", "true")
     exp = pdf.fillna({"v": 0.0}).sort_values(["v", "id"], ascending=[False, True])["v"].cumsum().to_numpy()
     np.testing.assert_allclose(got.sort_values("pos")["cum"].to_numpy(), exp, rtol=1e-12)
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["x", "y", "z"]), st.one_of(st.none(), st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False))),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows_strategy, st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]))
+def test_exact_percentiles_property(spark, rows, p):
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = {r.g: (r.n, r.q) for r in exact_percentiles(df, ["g"], "v", [p], ["q"]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g][0] == len(vals)
+        assert got[g][1] == pytest.approx(float(np.quantile(np.array(vals), p)), rel=1e-9, abs=1e-9)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=80))
+def test_running_sum_property(spark, values):
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "id long, v double").repartition(4)
+    got = ordered_running_sum(df, [F.col("v").desc(), F.col("id").asc()], "v", "pos", "cum", "tot").orderBy("pos").collect()
+    order = sorted(range(len(values)), key=lambda i: (-values[i], i))
+    assert [r.id for r in got] == order
+    assert [r.cum for r in got] == list(np.cumsum([float(values[i]) for i in order]))
+    assert {r.tot for r in got} == {float(sum(values))}
