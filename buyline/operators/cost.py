@@ -185,21 +185,27 @@ def category_cycle_time(cycle: DataFrame) -> DataFrame:
 
 
 def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
-    """Headline cost figures in one row."""
-    t = tco.agg(
-        F.sum("total_tco").alias("a"), F.sum("quality_cost").alias("b"),
-        F.sum("total_logistics_cost").alias("c"), F.avg("tco_premium_pct").alias("d"),
+    """Headline cost figures in one row.
+
+    Vendor and category rows are stacked and reduced by one aggregate.
+    """
+    none = F.lit(None).cast("double")
+    vendor_rows = tco.select(
+        "total_tco", "quality_cost", "total_logistics_cost", "tco_premium_pct",
+        none.alias("estimated_savings_usd"), F.lit(0).alias("_category"),
+    )
+    category_rows = consolidation.select(
+        none.alias("total_tco"), none.alias("quality_cost"), none.alias("total_logistics_cost"),
+        none.alias("tco_premium_pct"), "estimated_savings_usd", F.lit(1).alias("_category"),
     )
-    savings = consolidation.agg(F.sum("estimated_savings_usd")).scalar()
-    n = consolidation.agg(F.count(F.lit(1))).scalar()
     z = F.lit(0.0)
-    return t.select(
-        round_half_even(F.coalesce(F.col("a"), z), 2).alias("total_tco_usd"),
-        round_half_even(F.coalesce(F.col("b"), z), 2).alias("total_quality_cost_usd"),
-        round_half_even(F.coalesce(F.col("c"), z), 2).alias("total_logistics_cost_usd"),
-        round_half_even(F.coalesce(F.col("d"), z), 2).alias("avg_tco_premium_pct"),
-        round_half_even(F.coalesce(savings, z), 2).alias("consolidation_savings_potential_usd"),
-        n.cast("long").alias("consolidation_categories"),
+    return vendor_rows.unionByName(category_rows).agg(
+        round_half_even(F.coalesce(F.sum("total_tco"), z), 2).alias("total_tco_usd"),
+        round_half_even(F.coalesce(F.sum("quality_cost"), z), 2).alias("total_quality_cost_usd"),
+        round_half_even(F.coalesce(F.sum("total_logistics_cost"), z), 2).alias("total_logistics_cost_usd"),
+        round_half_even(F.coalesce(F.avg("tco_premium_pct"), z), 2).alias("avg_tco_premium_pct"),
+        round_half_even(F.coalesce(F.sum("estimated_savings_usd"), z), 2).alias("consolidation_savings_potential_usd"),
+        F.sum("_category").cast("long").alias("consolidation_categories"),
     )
 
 

@@ -39,8 +39,8 @@ def add_price_tier(po: DataFrame) -> DataFrame:
     still give every priced row a tier.
     """
     q = exact_percentiles(po, [], "unit_price", [0.25, 0.75], ["p25", "p75"])
-    p25 = q.select("p25").scalar()
-    p75 = q.select("p75").scalar()
+    quartiles = q.select(F.struct("p25", "p75")).scalar()
+    p25, p75 = quartiles.getField("p25"), quartiles.getField("p75")
     price = F.col("unit_price")
     tier = (
         F.when(price.isNull(), F.lit(None).cast("string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyline.functions.columns import round_half_even
@@ -227,14 +227,14 @@ def inventory_abc_summary(policy: DataFrame) -> DataFrame:
         F.avg("eoq").alias("_eoq"),
         F.sum("total_annual_cost").alias("_cost"),
     )
-    grand = per.agg(F.sum("_cost")).scalar()
+    grand = F.sum(F.coalesce(F.col("_cost"), F.lit(0.0))).over(Window.partitionBy())
     cost = F.coalesce(F.col("_cost"), F.lit(0.0))
     return classes.join(per, "abc_class", "left").select(
         "abc_class",
         F.coalesce(F.col("product_count"), F.lit(0)).cast("long").alias("product_count"),
         round_half_even(F.coalesce(F.col("_eoq"), F.lit(0.0)), 2).alias("avg_eoq"),
         round_half_even(cost, 2).alias("total_cost"),
-        round_half_even(F.when(F.coalesce(grand, F.lit(0.0)) != 0, cost * 100 / grand).otherwise(F.lit(0.0)), 2).alias("cost_share_pct"),
+        round_half_even(F.when(grand != 0, cost * 100 / grand).otherwise(F.lit(0.0)), 2).alias("cost_share_pct"),
     )
 
 

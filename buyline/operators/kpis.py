@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from buyline.functions.columns import day_diff, period_label, round_half_even
 from buyline.operators.cost import delivery_orders
 from buyline.operators.inventory import INVENTORY_POLICY_SQL, inventory_policy
-from buyline.operators.spend import VENDOR_HHI_SQL, category_median_price
+from buyline.operators.spend import VENDOR_HHI_SQL, category_median_price, hhi_of
 
 # name, category, unit, target, higher_is_better, description
 CATALOG = (
@@ -99,14 +99,7 @@ def kpi_vendor_concentration(po: DataFrame, keys: Sequence[str] = ()) -> DataFra
     s = po.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id", *keys).agg(
         F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("_s")
     )
-    if keys:
-        totals = s.groupBy(*keys).agg(F.sum("_s").alias("_t"))
-        s = s.join(totals, list(keys))
-        total = F.col("_t")
-    else:
-        total = s.agg(F.sum("_s")).scalar()
-    hhi = F.sum(F.pow(F.try_divide(F.col("_s"), total), 2))
-    return _value(s, keys, hhi)
+    return _value(s, keys, hhi_of("_s"))
 
 
 def kpi_contract_coverage(po: DataFrame, contracts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

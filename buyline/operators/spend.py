@@ -173,14 +173,15 @@ def category_period_spend(po: DataFrame, period: str = "quarter") -> DataFrame:
     return long.join(totals, "category").select("category", "period", "spend", "category_total")
 
 
-def hhi_value(po: DataFrame, by: str = "vendor_id"):
-    """Herfindahl index of spend across keys, as a scalar column.
+def hhi_of(spend: str = "total_spend"):
+    """Aggregate: Σ (s / Σ s)² over per-key spend s, written as Σ s² / (Σ s)²
+    so one pass over the per-key rows suffices.  Null when total spend is 0."""
+    return F.try_divide(F.sum(F.col(spend) * F.col(spend)), F.pow(F.sum(spend), 2))
 
-    Null when total spend is zero.
-    """
-    s = spend_by(po, by)
-    total = s.agg(F.sum("total_spend")).scalar()
-    return s.agg(F.sum(F.pow(F.try_divide(F.col("total_spend"), total), 2))).scalar()
+
+def hhi_value(po: DataFrame, by: str = "vendor_id"):
+    """Herfindahl index of spend across keys, as a scalar column."""
+    return spend_by(po, by).agg(hhi_of()).scalar()
 
 
 def hhi_band(hhi):
@@ -190,9 +191,7 @@ def hhi_band(hhi):
 
 def spend_hhi(po: DataFrame, by: str = "vendor_id") -> DataFrame:
     """Herfindahl index of spend across keys and its concentration band."""
-    s = spend_by(po, by)
-    total = s.agg(F.sum("total_spend")).scalar()
-    hhi = s.agg(F.sum(F.pow(F.try_divide(F.col("total_spend"), total), 2)).alias("hhi"))
+    hhi = spend_by(po, by).agg(hhi_of().alias("hhi"))
     return hhi.select(F.col("hhi").cast("double"), hhi_band(F.col("hhi")).alias("band"))
 
 
