@@ -350,6 +350,8 @@ SELECT CAST(rank AS INTEGER) AS rank, vendor_id, total_spend, spend_pct, cumulat
 FROM c
 """
 
+CATEGORY_PARETO_SQL = SPEND_PARETO_SQL.replace("vendor_id", "category")
+
 MAVERICK_OFF_CONTRACT_SQL = """
 SELECT po_id, vendor_id, category, unit_price, total_amount, is_emergency,
        'Off-contract vendor-category pair' AS maverick_reason

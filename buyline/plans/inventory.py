@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyline.operators import inventory
+from buyline.operators import inventory, reports
 from buyline.plans.tables import Tables
 
 
@@ -64,6 +64,12 @@ def inventory_abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_abc_summary(_policy(spark, data_dir))
 
 
+def eoq_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-number summary, mean and deviation of positive order quantities per ABC class."""
+    policy = _policy(spark, data_dir).where("eoq > 0")
+    return reports.group_distribution(policy, "abc_class", "eoq")
+
+
 def eoq_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order quantity and costs across demand multipliers, per product."""
     t = Tables(spark, data_dir)
