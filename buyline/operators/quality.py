@@ -182,6 +182,13 @@ def _rule_sql(select: str) -> str:
     return f"SELECT * FROM ({select}) r WHERE affected_rows > 0"
 
 
+# Stored tables always carry their declared columns, so only emptiness can show.
+DQ_TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT 'WARNING' AS severity, '{t}' AS table_name, '' AS column_name, 'empty_table' AS rule, '' AS message, "
+    f"CAST(0 AS BIGINT) AS affected_rows WHERE NOT EXISTS (SELECT 1 FROM {t})"
+    for t in REQUIRED_COLUMNS
+)
+
 DQ_NULLS_SQL = " UNION ALL ".join(
     _rule_sql(
         f"SELECT CASE WHEN count(*) FILTER (WHERE {c} IS NULL) * 1e0 / count(*) > 0.05e0 THEN 'ERROR' ELSE 'WARNING' END "
