@@ -286,3 +286,58 @@ SELECT kpi, category, value, unit, target, achievement_pct,
        CAST(NULL AS DOUBLE) AS period_change, 'Current' AS period
 FROM a
 """
+
+_QUARTER_SQL = "CAST(year(order_date) AS VARCHAR) || 'Q' || CAST(quarter(order_date) AS VARCHAR)"
+_KPI_NAMES_SQL = ", ".join(f"('{n}')" for n, *_ in CATALOG)
+
+KPI_PERIOD_CHANGE_SQL = f"""
+WITH po AS (SELECT *, {_QUARTER_SQL} AS period FROM purchase_orders),
+dl AS (SELECT d.*, x.period FROM deliveries d JOIN (SELECT DISTINCT po_id, period FROM po) x ON x.po_id = d.po_id),
+qi AS (SELECT q.*, x.period FROM quality_inspections q
+       JOIN (SELECT DISTINCT delivery_id, period FROM dl) x ON x.delivery_id = q.delivery_id),
+otd AS (SELECT period, 100 * avg(CAST(on_time AS INTEGER)) AS v FROM dl GROUP BY period),
+defect AS (SELECT period, 100 * coalesce(sum(defects_found), 0) / greatest(coalesce(sum(quantity_inspected), 0), 1) AS v
+           FROM qi GROUP BY period),
+cycle AS (SELECT d.period, avg(d.actual_date - o.order_date) AS v FROM dl d
+          LEFT JOIN (SELECT DISTINCT po_id, period, order_date FROM po) o ON o.po_id = d.po_id AND o.period = d.period
+          GROUP BY d.period),
+med AS (SELECT category, period, quantile_cont(unit_price, 0.5) AS m FROM po
+        WHERE category IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL),
+savings AS (SELECT p.period, 100 * avg((m.m - p.unit_price) / m.m) AS v FROM po p
+            JOIN med m ON m.category = p.category AND m.period = p.period
+            WHERE p.unit_price IS NOT NULL AND m.m <> 0 GROUP BY p.period),
+ds AS (SELECT product_id, period, round_even(avg(q) * 365, 0) AS dem
+       FROM (SELECT product_id, period, order_date, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS q FROM po GROUP BY ALL) d
+       GROUP BY ALL),
+eo AS (SELECT s.period, s.dem,
+              CAST(CASE WHEN s.dem > 0 AND coalesce(p.unit_cost, 0e0) > 0
+                        THEN round_even(sqrt(2 * s.dem * 150e0 / (coalesce(p.unit_cost, 0e0) * 0.25e0)), 0) ELSE 0 END AS BIGINT) AS eoq
+       FROM ds s JOIN products p ON p.product_id = s.product_id),
+turnover AS (SELECT period, sum(CASE WHEN eoq > 0 THEN round_even(dem / (eoq / 2) * 100, 0) / 100 ELSE 0e0 END)
+                            / (SELECT count(*) FROM products) AS v FROM eo GROUP BY period),
+fill AS (SELECT d.period, 100 * avg(CASE WHEN d.quantity_delivered >= o.quantity THEN 1 ELSE 0 END) AS v FROM dl d
+         LEFT JOIN (SELECT DISTINCT po_id, period, quantity FROM po) o ON o.po_id = d.po_id AND o.period = d.period
+         GROUP BY d.period),
+mav AS (SELECT period, 100 * coalesce(sum(CASE WHEN is_emergency THEN total_amount END), 0e0)
+                       / greatest(coalesce(sum(total_amount), 0e0), 1e0) AS v FROM po GROUP BY period),
+vs AS (SELECT vendor_id, period, coalesce(sum(total_amount), 0e0) AS s FROM po WHERE vendor_id IS NOT NULL GROUP BY ALL),
+hhi AS (SELECT vs.period, sum(pow(vs.s / nullif(t.t, 0), 2)) AS v FROM vs
+        JOIN (SELECT period, sum(s) AS t FROM vs GROUP BY period) t ON t.period = vs.period GROUP BY vs.period),
+cov AS (SELECT period, 100 * coalesce(sum(CASE WHEN vendor_id IN (SELECT vendor_id FROM contracts) THEN total_amount END), 0e0)
+                       / greatest(coalesce(sum(total_amount), 0e0), 1e0) AS v FROM po GROUP BY period),
+vals AS (SELECT 'On-Time Delivery Rate' AS kpi, period, v FROM otd
+         UNION ALL SELECT 'Supplier Defect Rate', period, v FROM defect
+         UNION ALL SELECT 'Procurement Cycle Time', period, v FROM cycle
+         UNION ALL SELECT 'Cost Savings %', period, v FROM savings
+         UNION ALL SELECT 'Inventory Turnover', period, v FROM turnover
+         UNION ALL SELECT 'Fill Rate', period, v FROM fill
+         UNION ALL SELECT 'Maverick Spend %', period, v FROM mav
+         UNION ALL SELECT 'Vendor Concentration (HHI)', period, v FROM hhi
+         UNION ALL SELECT 'Contract Coverage %', period, v FROM cov),
+grid AS (SELECT k.kpi, p.period FROM (SELECT DISTINCT period FROM po) p, (VALUES {_KPI_NAMES_SQL}) k(kpi)),
+r AS (SELECT g.kpi, g.period, round_even(coalesce(v.v, 0e0) * 10000, 0) / 10000 AS value
+      FROM grid g LEFT JOIN vals v ON v.kpi = g.kpi AND v.period = g.period)
+SELECT kpi, period, value,
+       round_even((value - lag(value) OVER (PARTITION BY kpi ORDER BY period)) * 10000, 0) / 10000 AS period_change
+FROM r
+"""
