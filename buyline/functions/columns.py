@@ -57,3 +57,23 @@ def period_label(date_col: Column | str, period: str) -> Column:
     if p in ("a", "y", "year"):
         return F.year(d).cast("string")
     raise ValueError(f"unknown period {period!r}; use month, quarter or year")
+
+
+def fixed_point_sum(col: Column | str, places: int) -> Column:
+    """Sum of values that carry ``places`` decimals, added as exact integers.
+
+    Adding doubles in a partition-dependent order makes the last bits (and
+    hence a half-way rounding later) depend on the partitioning.  Summing
+    the scaled integers is exact, and the single division at the end is
+    correctly rounded, so the result is the same in any engine and layout.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scale = 10**places
+    return F.sum(F.rint(c * F.lit(float(scale))).cast("long")) / F.lit(float(scale))
+
+
+def fixed_point_mean(col: Column | str, places: int) -> Column:
+    """Mean of values with ``places`` decimals, as one exact ratio."""
+    c = F.col(col) if isinstance(col, str) else col
+    scale = 10**places
+    return F.sum(F.rint(c * F.lit(float(scale))).cast("long")) / (F.count(c) * F.lit(scale))

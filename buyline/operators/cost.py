@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyline.functions.columns import day_diff, round_half_even
+from buyline.functions.columns import day_diff, fixed_point_mean, round_half_even
 from buyline.functions.quantiles import exact_percentiles
 from buyline.operators.enrich import attach_vendor
 
@@ -203,7 +203,7 @@ def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
         round_half_even(F.coalesce(F.sum("total_tco"), z), 2).alias("total_tco_usd"),
         round_half_even(F.coalesce(F.sum("quality_cost"), z), 2).alias("total_quality_cost_usd"),
         round_half_even(F.coalesce(F.sum("total_logistics_cost"), z), 2).alias("total_logistics_cost_usd"),
-        round_half_even(F.coalesce(F.avg("tco_premium_pct"), z), 2).alias("avg_tco_premium_pct"),
+        round_half_even(F.coalesce(fixed_point_mean("tco_premium_pct", 2), z), 2).alias("avg_tco_premium_pct"),
         round_half_even(F.coalesce(F.sum("estimated_savings_usd"), z), 2).alias("consolidation_savings_potential_usd"),
         F.sum("_category").cast("long").alias("consolidation_categories"),
     )
@@ -274,7 +274,8 @@ WITH t AS ({VENDOR_TCO_SQL}), c AS ({CONSOLIDATION_OPPORTUNITIES_SQL})
 SELECT round_even(coalesce(sum(total_tco), 0e0) * 100, 0) / 100 AS total_tco_usd,
        round_even(coalesce(sum(quality_cost), 0e0) * 100, 0) / 100 AS total_quality_cost_usd,
        round_even(coalesce(sum(total_logistics_cost), 0e0) * 100, 0) / 100 AS total_logistics_cost_usd,
-       round_even(coalesce(avg(tco_premium_pct), 0e0) * 100, 0) / 100 AS avg_tco_premium_pct,
+       round_even(coalesce(sum(CAST(round_even(tco_premium_pct * 100, 0) AS BIGINT)) / (count(tco_premium_pct) * 100), 0e0) * 100, 0) / 100
+         AS avg_tco_premium_pct,
        round_even(coalesce((SELECT sum(estimated_savings_usd) FROM c), 0e0) * 100, 0) / 100 AS consolidation_savings_potential_usd,
        (SELECT count(*) FROM c) AS consolidation_categories
 FROM t

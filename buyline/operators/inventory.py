@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyline.functions.columns import round_half_even
+from buyline.functions.columns import fixed_point_mean, fixed_point_sum, round_half_even
 from buyline.functions.ordering import ordered_running_sum
 
 DEFAULTS = {"ordering_cost": 150.0, "holding_cost_rate": 0.25, "service_level": 0.95, "lead_time_days": 14}
@@ -161,9 +161,9 @@ def inventory_summary(policy: DataFrame, service_level: float = 0.95) -> DataFra
         F.count_if(cls == "C").alias("abc_c_count"),
         round_half_even(F.avg("eoq"), 1).alias("avg_eoq"),
         round_half_even(F.avg("safety_stock"), 1).alias("avg_safety_stock"),
-        round_half_even(F.avg("days_of_supply"), 1).alias("avg_days_of_supply"),
-        round_half_even(F.sum("total_annual_cost"), 2).alias("total_annual_inv_cost_usd"),
-        round_half_even(F.avg("inventory_turnover"), 2).alias("avg_inventory_turnover"),
+        round_half_even(fixed_point_mean("days_of_supply", 1), 1).alias("avg_days_of_supply"),
+        round_half_even(fixed_point_sum("total_annual_cost", 2), 2).alias("total_annual_inv_cost_usd"),
+        round_half_even(fixed_point_mean("inventory_turnover", 2), 2).alias("avg_inventory_turnover"),
         F.lit(float(service_level)).alias("service_level_target"),
     ).select(
         F.col("total_skus").cast("long"), F.col("abc_a_count").cast("long"),
@@ -225,16 +225,17 @@ def inventory_abc_summary(policy: DataFrame) -> DataFrame:
     per = policy.where(F.col("abc_class").isin(list(CLASSES))).groupBy("abc_class").agg(
         F.count(F.lit(1)).alias("product_count"),
         F.avg("eoq").alias("_eoq"),
-        F.sum("total_annual_cost").alias("_cost"),
+        F.sum(F.rint(F.col("total_annual_cost") * 100).cast("long")).alias("_cents"),
     )
-    grand = F.sum(F.coalesce(F.col("_cost"), F.lit(0.0))).over(Window.partitionBy())
-    cost = F.coalesce(F.col("_cost"), F.lit(0.0))
+    # Costs carry cents and are added as whole cents, so shares are exact ratios.
+    cents = F.coalesce(F.col("_cents"), F.lit(0))
+    grand = F.sum(cents).over(Window.partitionBy())
     return classes.join(per, "abc_class", "left").select(
         "abc_class",
         F.coalesce(F.col("product_count"), F.lit(0)).cast("long").alias("product_count"),
         round_half_even(F.coalesce(F.col("_eoq"), F.lit(0.0)), 2).alias("avg_eoq"),
-        round_half_even(cost, 2).alias("total_cost"),
-        round_half_even(F.when(grand != 0, cost * 100 / grand).otherwise(F.lit(0.0)), 2).alias("cost_share_pct"),
+        round_half_even(cents / F.lit(100.0), 2).alias("total_cost"),
+        round_half_even(F.when(grand != 0, cents * 100 / grand).otherwise(F.lit(0.0)), 2).alias("cost_share_pct"),
     )
 
 
@@ -295,9 +296,12 @@ INVENTORY_SUMMARY_SQL = f"""
 SELECT count(*) AS total_skus, count(*) FILTER (WHERE abc_class = 'A') AS abc_a_count,
        count(*) FILTER (WHERE abc_class = 'B') AS abc_b_count, count(*) FILTER (WHERE abc_class = 'C') AS abc_c_count,
        round_even(avg(eoq) * 10, 0) / 10 AS avg_eoq, round_even(avg(safety_stock) * 10, 0) / 10 AS avg_safety_stock,
-       round_even(avg(days_of_supply) * 10, 0) / 10 AS avg_days_of_supply,
-       round_even(sum(total_annual_cost) * 100, 0) / 100 AS total_annual_inv_cost_usd,
-       round_even(avg(inventory_turnover) * 100, 0) / 100 AS avg_inventory_turnover, 0.95e0 AS service_level_target
+       round_even(sum(CAST(round_even(days_of_supply * 10, 0) AS BIGINT)) / (count(days_of_supply) * 10) * 10, 0) / 10
+         AS avg_days_of_supply,
+       round_even(sum(CAST(round_even(total_annual_cost * 100, 0) AS BIGINT)) / 100 * 100, 0) / 100 AS total_annual_inv_cost_usd,
+       round_even(sum(CAST(round_even(inventory_turnover * 100, 0) AS BIGINT)) / (count(inventory_turnover) * 100) * 100, 0) / 100
+         AS avg_inventory_turnover,
+       0.95e0 AS service_level_target
 FROM ({INVENTORY_POLICY_SQL}) p
 """
 
@@ -316,12 +320,12 @@ SELECT *, annual_holding_cost + annual_ordering_cost AS total_cost FROM k
 
 INVENTORY_ABC_SUMMARY_SQL = f"""
 WITH p AS ({INVENTORY_POLICY_SQL}),
-g AS (SELECT abc_class, count(*) AS n, avg(eoq) AS e, sum(total_annual_cost) AS cost FROM p
-      WHERE abc_class IN ('A', 'B', 'C') GROUP BY ALL),
-t AS (SELECT sum(cost) AS total FROM g)
+g AS (SELECT abc_class, count(*) AS n, avg(eoq) AS e, sum(CAST(round_even(total_annual_cost * 100, 0) AS BIGINT)) AS cents
+      FROM p WHERE abc_class IN ('A', 'B', 'C') GROUP BY ALL),
+t AS (SELECT sum(cents) AS total FROM g)
 SELECT c.abc_class, coalesce(g.n, 0) AS product_count, round_even(coalesce(g.e, 0e0) * 100, 0) / 100 AS avg_eoq,
-       round_even(coalesce(g.cost, 0e0) * 100, 0) / 100 AS total_cost,
-       round_even(CASE WHEN coalesce(t.total, 0e0) <> 0 THEN coalesce(g.cost, 0e0) * 100 / t.total ELSE 0e0 END * 100, 0) / 100
+       round_even(coalesce(g.cents, 0) / 100 * 100, 0) / 100 AS total_cost,
+       round_even(CASE WHEN coalesce(t.total, 0) <> 0 THEN coalesce(g.cents, 0) * 100 / t.total ELSE 0e0 END * 100, 0) / 100
          AS cost_share_pct
 FROM (VALUES ('A'), ('B'), ('C')) c(abc_class) LEFT JOIN g ON g.abc_class = c.abc_class, t
 """

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyline.functions.columns import day_diff, period_label, round_half_even
+from buyline.functions.columns import day_diff, fixed_point_mean, period_label, round_half_even
 from buyline.operators.cost import delivery_orders
 from buyline.operators.inventory import INVENTORY_POLICY_SQL, inventory_policy
 from buyline.operators.spend import VENDOR_HHI_SQL, category_median_price, hhi_of
@@ -70,13 +70,14 @@ def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def kpi_inventory_turnover(po: DataFrame, products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Inventory turnover: mean turnover over all products, zeros included (target 12, higher is better)."""
     if not keys:
-        return _value(inventory_policy(po, products), keys, F.avg("inventory_turnover"))
+        return _value(inventory_policy(po, products), keys, fixed_point_mean("inventory_turnover", 2))
     # Products without orders in a period have turnover 0, so the mean over
     # all products is the sum over products ordered in it / product count.
+    # Turnovers carry two decimals and are added as whole hundredths.
     per = inventory_policy(po, products, keys=tuple(keys), all_products=False)
     n_products = products.agg(F.count(F.lit(1))).scalar()
-    summed = per.groupBy(*keys).agg(F.sum("inventory_turnover").alias("_s"))
-    vals = summed.select(*keys, F.coalesce(F.try_divide(F.col("_s"), n_products), F.lit(0.0)).alias("value"))
+    summed = per.groupBy(*keys).agg(F.sum(F.rint(F.col("inventory_turnover") * 100).cast("long")).alias("_s"))
+    vals = summed.select(*keys, F.coalesce(F.try_divide(F.col("_s"), n_products * 100), F.lit(0.0)).alias("value"))
     return vals
 
 
@@ -235,7 +236,10 @@ SELECT coalesce(100 * avg((m.m - p.unit_price) / m.m), 0e0) AS value
 FROM purchase_orders p JOIN m ON m.category = p.category WHERE p.unit_price IS NOT NULL AND m.m <> 0
 """
 
-KPI_INVENTORY_TURNOVER_SQL = f"SELECT coalesce(avg(inventory_turnover), 0e0) AS value FROM ({INVENTORY_POLICY_SQL}) p"
+KPI_INVENTORY_TURNOVER_SQL = f"""
+SELECT coalesce(sum(CAST(round_even(inventory_turnover * 100, 0) AS BIGINT)) / (count(inventory_turnover) * 100), 0e0) AS value
+FROM ({INVENTORY_POLICY_SQL}) p
+"""
 
 KPI_FILL_RATE_SQL = """
 SELECT coalesce(100 * avg(CASE WHEN d.quantity_delivered >= o.quantity THEN 1 ELSE 0 END), 0e0) AS value
@@ -313,8 +317,8 @@ eo AS (SELECT s.period, s.dem,
               CAST(CASE WHEN s.dem > 0 AND coalesce(p.unit_cost, 0e0) > 0
                         THEN round_even(sqrt(2 * s.dem * 150e0 / (coalesce(p.unit_cost, 0e0) * 0.25e0)), 0) ELSE 0 END AS BIGINT) AS eoq
        FROM ds s JOIN products p ON p.product_id = s.product_id),
-turnover AS (SELECT period, sum(CASE WHEN eoq > 0 THEN round_even(dem / (eoq / 2) * 100, 0) / 100 ELSE 0e0 END)
-                            / (SELECT count(*) FROM products) AS v FROM eo GROUP BY period),
+turnover AS (SELECT period, sum(CASE WHEN eoq > 0 THEN CAST(round_even(dem / (eoq / 2) * 100, 0) AS BIGINT) ELSE 0 END)
+                            / ((SELECT count(*) FROM products) * 100) AS v FROM eo GROUP BY period),
 fill AS (SELECT d.period, 100 * avg(CASE WHEN d.quantity_delivered >= o.quantity THEN 1 ELSE 0 END) AS v FROM dl d
          LEFT JOIN (SELECT DISTINCT po_id, period, quantity FROM po) o ON o.po_id = d.po_id AND o.period = d.period
          GROUP BY d.period),
