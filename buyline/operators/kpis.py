@@ -67,10 +67,13 @@ def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _value(rows, keys, 100 * F.avg(s))
 
 
-def kpi_inventory_turnover(po: DataFrame, products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def kpi_inventory_turnover(
+    po: DataFrame, products: DataFrame, keys: Sequence[str] = (), policy: DataFrame | None = None
+) -> DataFrame:
     """Inventory turnover: mean turnover over all products, zeros included (target 12, higher is better)."""
     if not keys:
-        return _value(inventory_policy(po, products), keys, fixed_point_mean("inventory_turnover", 2))
+        base = policy if policy is not None else inventory_policy(po, products)
+        return _value(base, keys, fixed_point_mean("inventory_turnover", 2))
     # Products without orders in a period have turnover 0, so the mean over
     # all products is the sum over products ordered in it / product count.
     # Turnovers carry two decimals and are added as whole hundredths.
@@ -126,14 +129,19 @@ def kpi_values(
     products: DataFrame,
     contracts: DataFrame,
     keys: Sequence[str] = (),
+    policy: DataFrame | None = None,
 ) -> DataFrame:
-    """All nine KPI values as (kpi, *keys, value) rows."""
+    """All nine KPI values as (kpi, *keys, value) rows.
+
+    ``policy`` may pass an inventory policy already computed from the same
+    orders and products.
+    """
     parts = {
         "On-Time Delivery Rate": kpi_otd_rate(deliveries, keys),
         "Supplier Defect Rate": kpi_supplier_defect_rate(inspections, keys),
         "Procurement Cycle Time": kpi_procurement_cycle_time(deliveries, po, keys),
         "Cost Savings %": kpi_cost_savings_pct(po, keys),
-        "Inventory Turnover": kpi_inventory_turnover(po, products, keys),
+        "Inventory Turnover": kpi_inventory_turnover(po, products, keys, policy),
         "Fill Rate": kpi_fill_rate(deliveries, po, keys),
         "Maverick Spend %": kpi_maverick_spend_pct(po, keys),
         "Vendor Concentration (HHI)": kpi_vendor_concentration(po, keys),
@@ -167,9 +175,10 @@ def kpi_scorecard(
     products: DataFrame,
     contracts: DataFrame,
     period: str = "Current",
+    policy: DataFrame | None = None,
 ) -> DataFrame:
     """Nine KPIs with unit, target, achievement, gap to target and status."""
-    values = kpi_values(po, deliveries, inspections, products, contracts)
+    values = kpi_values(po, deliveries, inspections, products, contracts, policy=policy)
     cat = _catalog(po.sparkSession)
     v = round_half_even(F.col("value"), 4)
     t = F.col("target")

@@ -93,14 +93,19 @@ def analysis_outputs(
     """Write the standard result tables and return (output_name, row_count).
 
     Any failing analysis fails the job.  Running again replaces the outputs.
-    With Parquet output the tier summary is taken from the scorecard table
-    just written, so the scorecard is computed once.
+    With Parquet output the tier summary and the KPI scorecard read the
+    scorecard and inventory tables just written, so those are computed once.
     """
     target = out_dir or fresh_folder(spark, "analysis-output")
     written = []
     for name, df in analysis_tables(Tables(spark, data_dir), include_forecast).items():
         if name == "tier_performance" and fmt == "parquet":
             df = vendors.vendor_tier_summary(spark.read.parquet(os.path.join(target, "vendor_scorecards")))
+        if name == "kpi_scorecard" and fmt == "parquet":
+            t = Tables(spark, data_dir)
+            policy = spark.read.parquet(os.path.join(target, "inventory_parameters"))
+            df = kpis.kpi_scorecard(t.purchase_orders, t.deliveries, t.quality_inspections, t.products, t.contracts,
+                                    policy=policy)
         written.append((name, write_table(df, os.path.join(target, name), fmt)))
     return spark.createDataFrame(written, "output_name string, row_count bigint")
 

@@ -44,7 +44,8 @@ def test_analysis_outputs_manifest(spark, small_dir):
     assert len(rows) == 7 and "demand_forecast_total" not in rows
     assert rows["kpi_scorecard"] == 9
     expected = jobs.analysis_tables(Tables(spark, small_dir), include_forecast=False)
-    for name in ("pareto_vendors", "pareto_categories", "vendor_scorecards", "tier_performance", "consolidation_opportunities"):
+    for name in ("pareto_vendors", "pareto_categories", "vendor_scorecards", "tier_performance", "kpi_scorecard",
+                 "consolidation_opportunities"):
         back = spark.read.parquet(f"{out}/{name}")
         assert rows[name] == back.count()
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected[name].select(*back.columns).collect()))
