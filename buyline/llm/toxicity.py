@@ -84,8 +84,11 @@ def fit(
     one class only, the terms keep no weight.
     """
     y = np.asarray(labels, float)
-    terms, code, docs = np.unique(np.concatenate([*rows, np.array([], np.uint32)]), return_inverse=True, return_counts=True)
-    toxic = np.bincount(code, np.repeat(y, [len(r) for r in rows]), len(terms))
+    none = np.array([], np.uint32)
+    terms, docs = np.unique(np.concatenate([*rows, none]), return_counts=True)
+    in_toxic, toxic_docs = np.unique(np.concatenate([*(r for r, label in zip(rows, y) if label), none]), return_counts=True)
+    toxic = np.zeros(len(terms))
+    toxic[np.searchsorted(terms, in_toxic)] = toxic_docs
     mean = y.mean() if len(y) else 0.5
     told = np.abs(toxic - docs * mean) >= min_deviation * np.sqrt(docs * mean * (1 - mean))
     model = FactorizationMachine(terms[told & (docs > 2)], np.zeros(0), np.zeros((0, factors)), 0.0)
@@ -130,11 +133,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); ``use`` limits which
     labels are learned from.  The terms are hashed on the executors.
     """
-    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: hashed_terms(t).astype(np.int64)), "array<long>")
-    rows = labelled_sample(docs, labels, "toxic", sample_rows, use).select(hashed("text").alias("terms"), "label").toPandas()
-    order = np.lexsort((rows["label"], [zlib.crc32(np.asarray(t).tobytes()) for t in rows["terms"]])) if len(rows) else []
-    rows = rows.iloc[order]
-    return fit([np.asarray(t, np.uint32) for t in rows["terms"]], rows["label"].to_numpy(float))
+    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: hashed_terms(t).tobytes()), "binary")
+    sample = labelled_sample(docs, labels, "toxic", sample_rows, use)
+    rows = sorted((bytes(r.terms), r.label) for r in sample.select(hashed("text").alias("terms"), "label").collect())
+    return fit([np.frombuffer(t, np.uint32) for t, _ in rows], np.array([label for _, label in rows], float))
 
 
 def toxicity_score(docs: DataFrame, model: FactorizationMachine) -> Column:
