@@ -19,8 +19,8 @@ BLOCK_ROWS = 4096
 PAIRS_AT_ONCE = 100_000
 _KEY = ["bucket", "low_block", "high_block"]
 
-#: Of a frame and two arrays of row numbers: which of these pairs are links.
-Linked = Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]
+#: Takes a frame of rows; the result tells of two arrays of row numbers which pairs are links.
+Linked = Callable[[pd.DataFrame], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def shared_buckets(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -91,6 +91,7 @@ def _links(linked: Linked) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
             block, node = rows["block"].to_numpy(), rows["node"].to_numpy()
             same = (rows["low_block"] == rows["high_block"]).to_numpy()
             weight = rows["weight"].to_numpy()
+            is_link = linked(rows)
             at = 0
             while at < n:
                 end = max(at + 1, int(np.searchsorted(upto, upto[at] + PAIRS_AT_ONCE, side="right")) - 1)
@@ -99,7 +100,7 @@ def _links(linked: Linked) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
                 at = end
                 keep = (same[a] | (block[a] != block[b])) & (node[a] != node[b])
                 a, b = a[keep], b[keep]
-                keep = linked(rows, a, b)
+                keep = is_link(a, b)
                 a, b = a[keep], b[keep]
                 if len(a):
                     ids, root = forest(node, a, b)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from buyline.llm.lines import remove_repeated_passages
 from buyline.llm.mixing import mix_sources
+from buyline.llm.neighbours import top_inner_products
 from buyline.llm.packing import pack_documents
 from buyline.llm.simhash import near_duplicates
 from buyline.llm.toxicity import toxicity_score, train_toxicity
+from buyline.llm.vectors import link_embeddings
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A classifier's yes.
@@ -63,3 +65,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and group of near-duplicates."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector, in steps of 1/1024."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "embedding")
+    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    data = rows.where(finite).select("id", F.transform("embedding", lambda v: F.floor(v.cast("double") * 1024)).alias("vector"))
+    return top_inner_products(data.where(F.col("id") % 100 == 0), data, k=10)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is 0.95 or more."""
+    return link_embeddings(table(spark, folder, "embeddings"), cosine=0.95)

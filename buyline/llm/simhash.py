@@ -68,9 +68,9 @@ def _block_choices(max_bits: int, blocks: int) -> list[int]:
 
 
 def _within(max_bits: int):
-    def linked(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def linked(rows: pd.DataFrame):
         bits = rows["bits"].to_numpy().view(np.uint64)
-        return np.bitwise_count(bits[a] ^ bits[b]) <= max_bits
+        return lambda a, b: np.bitwise_count(bits[a] ^ bits[b]) <= max_bits
 
     return linked
 

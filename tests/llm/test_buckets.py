@@ -14,7 +14,7 @@ def test_blocks_compare_every_pair_once(spark):
     rows = shared_buckets(members, block_rows=16)
     sizes = rows.groupBy("bucket", "low_block", "high_block").count().toPandas()
     assert sizes["count"].max() < 60 and set(sizes["bucket"]) == {7, 9}
-    all_linked = lambda rows, a, b: np.ones(len(a), bool)
+    all_linked = lambda rows: lambda a, b: np.ones(len(a), bool)
     out = bucket_links(rows.where("bucket = 7").withColumn("weight", F.lit(2)), all_linked).groupBy("node").sum("links").collect()
     assert {r[0]: r[1] for r in out} == {n: 2 * 99 for n in range(100)}
 
