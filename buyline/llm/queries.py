@@ -15,6 +15,8 @@ from buyline.llm.lines import remove_repeated_passages
 from buyline.llm.mixing import mix_sources
 from buyline.llm.neighbours import top_inner_products
 from buyline.llm.packing import pack_documents
+from buyline.llm.quality import quality_score, train_quality
+from buyline.llm.repeats import remove_repeats
 from buyline.llm.simhash import near_duplicates
 from buyline.llm.toxicity import toxicity_score, train_toxicity
 from buyline.llm.vectors import link_embeddings
@@ -78,3 +80,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings whose cosine is 0.95 or more."""
     return link_embeddings(table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, from a model that saw three quarters of the labels."""
+    docs = table(spark, folder, "documents")
+    model = train_quality(docs, table(spark, folder, "labels"), ~held_out(4, 2))
+    return docs.select("doc_id", held_out(4, 2).alias("held_out"), quality_score(docs, model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPT).cast("int")
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is cut from each document as strings of 50 bytes that an earlier document holds."""
+    cut = remove_repeats(table(spark, folder, "documents"), length=50)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
