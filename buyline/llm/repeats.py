@@ -249,7 +249,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     splitters = np.array(chunks.select("chunk", "data").mapInPandas(sampled, "lead long").select(F.percentile_approx("lead", ranks, 10 * buckets)).first()[0] or [] if ranks else [], np.int64)
 
     def key_bucket(keys: np.ndarray) -> np.ndarray:
-        return (keys >> 16) * key_buckets >> 24
+        return (keys & 0xFFFFFF) * key_buckets >> 24  # the first bits are low in every chosen suffix
 
     def ask_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, chunk in _opened(frames, length):
