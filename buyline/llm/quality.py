@@ -150,11 +150,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None,
 
 def quality_score(docs: DataFrame, model: AttentionModel) -> Column:
     """The score, 0 to 1, of the whole ``text`` of each row; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([shared.value.score(t) for t in texts], dtype=float)
+            yield pd.Series([model.score(t) for t in texts], dtype=float)
 
     return score(docs["text"])
