@@ -26,6 +26,7 @@ def ordered_running_sum(
     row_col: str = "_row",
     cum_col: str = "_cum",
     total_col: str | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of each row in a total order and, when
     ``value`` is given, the inclusive running sum of that column (and,
@@ -33,11 +34,15 @@ def ordered_running_sum(
 
     ``order_by`` must define a total order (finish it with a unique key),
     otherwise positions among equal rows are arbitrary.
+
+    The ranged rows are read twice.  They are written to a checkpoint
+    between, as Spark would otherwise drop unneeded columns from one read
+    alone and sample other ranges for it.  ``narrow`` says that every
+    column of ``df`` is sorted by or summed, so that both reads need the
+    same ones and can share one exchange instead.
     """
     ranged = df.repartitionByRange(*order_by).withColumn(_PART, F.spark_partition_id())
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # The local sums and the offsets must see one range assignment; without
-        # exchange reuse the sampled ranges could differ, so materialise them.
+    if not narrow or df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         checkpoint_root(df.sparkSession)
         ranged = ranged.checkpoint(eager=True)
     within = Window.partitionBy(_PART).orderBy(*order_by)

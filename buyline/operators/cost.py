@@ -205,7 +205,7 @@ def cost_summary(tco: DataFrame, consolidation: DataFrame) -> DataFrame:
         round_half_even(F.coalesce(F.sum("total_logistics_cost"), z), 2).alias("total_logistics_cost_usd"),
         round_half_even(F.coalesce(fixed_point_mean("tco_premium_pct", 2), z), 2).alias("avg_tco_premium_pct"),
         round_half_even(F.coalesce(F.sum("estimated_savings_usd"), z), 2).alias("consolidation_savings_potential_usd"),
-        F.sum("_category").cast("long").alias("consolidation_categories"),
+        F.coalesce(F.sum("_category"), F.lit(0)).cast("long").alias("consolidation_categories"),
     )
 
 

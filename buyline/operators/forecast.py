@@ -3,8 +3,8 @@
 Spark reduces the order facts to one short series per entity (a few
 hundred weekly or a few thousand daily points) and fits each series in
 its own group with ``applyInPandas``; nothing but the series travels to
-Python.  Prediction bands and accuracy metrics are computed in Spark from
-the fitted rows.
+Python.  The same call gives fit, forecast, bands and errors, so no series is
+fitted twice.  A series too short for a model comes back with that status.
 
 Series are long tables (entity_id, ds, y).  Without a group column the
 single entity is 'total'.
@@ -16,7 +16,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyline.functions.columns import round_half_even
@@ -25,11 +25,13 @@ from buyline.functions.ordering import top_keys
 Z_SCORES = {0.80: 1.282, 0.90: 1.645, 0.95: 1.960, 0.99: 2.576}
 DEFAULT_Z = 1.960
 
-FIT_SCHEMA = "entity_id string, ds date, step int, y double, raw double, alpha double, beta double, gamma double"
-FORECAST_SCHEMA = (
+TREND_SCHEMA = (
     "entity_id string, ds date, kind string, step int, y double, yhat double, "
-    "yhat_lower double, yhat_upper double, alpha double, beta double, gamma double"
+    "yhat_lower double, yhat_upper double, status string, mae double, mape double"
 )
+FORECAST_SCHEMA = TREND_SCHEMA + ", alpha double, beta double, gamma double"
+#: Fewest days that the daily model is fitted to.
+MIN_DAYS = 30
 
 
 def _ship_by_value() -> None:
@@ -60,15 +62,22 @@ def _entities(po: DataFrame, group_col: str | None) -> DataFrame:
     return po.where(F.col(group_col).isNotNull()).withColumn("entity_id", F.col(group_col).cast("string"))
 
 
-def demand_series(po: DataFrame, group_col: str | None = "category", freq: str = "D") -> DataFrame:
-    """Ordered quantity per entity and day ('D') or week ending Sunday ('W'),
-    zero-filled between each entity's first and last period."""
+def demand_series(
+    po: DataFrame,
+    group_col: str | None = "category",
+    freq: str = "D",
+    date_col: str = "order_date",
+    quantity_col: str = "quantity",
+) -> DataFrame:
+    """Sum of ``quantity_col`` per entity and day ('D') or week ending Sunday ('W')
+    of ``date_col``, zero-filled between each entity's first and last period.
+    Rows without a date are left out."""
     step_days = 1 if freq.upper().startswith("D") else 7
-    ds = F.col("order_date") if step_days == 1 else week_ending("order_date")
+    ds = F.col(date_col) if step_days == 1 else week_ending(date_col)
     sums = (
-        _entities(po, group_col)
+        _entities(po.where(F.col(date_col).isNotNull()), group_col)
         .groupBy("entity_id", ds.alias("ds"))
-        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("y"))
+        .agg(F.coalesce(F.sum(quantity_col), F.lit(0)).cast("double").alias("y"))
     )
     span = sums.groupBy("entity_id").agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
     grid = span.select(
@@ -198,22 +207,37 @@ def holt_winters_fit(y: np.ndarray, m: int, horizon: int, alpha=None, beta=None,
     return fitted[i], future, (float(A[i]), float(B[i]), float(G[i]))
 
 
-def _holt_winters_group(pdf: pd.DataFrame, seasonal_periods: int, horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("ds")
-    y = pdf["y"].to_numpy(dtype=float)
-    if len(y) < max(2 * seasonal_periods, 20):
-        return pd.DataFrame(columns=["entity_id", "ds", "step", "y", "raw", "alpha", "beta", "gamma"])
-    fitted, future, (a, b, g) = holt_winters_fit(y, seasonal_periods, horizon)
-    entity = pdf["entity_id"].iloc[0]
+def _series_rows(pdf: pd.DataFrame, step_days: int, z: float, fit=None, **extra: float) -> pd.DataFrame:
+    """The rows of one series: its history, then the forecast with its bands.
+
+    ``fit`` is (fitted, future), or None for a series without a model.
+    """
+    n, y = len(pdf), pdf["y"].to_numpy(dtype=float)
+    fitted, future = fit if fit else (np.full(n, np.nan), np.empty(0))
+    steps = np.arange(1, len(future) + 1)
+    error = np.abs(y - fitted)
+    sigma = float(np.std(y - fitted, ddof=1)) if n > 1 else 0.0
+    half = z * sigma * np.sqrt(1 + steps / n)
     last = pd.Timestamp(pdf["ds"].iloc[-1])
-    future_ds = [(last + pd.Timedelta(days=7 * s)).date() for s in range(1, horizon + 1)]
-    hist = pd.DataFrame({"ds": list(pdf["ds"]), "step": 0, "y": y, "raw": fitted})
-    fut = pd.DataFrame({"ds": future_ds, "step": np.arange(1, horizon + 1), "y": np.nan, "raw": future})
-    out = pd.concat([hist, fut], ignore_index=True)
-    out["entity_id"] = entity
-    out["alpha"], out["beta"], out["gamma"] = a, b, g
-    out["step"] = out["step"].astype("int32")
-    return out[["entity_id", "ds", "step", "y", "raw", "alpha", "beta", "gamma"]]
+    none = np.full(n, np.nan)
+    out = pd.DataFrame({
+        "ds": [*pdf["ds"], *((last + pd.Timedelta(days=int(step_days * s))).date() for s in steps)],
+        "kind": ["fitted" if fit else "history"] * n + ["forecast"] * len(steps),
+        "step": np.concatenate([np.zeros(n), steps]).astype("int32"),
+        "y": np.concatenate([y, np.full(len(steps), np.nan)]),
+        "yhat": np.concatenate([fitted, np.maximum(future, 0)]),
+        "yhat_lower": np.concatenate([none, np.maximum(future - half, 0)]),
+        "yhat_upper": np.concatenate([none, np.maximum(future + half, 0)]),
+    })
+    out.insert(0, "entity_id", pdf["entity_id"].iloc[0])
+    out["status"] = "fitted" if fit else "too_short"
+    out["mae"] = error.mean()
+    out["mape"] = (100 * (error[y != 0] / np.abs(y[y != 0])).mean() if (y != 0).any() else 0.0) if fit else np.nan
+    return out.assign(**extra)
+
+
+def _rounded_errors(fits: DataFrame) -> DataFrame:
+    return fits.withColumns({c: round_half_even(F.nanvl(c, F.lit(None).cast("double")), 2) for c in ("mae", "mape")})
 
 
 def holt_winters(
@@ -221,43 +245,23 @@ def holt_winters(
 ) -> DataFrame:
     """Fit each weekly series and forecast max(1, horizon_days // 7) weeks.
 
-    A series shorter than max(2 × seasonal_periods, 20) weeks yields no
-    rows.  History rows (kind 'fitted', step 0) carry the raw in-sample
-    fit; future rows (kind 'forecast') carry the floored point forecast and
-    bands from ``prediction_bands``.
+    History rows (kind 'fitted', step 0) carry the raw in-sample fit; future
+    rows (kind 'forecast') the point forecast and bands as in
+    ``prediction_bands``, floored at 0.  All rows carry the series' in-sample
+    MAE and MAPE.  A series shorter than max(2 × seasonal_periods, 20) weeks
+    has its history only (kind 'history', status 'too_short').
     """
-    horizon = max(1, horizon_days // 7)
+    horizon, z = max(1, horizon_days // 7), z_for(ci)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _holt_winters_group(pdf, seasonal_periods, horizon)
+        pdf = pdf.sort_values("ds")
+        if len(pdf) < max(2 * seasonal_periods, 20):
+            return _series_rows(pdf, 7, z, alpha=np.nan, beta=np.nan, gamma=np.nan)
+        fitted, future, (a, b, g) = holt_winters_fit(pdf["y"].to_numpy(dtype=float), seasonal_periods, horizon)
+        return _series_rows(pdf, 7, z, (fitted, future), alpha=a, beta=b, gamma=g)
 
     _ship_by_value()
-    fits = weekly.groupBy("entity_id").applyInPandas(fit, FIT_SCHEMA)
-    return _assemble(fits, ci)
-
-
-def _assemble(fits: DataFrame, ci: float) -> DataFrame:
-    hist = fits.where(F.col("step") == 0)
-    fut = fits.where(F.col("step") > 0)
-    params = hist.groupBy("entity_id").agg(
-        F.first("alpha").alias("alpha"), F.first("beta").alias("beta"), F.first("gamma").alias("gamma")
-    )
-    bands = prediction_bands(
-        fut.select("entity_id", "ds", "step", "raw"),
-        hist.select("entity_id", "y", F.col("raw").alias("fitted")),
-        hist.select("entity_id", "ds", "y"),
-        ci,
-    ).join(params, "entity_id", "left")
-    fitted_rows = hist.select(
-        "entity_id", "ds", F.lit("fitted").alias("kind"), "step", "y", F.col("raw").alias("yhat"),
-        F.lit(None).cast("double").alias("yhat_lower"), F.lit(None).cast("double").alias("yhat_upper"),
-        "alpha", "beta", "gamma",
-    )
-    future_rows = bands.select(
-        "entity_id", "ds", F.lit("forecast").alias("kind"), "step", F.lit(None).cast("double").alias("y"),
-        "yhat", "yhat_lower", "yhat_upper", "alpha", "beta", "gamma",
-    )
-    return fitted_rows.unionByName(future_rows)
+    return _rounded_errors(weekly.groupBy("entity_id").applyInPandas(fit, FORECAST_SCHEMA))
 
 
 # --- piecewise-linear trend with weekly and yearly seasonality -----------------
@@ -315,56 +319,22 @@ def trend_seasonal_fit(
     return fitted, future, sd
 
 
-def _trend_seasonal_group(pdf: pd.DataFrame, horizon: int, z: float) -> pd.DataFrame:
-    cols = ["entity_id", "ds", "kind", "step", "y", "yhat", "yhat_lower", "yhat_upper"]
-    pdf = pdf.sort_values("ds")
-    if len(pdf) < 30:
-        return pd.DataFrame(columns=cols)
-    ds = pd.to_datetime(pdf["ds"])
-    days = ((ds - pd.Timestamp("1970-01-01")).dt.days).to_numpy(dtype=float)
-    y = pdf["y"].to_numpy(dtype=float)
-    fitted, future, sd = trend_seasonal_fit(days, y, horizon)
-    n = len(y)
-    steps = np.arange(1, horizon + 1)
-    half_hist = z * sd
-    half_fut = z * sd * np.sqrt(1 + steps / n)
-    last = ds.iloc[-1]
-    hist = pd.DataFrame(
-        {
-            "ds": list(pdf["ds"]), "kind": "fitted", "step": 0, "y": y,
-            "yhat": np.maximum(fitted, 0), "yhat_lower": np.maximum(fitted - half_hist, 0),
-            "yhat_upper": np.maximum(fitted + half_hist, 0),
-        }
-    )
-    fut = pd.DataFrame(
-        {
-            "ds": [(last + pd.Timedelta(days=int(s))).date() for s in steps], "kind": "forecast",
-            "step": steps, "y": np.nan, "yhat": np.maximum(future, 0),
-            "yhat_lower": np.maximum(future - half_fut, 0), "yhat_upper": np.maximum(future + half_fut, 0),
-        }
-    )
-    out = pd.concat([hist, fut], ignore_index=True)
-    out["entity_id"] = pdf["entity_id"].iloc[0]
-    out["step"] = out["step"].astype("int32")
-    return out[cols]
-
-
-TREND_SCHEMA = (
-    "entity_id string, ds date, kind string, step int, y double, yhat double, yhat_lower double, yhat_upper double"
-)
-
-
 def trend_seasonal(daily: DataFrame, horizon_days: int = 90, ci: float = 0.95) -> DataFrame:
     """Fit trend and seasonality to each daily series and forecast
-    ``horizon_days`` days.  Needs 30 days of history; point forecasts and
-    bands are floored at 0."""
+    ``horizon_days`` days.  Rows are as in ``holt_winters``; fits are floored
+    at 0 too, and a series needs ``MIN_DAYS`` days."""
     z = z_for(ci)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _trend_seasonal_group(pdf, horizon_days, z)
+        pdf = pdf.sort_values("ds")
+        if len(pdf) < MIN_DAYS:
+            return _series_rows(pdf, 1, z)
+        days = (pd.to_datetime(pdf["ds"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
+        fitted, future, _ = trend_seasonal_fit(days, pdf["y"].to_numpy(dtype=float), horizon_days)
+        return _series_rows(pdf, 1, z, (np.maximum(fitted, 0), future))
 
     _ship_by_value()
-    return daily.groupBy("entity_id").applyInPandas(fit, TREND_SCHEMA)
+    return _rounded_errors(daily.groupBy("entity_id").applyInPandas(fit, TREND_SCHEMA))
 
 
 def top_quantity_entities(po: DataFrame, group_col: str = "category", top_n: int = 10) -> DataFrame:
@@ -395,36 +365,49 @@ def forecast_comparison(po: DataFrame, group_col: str | None = "category", horiz
     before they are compared with the weekly history.
     """
     weekly = demand_weekly(po, group_col)
-    hw = holt_winters(weekly, horizon_days=horizon_days).select(
-        "entity_id", "ds", "kind", F.lit("holt_winters").alias("method"), F.col("yhat").alias("value")
+    last = weekly.groupBy("entity_id").agg(F.max("ds").alias("last_actual_ds"))
+    by_week = holt_winters(weekly, horizon_days=horizon_days).where("status = 'fitted'").select(
+        "entity_id", "ds", F.lit("holt_winters").alias("method"), F.col("yhat").alias("value")
     )
-    daily_fit = trend_seasonal(demand_daily(po, group_col), horizon_days=horizon_days)
-    ts = daily_fit.groupBy("entity_id", week_ending("ds").alias("ds")).agg(
-        F.sum("yhat").alias("value"), F.max(F.col("kind") == "forecast").alias("_future")
-    ).select(
-        "entity_id", "ds", F.when(F.col("_future"), "forecast").otherwise("fitted").alias("kind"),
-        F.lit("trend_seasonal").alias("method"), "value",
+    by_day = trend_seasonal(demand_daily(po, group_col), horizon_days=horizon_days).where("status = 'fitted'")
+    # A week of the history sums its fitted days; a future week counts only if it is whole.
+    summed = (
+        by_day.withColumn("_week", week_ending("ds"))
+        .join(last, "entity_id")
+        .where((F.col("_week") > F.col("last_actual_ds")) | (F.col("kind") == "fitted"))
+        .groupBy("entity_id", F.col("_week").alias("ds"), "last_actual_ds")
+        .agg(F.sum("yhat").alias("value"), F.count(F.lit(1)).alias("_days"))
+        .where((F.col("ds") <= F.col("last_actual_ds")) | (F.col("_days") == 7))
+        .select("entity_id", "ds", F.lit("trend_seasonal").alias("method"), "value")
     )
-    actual = weekly.select("entity_id", "ds", F.lit("actual").alias("kind"), F.lit("actual").alias("method"), F.col("y").alias("value"))
-    fits = hw.unionByName(ts)
-    acc = forecast_accuracy(
-        weekly, fits.where(F.col("kind") == "fitted").select("entity_id", "ds", "method", F.col("value").alias("yhat"))
-        .where(F.col("method") == "holt_winters").drop("method")
-    ).select("entity_id", F.lit("holt_winters").alias("method"), "mape").unionByName(
-        forecast_accuracy(
-            weekly, fits.where((F.col("kind") == "fitted") & (F.col("method") == "trend_seasonal"))
-            .select("entity_id", "ds", F.col("value").alias("yhat"))
-        ).select("entity_id", F.lit("trend_seasonal").alias("method"), "mape")
+    error = F.abs(F.col("value") - F.col("y")) / F.abs(F.nullif("y", F.lit(0.0)))
+    mean_error = F.avg(error).over(Window.partitionBy("entity_id", "method"))
+    fits = by_week.unionByName(summed).join(weekly, ["entity_id", "ds"], "left").withColumn(
+        "mape", round_half_even(F.coalesce(100 * mean_error, F.lit(0.0)), 2)
     )
-    last = weekly.groupBy("entity_id").agg(F.max("ds").alias("last_actual_ds"))
+    actual = weekly.select(
+        "entity_id", "ds", F.lit("actual").alias("method"), F.col("y").alias("value"), F.lit(None).cast("double").alias("mape")
+    )
+    kind = F.when(F.col("method") == "actual", "actual").when(F.col("ds") > F.col("last_actual_ds"), "forecast").otherwise("fitted")
     return (
-        actual.unionByName(fits)
-        .join(acc, ["entity_id", "method"], "left")
-        .join(last, "entity_id", "left")
-        .select("entity_id", "ds", "method", "kind", "value", "mape", "last_actual_ds")
+        actual.unionByName(fits.drop("y"))
+        .join(last, "entity_id")
+        .select("entity_id", "ds", "method", kind.alias("kind"), "value", "mape", "last_actual_ds")
     )
 
 
+def forecast_status(fits: DataFrame) -> DataFrame:
+    """One row per series from the rows of ``holt_winters``: length, mean, status, weeks forecast and errors."""
+    past = F.col("step") == 0
+    return fits.groupBy("entity_id").agg(
+        F.count_if(past).alias("n_weeks"),
+        F.avg("y").alias("mean_y"),
+        F.max("status").alias("status"),
+        F.count_if(~past).alias("forecast_weeks"),
+        F.coalesce(F.max("mae"), F.lit(0.0)).alias("mae"),
+        F.coalesce(F.max("mape"), F.lit(0.0)).alias("mape"),
+    )
+
 
 # DuckDB SQL stating each result over the stored tables; the tests compare with it.
 

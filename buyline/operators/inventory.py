@@ -139,7 +139,8 @@ def inventory_abc(po: DataFrame, products: DataFrame, a_limit: float = 0.80, b_l
         (F.coalesce(F.col("annual_demand"), F.lit(0.0)) * F.coalesce(F.col("unit_cost"), F.lit(0.0))).alias("annual_spend"),
     )
     ranked = ordered_running_sum(
-        spend, [F.col("annual_spend").desc(), F.col("product_id").asc()], "annual_spend", "_row", "_cum", "_total"
+        spend, [F.col("annual_spend").desc(), F.col("product_id").asc()], "annual_spend", "_row", "_cum", "_total",
+        narrow=True,
     )
     cum = F.when(F.col("_total") != 0, F.col("_cum") / F.col("_total"))
     return ranked.select("product_id", "annual_spend", cum.alias("cumulative_pct")).withColumn(

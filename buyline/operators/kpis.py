@@ -60,11 +60,14 @@ def kpi_procurement_cycle_time(deliveries: DataFrame, po: DataFrame, keys: Seque
 def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Cost savings: 100 × mean relative price advantage against the category median price, per order row, not spend-weighted (target 5, higher is better)."""
     medians = category_median_price(po, ("category", *keys))
-    rows = po.where(F.col("category").isNotNull() & F.col("unit_price").isNotNull()).join(
-        medians, ["category", *keys], "inner"
-    ).where(F.col("median_price") != 0)
-    s = (F.col("median_price") - F.col("unit_price")) / F.col("median_price")
-    return _value(rows, keys, 100 * F.avg(s))
+    sums = (
+        po.where(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
+        .groupBy("category", *keys)
+        .agg(F.sum("unit_price").alias("_prices"), F.count(F.lit(1)).alias("_n"))
+        .join(medians, ["category", *keys], "inner")
+        .where(F.col("median_price") != 0)
+    )
+    return _value(sums, keys, 100 * F.sum(F.col("_n") - F.col("_prices") / F.col("median_price")) / F.sum("_n"))
 
 
 def kpi_inventory_turnover(
@@ -109,7 +112,7 @@ def kpi_vendor_concentration(po: DataFrame, keys: Sequence[str] = ()) -> DataFra
 def kpi_contract_coverage(po: DataFrame, contracts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Contract coverage: 100 × spend with vendors holding any contract / max(total spend, 1) (target 85, higher is better)."""
     holders = contracts.select("vendor_id").distinct().withColumn("_held", F.lit(True))
-    rows = po.join(holders, "vendor_id", "left")
+    rows = po.groupBy("vendor_id", *keys).agg(F.sum("total_amount").alias("total_amount")).join(holders, "vendor_id", "left")
     covered = F.coalesce(F.sum(F.when(F.col("_held"), F.col("total_amount"))), F.lit(0.0))
     total = F.coalesce(F.sum("total_amount"), F.lit(0.0))
     return _value(rows, keys, 100 * covered / F.greatest(total, F.lit(1.0)))
@@ -200,6 +203,20 @@ def kpi_scorecard(
     )
 
 
+def kpi_changes(scorecard: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """``kpi_scorecard`` rows with their change since an earlier run.
+
+    ``previous`` holds the earlier (kpi, value) rows.  Without it, or for a
+    KPI that it lacks, previous_value and period_change are null.
+    """
+    if previous is None:
+        previous = scorecard.select("kpi", F.lit(None).cast("double").alias("value")).limit(0)
+    earlier = previous.select("kpi", round_half_even(F.col("value"), 4).alias("previous_value"))
+    return scorecard.drop("period_change").join(earlier, "kpi", "left").withColumn(
+        "period_change", round_half_even(F.col("value") - F.col("previous_value"), 4)
+    )
+
+
 def kpi_period_change(
     po: DataFrame,
     deliveries: DataFrame,

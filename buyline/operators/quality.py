@@ -53,6 +53,7 @@ def table_issues(name: str, df: DataFrame, rules: Sequence[str] = RULES) -> Data
     cols = set(df.columns)
     n = F.col("_rows")
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    scalars: dict[str, Column] = {}
     checks: list[tuple[str, Column]] = []  # (rule, struct over the aggregate row)
 
     required = REQUIRED_COLUMNS.get(name, ())
@@ -71,7 +72,9 @@ def table_issues(name: str, df: DataFrame, rules: Sequence[str] = RULES) -> Data
 
     pk = PRIMARY_KEYS.get(name)
     if "duplicate_pk" in rules and pk in cols:
-        aggs.append((F.count(F.lit(1)) - F.count_distinct(pk) - F.max(F.col(pk).isNull().cast("int"))).alias("_dup"))
+        # On its own: beside a distinct count, every other counter would be shuffled once per key.
+        repeats = df.groupBy(pk).agg((F.count(F.lit(1)) - 1).alias("_more")).agg(F.coalesce(F.sum("_more"), F.lit(0)))
+        scalars["_dup"] = repeats.scalar()
         msg = F.format_string(f"{pk}: %d rows repeat an earlier key", F.col("_dup"))
         checks.append(("_dup", _issue("ERROR", name, pk, "duplicate_pk", msg, F.col("_dup"))))
 
@@ -120,7 +123,7 @@ def table_issues(name: str, df: DataFrame, rules: Sequence[str] = RULES) -> Data
         found.append(F.when(n == 0, empty))
     if not found:
         return _empty(df.sparkSession)
-    row = df.agg(*aggs)
+    row = df.agg(*aggs).withColumns(scalars)
     return (
         row.select(F.explode(F.array(*found)).alias("i"))
         .where(F.col("i").isNotNull())

@@ -42,7 +42,8 @@ def spend_pareto(po: DataFrame, by: str = "vendor_id", threshold: float = 0.80)
     """
     b_limit = round(threshold + 0.15, 12)
     ranked = ordered_running_sum(
-        spend_by(po, by), [F.col("total_spend").desc(), F.col(by).asc()], "total_spend", "rank", "_cum", "_total"
+        spend_by(po, by), [F.col("total_spend").desc(), F.col(by).asc()], "total_spend", "rank", "_cum", "_total",
+        narrow=True,
     )
     cum = F.try_divide(F.col("_cum"), F.col("_total"))
     return ranked.select(
@@ -82,6 +83,32 @@ def _lowest_positive_price(contracts: DataFrame) -> DataFrame:
     )
 
 
+def vendor_pareto_by_category(po: DataFrame, threshold: float = 0.80) -> DataFrame:
+    """Rank vendors by spend within each category and class them as in ``spend_pareto``.
+
+    Orders are summed per vendor and category first, so a category's window
+    holds one row per vendor.  A category without spend is all C.
+    """
+    pairs = (
+        po.where(F.col("vendor_id").isNotNull() & F.col("category").isNotNull())
+        .groupBy("category", "vendor_id")
+        .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_spend"))
+    )
+    ordered = Window.partitionBy("category").orderBy(F.col("total_spend").desc(), "vendor_id")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("total_spend").over(Window.partitionBy("category"))
+    share = F.try_divide(F.sum("total_spend").over(upto), total)
+    return pairs.select(
+        "category",
+        F.row_number().over(ordered).alias("rank"),
+        "vendor_id",
+        "total_spend",
+        F.try_divide("total_spend", total).alias("spend_pct"),
+        share.alias("cumulative_pct"),
+        F.when(share <= threshold, "A").when(share <= round(threshold + 0.15, 12), "B").otherwise("C").alias("pareto_class"),
+    )
+
+
 def _any_rows(df: DataFrame):
     return df.select((F.count(F.lit(1)) > 0).alias("any")).scalar()
 
@@ -264,7 +291,8 @@ def spend_hierarchy(po: DataFrame) -> DataFrame:
     its parent.  Level totals come from one ``rollup``; parents are joined
     back from the (small) level-0 and level-1 rows."""
     rows = po.where(F.col("category").isNotNull() & F.col("vendor_id").isNotNull())
-    nodes = rows.rollup("category", "vendor_id").agg(
+    pairs = rows.groupBy("category", "vendor_id").agg(F.sum("total_amount").alias("total_amount"))
+    nodes = pairs.rollup("category", "vendor_id").agg(
         F.sum("total_amount").alias("total_spend"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 3, 0).when(F.col("_gid") == 1, 1).otherwise(2)
@@ -338,6 +366,19 @@ SELECT p.*,
 FROM purchase_orders p
 """
 
+VENDOR_PARETO_BY_CATEGORY_SQL = """
+WITH s AS (SELECT category, vendor_id, coalesce(sum(total_amount), 0e0) AS total_spend FROM purchase_orders
+           WHERE vendor_id IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER w AS rank, sum(total_spend) OVER (PARTITION BY category) AS total,
+                  sum(total_spend) OVER (PARTITION BY category ORDER BY total_spend DESC, vendor_id
+                                         ROWS UNBOUNDED PRECEDING) AS cum
+           FROM s WINDOW w AS (PARTITION BY category ORDER BY total_spend DESC, vendor_id))
+SELECT category, CAST(rank AS INTEGER) AS rank, vendor_id, total_spend, total_spend / nullif(total, 0) AS spend_pct,
+       cum / nullif(total, 0) AS cumulative_pct,
+       CASE WHEN cum / nullif(total, 0) <= 0.80e0 THEN 'A' WHEN cum / nullif(total, 0) <= 0.95e0 THEN 'B' ELSE 'C' END AS pareto_class
+FROM r
+"""
+
 SPEND_PARETO_SQL = """
 WITH s AS (SELECT vendor_id, coalesce(sum(total_amount), 0e0) AS total_spend
            FROM purchase_orders WHERE vendor_id IS NOT NULL GROUP BY vendor_id),

@@ -3,7 +3,9 @@ behind the printed procurement report."""
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from buyline.sources.readers import read_table, table_path
 from buyline.sources.schemas import TABLE_NAMES
 from buyline.sources.writers import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def enrich_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Orders gain calendar and price-tier columns, deliveries a bucket,
@@ -41,9 +45,11 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
     rows_in: dict[str, int | None] = {}
     for name in TABLE_NAMES:
         try:
-            tables[name] = read_table(spark, data_dir, name)
-            rows_in[name] = tables[name].count()
-        except Exception:
+            table = read_table(spark, data_dir, name)
+            rows_in[name] = table.count()
+            tables[name] = table
+        except Exception as error:
+            _log.warning("table %s cannot be read: %s", name, error)
             status, rows_in[name] = "failed", None
     issues: dict[str, int] = {}
     if validate and tables:
@@ -55,7 +61,8 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
             enriched = enrich_tables(tables)
             for name in TABLE_NAMES:
                 rows_out[name] = write_table(enriched[name], table_path(target, name), "parquet")
-        except Exception:
+        except Exception as error:
+            _log.warning("the enriched tables are incomplete: %s", error)
             status = "partial"
     manifest = [
         (name, rows_in.get(name), rows_out.get(name), issues.get(name, 0), status) for name in TABLE_NAMES
@@ -65,6 +72,30 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
     )
 
 
+def forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measures: Sequence[tuple[str, str]] = (("order_date", "quantity"), ("requested_delivery_date", "total_amount")),
+) -> DataFrame:
+    """Forecast every category's weekly series of each (date column, quantity column).
+
+    The forecast weeks with their bounds are written to ``out_dir``, a folder
+    for each pair.  Returns a row for each series, those too short for a model
+    included, with its length, mean, status and in-sample errors.
+    """
+    target, out = out_dir or fresh_folder(spark, "forecasts"), None
+    po = Tables(spark, data_dir).purchase_orders
+    for date_col, quantity_col in measures:
+        fits = forecast.holt_winters(forecast.demand_series(po, "category", "W", date_col, quantity_col))
+        path = os.path.join(target, f"{date_col}-{quantity_col}")
+        write_table(fits, path, "parquet")  # read back, so that each series is fitted once
+        names = [F.lit(date_col).alias("date_col"), F.lit(quantity_col).alias("quantity_col")]
+        status = forecast.forecast_status(spark.read.parquet(path)).select(*names, "*")
+        out = status if out is None else out.unionByName(status)
+    return out
+
+
 def analysis_tables(t: Tables, include_forecast: bool = True) -> dict[str, DataFrame]:
     """The standard result tables with default parameters."""
     po = t.purchase_orders

@@ -25,6 +25,11 @@ def spend_pareto(spark: SparkSession, data_dir: str, by: str = "vendor_id", thre
     return spend.spend_pareto(Tables(spark, data_dir).purchase_orders, by, threshold)
 
 
+def vendor_pareto_by_category(spark: SparkSession, data_dir: str, threshold: float = 0.80) -> DataFrame:
+    """Pareto classes of vendors within each category."""
+    return spend.vendor_pareto_by_category(Tables(spark, data_dir).purchase_orders, threshold)
+
+
 def category_pareto(spark: SparkSession, data_dir: str, threshold: float = 0.80) -> DataFrame:
     """Pareto classes of categories by spend."""
     return spend.spend_pareto(Tables(spark, data_dir).purchase_orders, "category", threshold)

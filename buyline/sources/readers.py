@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 from buyline.sources.conform import conform_types
 from buyline.sources.schemas import SCHEMAS, TABLE_NAMES
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Where a named table lives in a data folder."""
@@ -114,31 +117,18 @@ def load_dataset(
     are registered as temporary views under their names when ``register``.
     """
     tables: dict[str, DataFrame] = {}
-    rows: list[DataFrame] = []
+    rows: list[tuple] = []
     for name in TABLE_NAMES:
         try:
             df = read_table(spark, folder, name, fmt)
-            df.schema  # resolve now, so an unreadable table is reported here
-        except Exception:
-            rows.append(
-                spark.createDataFrame(
-                    [(name, False, None, None)],
-                    "table_name string, loaded boolean, row_count bigint, column_count int",
-                )
-            )
+            count = df.count()  # opens every file, so a damaged one shows here and not in a later query
+        except Exception as error:
+            _log.warning("table %s cannot be read: %s", name, error)
+            rows.append((name, False, None, None))
             continue
         tables[name] = df
         if register:
             df.createOrReplaceTempView(name)
-        rows.append(
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"),
-                F.lit(True).alias("loaded"),
-                F.col("row_count").cast("long"),
-                F.lit(len(df.columns)).cast("int").alias("column_count"),
-            )
-        )
-    manifest = rows[0]
-    for r in rows[1:]:
-        manifest = manifest.unionByName(r)
+        rows.append((name, True, count, len(df.columns)))
+    manifest = spark.createDataFrame(rows, "table_name string, loaded boolean, row_count bigint, column_count int")
     return tables, manifest

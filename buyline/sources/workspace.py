@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local run, a fresh local folder
-    is created and set as the checkpoint folder; on a cluster set
-    ``spark.checkpoint.dir`` to shared storage instead.
+    When a local session names none, a fresh local folder is created and
+    set as the checkpoint folder.  On a cluster each executor would write to
+    a disk of its own there, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="buyline-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -39,6 +39,14 @@ def test_running_sum_matches_sequential_sum(spark, values):
     np.testing.assert_allclose(got["cum"], exp["cum"], rtol=1e-12)
 
 
+def test_running_sum_keeps_other_columns(spark):
+    n = 1_200_000
+    df = spark.range(n).select("id", (F.col("id") * 7919 % 1000).alias("v"), F.repeat(F.lit("x"), F.col("id").cast("int") % 9).alias("text"))
+    got = ordered_running_sum(df, [F.col("v").desc(), F.col("id")], "v", "pos", "cum")
+    row = got.agg(F.count_distinct("pos"), F.min("pos"), F.max("pos"), F.max("cum"), F.sum("v"), F.count("text")).first()
+    assert row[:3] == (n, 1, n) and row[3] == row[4] and row[5] == n
+
+
 def test_exact_percentiles_match_numpy(spark, values):
     pdf, df = values
     got = exact_percentiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0], ["p0", "p25", "p50", "p75", "p100"]).toPandas()

@@ -236,3 +236,41 @@ def test_missing_columns_reported(spark):
     df = spark.createDataFrame([("V1",)], "vendor_id string")
     issues = quality.table_issues("vendor_master", df, ["missing_columns"]).collect()
     assert len(issues) == 1 and issues[0].rule == "missing_columns" and "vendor_name" in issues[0].message
+
+
+def test_cost_score_weighs_every_order(spark):
+    """Tools has median 10, Parts 100: premiums of V1 are 0, +20 and -50 percent."""
+    rows = [_po(1, "V1", category="Tools", unit_price=10.0), _po(2, "V1", category="Tools", unit_price=12.0), _po(3, "V2", category="Tools", unit_price=8.0),
+            _po(4, "V1", category="Parts", unit_price=50.0), _po(5, "V2", category="Parts", unit_price=100.0), _po(6, "V2", category="Parts", unit_price=150.0),
+            _po(7, "V3", category=None, unit_price=1.0), _po(8, "V3", unit_price=None)]
+    po = frame(spark, "purchase_orders", rows)
+    assert {r.vendor_id: r.cost_score for r in vendors.vendor_cost_score(po).collect()} == {"V1": 60.0, "V2": 40.0}
+    assert kpis.kpi_cost_savings_pct(po).first().value == pytest.approx(0.0)
+
+
+def test_contract_coverage_and_hierarchy(spark):
+    po = frame(spark, "purchase_orders", [_po(1, "V1", 30.0), _po(2, "V1", 10.0, category="Parts"), _po(3, "V2", 60.0), _po(4, None, 100.0)])
+    contracts = frame(spark, "contracts", [{"contract_id": f"C{i}", "vendor_id": "V1", "start_date": d("2024-01-01")} for i in (1, 2)])
+    assert kpis.kpi_contract_coverage(po, contracts).first().value == pytest.approx(20.0)
+    nodes = {(r.level, r.category, r.vendor_id): (r.total_spend, round(r.share_of_parent, 4)) for r in spend.spend_hierarchy(po).collect()}
+    assert nodes == {(0, None, None): (100.0, 1.0), (1, "Tools", None): (90.0, 0.9), (1, "Parts", None): (10.0, 0.1),
+                     (2, "Tools", "V1"): (30.0, 0.3333), (2, "Tools", "V2"): (60.0, 0.6667), (2, "Parts", "V1"): (10.0, 1.0)}
+
+
+def test_vendor_classes_within_a_category(spark):
+    po = frame(spark, "purchase_orders", [_po(1, "V1", 80.0), _po(2, "V2", 15.0), _po(3, "V3", 5.0), _po(4, "V9", 7.0, category="Parts"), _po(5, "V8", 0.0, category="None")])
+    got = {(r.category, r.vendor_id): (r.rank, r.pareto_class) for r in spend.vendor_pareto_by_category(po).collect()}
+    assert got == {("Tools", "V1"): (1, "A"), ("Tools", "V2"): (2, "B"), ("Tools", "V3"): (3, "C"), ("Parts", "V9"): (1, "C"), ("None", "V8"): (1, "C")}
+
+
+def test_cost_summary_without_orders(spark):
+    none = cost.consolidation_opportunities(frame(spark, "purchase_orders", []))
+    tco = cost.vendor_tco(*(frame(spark, t, []) for t in ("purchase_orders", "vendor_master", "deliveries", "quality_inspections")))
+    assert cost.cost_summary(tco, none).first().consolidation_categories == 0
+
+
+def test_kpi_changes(spark):
+    scorecard = spark.createDataFrame([("a", 2.5, None), ("b", 1.0, None)], "kpi string, value double, period_change double")
+    earlier = spark.createDataFrame([("a", 2.00004)], "kpi string, value double")
+    assert {r.kpi: (r.previous_value, r.period_change) for r in kpis.kpi_changes(scorecard, earlier).collect()} == {"a": (2.0, 0.5), "b": (None, None)}
+    assert {r.period_change for r in kpis.kpi_changes(scorecard).collect()} == {None}

@@ -32,12 +32,42 @@ def test_holt_winters_bands_are_ordered_and_floored(spark):
     assert widths == sorted(widths)
 
 
-def test_short_series_yields_no_rows(spark):
-    assert forecast.holt_winters(_weekly(spark, "short", np.ones(60))).count() == 0
+def test_short_series_keep_their_history(spark):
+    weekly = _weekly(spark, "short", np.ones(60)).union(_weekly(spark, "long", 10 + np.arange(120.0)))
+    fits = forecast.holt_winters(weekly)
+    rows = fits.where("entity_id = 'short'").collect()
+    assert {(r.kind, r.status, r.yhat, r.mae) for r in rows} == {("history", "too_short", None, None)} and len(rows) == 60
+    status = {r.entity_id: r for r in forecast.forecast_status(fits).collect()}
+    assert (status["short"].n_weeks, status["short"].forecast_weeks, status["short"].mape) == (60, 0, 0.0)
+    assert (status["long"].n_weeks, status["long"].forecast_weeks, status["long"].status) == (120, 12, "fitted")
+    assert status["long"].mae < 0.05 * status["long"].mean_y
     daily = spark.createDataFrame([("d", dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(20)],
                                   "entity_id string, ds date, y double")
-    assert forecast.trend_seasonal(daily).count() == 0
-
+    assert {(r.kind, r.status) for r in forecast.trend_seasonal(daily).collect()} == {("history", "too_short")}
+
+
+def test_fit_errors_match_the_accuracy_operator(spark):
+    weekly = _weekly(spark, "e", np.random.default_rng(2).integers(0, 9, 130).astype(float))
+    fits = forecast.holt_winters(weekly)
+    want = forecast.forecast_accuracy(weekly, fits.where("kind = 'fitted'").select("entity_id", "ds", "yhat")).first()
+    assert {(r.mae, r.mape) for r in fits.collect()} == {(want.mae, want.mape)}
+
+
+def test_comparison_splits_at_the_last_actual_week(spark):
+    days = 7 * 110 + 3  # ends on a Wednesday
+    rows = [(dt.date(2023, 1, 2) + dt.timedelta(days=i), 7, "c", 2.0) for i in range(days)]
+    po = spark.createDataFrame(rows, "order_date date, quantity int, category string, total_amount double")
+    got = forecast.forecast_comparison(po).toPandas()
+    last = dt.date(2023, 1, 2) + dt.timedelta(days=7 * 111 - 1)
+    assert set(got["last_actual_ds"]) == {last}
+    assert ((got["ds"] > last) == (got["kind"] == "forecast")).all()
+    future = got[(got["kind"] == "forecast") & (got["method"] == "trend_seasonal")]
+    assert len(future) >= 11 and (future["value"] - 49).abs().max() < 2.5  # whole weeks only
+    assert got.groupby("method")["mape"].nunique().to_dict() == {"actual": 0, "holt_winters": 1, "trend_seasonal": 1}
+    plan = spark._jvm.PythonSQLUtils.explainString(forecast.forecast_comparison(po)._jdf.queryExecution(), "simple")
+    assert plan.count("FlatMapGroupsInPandas") == 2
+    value = forecast.demand_series(po, None, "W", "order_date", "total_amount")
+    assert value.agg({"y": "sum"}).first()[0] == 2.0 * days
 
 def test_trend_seasonal_follows_a_linear_trend(spark):
     days = 400

@@ -1,12 +1,17 @@
 """Readers, type coercion and writers: exact round trips."""
 
+import glob
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pytest
 
+from buyline.plans import jobs
 from buyline.plans.tables import Tables
 from buyline.sources import conform_types, load_dataset, save_dataset, scan_csv, scan_parquet, table_path
 from buyline.sources.schemas import PURCHASE_ORDERS, SCHEMAS, TABLE_NAMES
+from buyline.sources.workspace import checkpoint_root
 
 
 def _same_multiset(a, b):
@@ -63,6 +68,33 @@ def test_load_dataset_reports_missing_tables(spark, small_dir):
     assert spark.table("products").count() == 100
 
 
+def test_damaged_table_is_reported(spark, small_dir):
+    """One part file is cut short on purpose."""
+    folder = tempfile.mkdtemp(prefix="buyline-damaged-")
+    for name in TABLE_NAMES:
+        spark.read.parquet(table_path(small_dir, name)).repartition(2).write.parquet(table_path(folder, name))
+    part = sorted(glob.glob(f"{table_path(folder, 'deliveries')}/part-*"))[0]
+    with open(part, "r+b") as f:
+        f.truncate(100)
+    for crc in glob.glob(f"{table_path(folder, 'deliveries')}/.part-*.crc"):
+        os.remove(crc)
+    tables, manifest = load_dataset(spark, folder)
+    assert {r.table_name for r in manifest.collect() if not r.loaded} == {"deliveries"} and "deliveries" not in tables
+    run = jobs.etl_run(spark, folder, tempfile.mkdtemp(prefix="buyline-etl-")).collect()
+    assert {r.status for r in run} == {"failed"}
+    assert {r.table_name for r in run if r.rows_in is None} == {"deliveries"}
+
+
+def test_scratch_folder_must_be_shared_on_a_cluster():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert "buyline-" in checkpoint_root(session("local[2]"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session("spark://host:7077"))
+
+
 def plan_text(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
