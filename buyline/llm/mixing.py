@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyline.llm.storage import stored
+
 #: A larger mean is drawn as the sum of several draws, since exp(-mean) would vanish.
 MEAN_PER_DRAW = 16.0
 #: The chance that a draw of mean 16 passes this is below 1e-17.
@@ -59,7 +61,8 @@ def mix_sources(
     are equal in doc_id and text draw the same count.  ``copy_column`` adds the copy's number,
     from 1.  An empty table gives an empty one.
     """
-    rates = repetition_rates(docs, weights, flatten, growth)
+    # Written first, so Spark knows how small the table is and need not deal documents out by source.
+    rates = stored(repetition_rates(docs, weights, flatten, growth), "rates")
     # The draws of a source share one cumulative distribution, kept as an array beside its rate.
     draws = F.greatest(F.ceil(F.col("rate") / MEAN_PER_DRAW), F.lit(1)).cast("int")
     steps = F.transform(
