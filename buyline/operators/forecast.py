@@ -25,6 +25,9 @@ from buyline.functions.ordering import top_keys
 Z_SCORES = {0.80: 1.282, 0.90: 1.645, 0.95: 1.960, 0.99: 2.576}
 DEFAULT_Z = 1.960
 
+BACKTEST_SCHEMA = (
+    "entity_id string, method string, train_weeks long, status string, mae double, mape double, naive_mae double, best boolean"
+)
 TREND_SCHEMA = (
     "entity_id string, ds date, kind string, step int, y double, yhat double, "
     "yhat_lower double, yhat_upper double, status string, mae double, mape double"
@@ -396,6 +399,69 @@ def forecast_comparison(po: DataFrame, group_col: str | None = "category", horiz
     )
 
 
+def _errors(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float]:
+    """MAE and MAPE as in ``forecast_accuracy``."""
+    error, some = np.abs(actual - predicted), actual != 0
+    mape = 100 * (error[some] / np.abs(actual[some])).mean() if some.any() else 0.0
+    return float(np.rint(error.mean() * 100) / 100), float(np.rint(mape * 100) / 100)
+
+
+def backtest_series(days: pd.Series, latest: pd.Timestamp, test_weeks: int, seasonal_periods: int = 52) -> pd.DataFrame:
+    """Both methods' errors on the last whole weeks of one series, which neither has seen.
+
+    ``days`` holds the ordered quantity by order day.  Weeks that end after ``latest`` are
+    not whole and left out.
+    """
+    out = pd.DataFrame({"method": ["holt_winters", "trend_seasonal"], "train_weeks": 0, "status": "too_short",
+                        "mae": np.nan, "mape": np.nan, "naive_mae": np.nan, "best": False})
+    last_sunday = latest - pd.Timedelta(days=(latest.weekday() + 1) % 7)
+    if days.empty or days.index.min() > last_sunday:
+        return out
+    own_sunday = days.index.max() + pd.Timedelta(days=6 - days.index.max().weekday())
+    daily = days.reindex(pd.date_range(days.index.min(), min(own_sunday, last_sunday)), fill_value=0.0)
+    weekly = daily.groupby(daily.index.to_period("W-SUN")).sum().to_numpy()
+    train, test = weekly[:-test_weeks], weekly[-test_weeks:]
+    if not len(train):
+        return out
+    out["train_weeks"] = len(train)
+    out["naive_mae"] = _errors(test, np.full(len(test), train[-1]))[0]
+    if len(train) >= max(2 * seasonal_periods, 20):
+        _, future, _ = holt_winters_fit(train, seasonal_periods, test_weeks)
+        out.loc[0, ["mae", "mape"]] = _errors(test, np.maximum(future, 0))
+    daily = daily[: -7 * test_weeks]
+    if len(daily) >= MIN_DAYS:
+        number = (daily.index - pd.Timestamp("1970-01-01")).days.to_numpy(dtype=float)
+        _, future, _ = trend_seasonal_fit(number, daily.to_numpy(), 7 * test_weeks)
+        out.loc[1, ["mae", "mape"]] = _errors(test, np.maximum(future, 0).reshape(-1, 7).sum(axis=1))
+    out.loc[out["mae"].notna(), "status"] = "fitted"
+    if out["mae"].notna().any():
+        out.loc[out["mae"].idxmin(), "best"] = True
+    return out
+
+
+def forecast_backtest(po: DataFrame, group_col: str = "category", test_weeks: int = 12) -> DataFrame:
+    """How well both methods forecast each series' last ``test_weeks`` weeks from the weeks before.
+
+    Two rows per entity: errors of the method, of repeating the last known week
+    (naive_mae), and whether it is the better one; a tie goes to Holt-Winters.
+    A method without enough weeks or days to learn from has status 'too_short'.
+    """
+    days = _entities(po, group_col).groupBy("entity_id", F.col("order_date").alias("ds")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("y")
+    )
+    latest = po.agg(F.max("order_date")).scalar()
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        known = pdf[pdf["ds"].notna()]
+        series = pd.Series(known["y"].to_numpy(), pd.to_datetime(known["ds"]))
+        out = backtest_series(series, pd.Timestamp(pdf["latest"].iloc[0]), test_weeks)
+        out.insert(0, "entity_id", pdf["entity_id"].iloc[0])
+        return out
+
+    _ship_by_value()
+    return days.withColumn("latest", latest).groupBy("entity_id").applyInPandas(fit, BACKTEST_SCHEMA)
+
+
 def forecast_status(fits: DataFrame) -> DataFrame:
     """One row per series from the rows of ``holt_winters``: length, mean, status, weeks forecast and errors."""
     past = F.col("step") == 0

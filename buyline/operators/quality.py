@@ -178,6 +178,37 @@ def dq_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return issues.withColumn("dataset_passed", F.coalesce(any_error, F.lit(0)) == 0)
 
 
+def broken_rules(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct rows of one table with ``broken_rules``, the error rules that each breaks.
+
+    Rules judge a row as in ``dq_issues``, but a null in a required column counts
+    whatever its share, and every row that shares its primary key with a
+    different row breaks duplicate_pk, as nothing marks the right version.
+    """
+    rows, pk = tables[name], PRIMARY_KEYS[name]
+    # Dealt out by the key first: repeats and versions of a key then meet in one shuffle.
+    df = rows.repartition(pk).distinct().withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(pk)))
+    nulls = F.lit(False)
+    for c in REQUIRED_COLUMNS[name]:
+        nulls = nulls | F.col(c).isNull()
+    codes = F.lit(False)
+    for (table, c), allowed in ALLOWED_VALUES.items():
+        if table == name:
+            codes = codes | ~F.col(c).isin(list(allowed))
+    broken = {"null_values": nulls, "duplicate_pk": F.col("_versions") > 1, "invalid_category": codes}
+    for i, (child, fk, parent, parent_pk) in enumerate(FOREIGN_KEYS):
+        if child == name:
+            keys = tables[parent].select(F.col(parent_pk).alias(f"_key{i}")).distinct().withColumn(f"_known{i}", F.lit(True))
+            df = df.join(keys, F.col(fk).eqNullSafe(F.col(f"_key{i}")), "left")
+            broken["fk_violation"] = F.col(f"_known{i}").isNull()
+    if name == "purchase_orders":
+        broken["delivery_before_order"] = F.col("requested_delivery_date") < F.col("order_date")
+    if name == "quality_inspections":
+        broken["defects_exceed_qty"] = F.col("defects_found") > F.col("quantity_inspected")
+    found = F.array_compact(F.array(*(F.when(test, rule) for rule, test in broken.items())))
+    return df.select(*rows.columns, found.alias("broken_rules"))
+
+
 # DuckDB SQL stating each result over the stored tables; the tests compare with it.
 
 
@@ -270,3 +301,24 @@ DQ_REPORT_SQL = f"""
 WITH i AS ({_ALL_RULES_SQL})
 SELECT *, NOT EXISTS (SELECT 1 FROM i WHERE severity = 'ERROR') AS dataset_passed FROM i
 """
+
+
+def _cleansed_sql(name: str) -> str:
+    pk = PRIMARY_KEYS[name]
+    tests = [f"count(*) OVER (PARTITION BY {pk}) > 1", *(f"{c} IS NULL" for c in REQUIRED_COLUMNS[name])]
+    tests += [f"{c} NOT IN {allowed}" for (t, c), allowed in ALLOWED_VALUES.items() if t == name]
+    tests += [
+        f"NOT EXISTS (SELECT 1 FROM {parent} x WHERE x.{key} IS NOT DISTINCT FROM r.{fk})"
+        for child, fk, parent, key in FOREIGN_KEYS if child == name
+    ]
+    tests += {"purchase_orders": ["requested_delivery_date < order_date"],
+              "quality_inspections": ["defects_found > quantity_inspected"]}.get(name, [])
+    bad = " OR ".join(f"coalesce({t}, false)" for t in tests)
+    return (
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_in, "
+        f"(SELECT count(*) FROM {name}) - count(*) AS copies_dropped, count(*) FILTER (WHERE bad) AS rows_quarantined, "
+        f"count(*) FILTER (WHERE NOT bad) AS rows_clean FROM (SELECT {bad} AS bad FROM (SELECT DISTINCT * FROM {name}) r) c"
+    )
+
+
+CLEANSE_DATASET_SQL = " UNION ALL ".join(map(_cleansed_sql, REQUIRED_COLUMNS))

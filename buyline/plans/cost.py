@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyline.operators import cost, reports
+from buyline.operators import cost, fulfilment, reports
 from buyline.plans.tables import Tables
 
 
@@ -49,3 +49,9 @@ def cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline cost figures in one row."""
     t = Tables(spark, data_dir)
     return cost.cost_summary(_tco(t), cost.consolidation_opportunities(t.purchase_orders))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its deliveries and their defects."""
+    t = Tables(spark, data_dir)
+    return fulfilment.order_fulfilment(t.purchase_orders, t.deliveries, t.quality_inspections)

@@ -41,3 +41,8 @@ def forecast_top_categories(spark: SparkSession, data_dir: str, top_n: int = 10)
 def forecast_comparison(spark: SparkSession, data_dir: str, group_col: str | None = "category") -> DataFrame:
     """Both methods' fitted and future weekly values per category, with their errors."""
     return forecast.forecast_comparison(Tables(spark, data_dir).purchase_orders, group_col)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, test_weeks: int = 12) -> DataFrame:
+    """Errors of both methods on each category's latest weeks, held back from them."""
+    return forecast.forecast_backtest(Tables(spark, data_dir).purchase_orders, test_weeks=test_weeks)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyline.operators import cost, enrich, forecast, inventory, kpis, quality, spend, vendors
+from buyline.operators import cost, enrich, forecast, fulfilment, inventory, kpis, quality, spend, vendors
 from buyline.plans.tables import Tables
 from buyline.sources.workspace import fresh_folder
 from buyline.sources.readers import read_table, table_path
@@ -72,6 +72,43 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
     )
 
 
+def cleanse_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split each table into clean rows and rows that break a rule, write both and count them.
+
+    ``out_dir`` gets a folder ``clean``, which ``load_dataset`` can read, and a folder
+    ``quarantined``, whose rows carry ``broken_rules``.  Rows equal in every column
+    collapse to one.  Running again replaces the output.
+    """
+    target = out_dir or fresh_folder(spark, "cleansed")
+    tables, counts = Tables(spark, data_dir).all(), []
+    for name, raw in tables.items():
+        checked = fresh_folder(spark, f"checked-{name}")  # both outputs come from one pass over the rules
+        quality.broken_rules(name, tables).write.parquet(checked)
+        rows = spark.read.parquet(checked)
+        clean = rows.where(F.size("broken_rules") == 0).drop("broken_rules")
+        n_clean = write_table(clean, table_path(os.path.join(target, "clean"), name))
+        n_bad = write_table(rows.where(F.size("broken_rules") > 0), table_path(os.path.join(target, "quarantined"), name))
+        n_in = raw.count()
+        counts.append((name, n_in, n_in - n_bad - n_clean, n_bad, n_clean))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_clean bigint"
+    )
+
+
+def contract_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.15
+) -> DataFrame:
+    """Orders under each contract against its volume and price.
+
+    The overpriced order rows are written to ``out_dir``, each with its contract_id
+    and contracted price; running again replaces them.
+    """
+    t = Tables(spark, data_dir)
+    path = os.path.join(out_dir or fresh_folder(spark, "contract-performance"), "overpriced_orders")
+    write_table(fulfilment.overpriced_orders(t.purchase_orders, t.contracts, threshold), path)
+    return fulfilment.contract_performance(t.purchase_orders, t.contracts, spark.read.parquet(path))
+
+
 def forecast_run(
     spark: SparkSession,
     data_dir: str,

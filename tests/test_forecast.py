@@ -4,8 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from buyline.operators import forecast
+from buyline.plans.tables import Tables
 
 
 def _weekly(spark, entity: str, y: np.ndarray, start=dt.date(2022, 1, 2)):
@@ -116,3 +118,47 @@ def test_trend_seasonal_beats_naive_on_held_out_days(spark):
     actual = y[n - hold :]
     naive = np.full(hold, y[n - hold - 1])
     assert np.mean(np.abs(pred - actual)) < 0.5 * np.mean(np.abs(naive - actual))
+
+
+def test_backtest_matches_forecasts_from_the_earlier_weeks(spark, small_dir):
+    """The same errors from the forecast operators over a table cut off before the test weeks."""
+    po = Tables(spark, small_dir).purchase_orders
+    latest = po.agg(F.max("order_date")).first()[0]
+    last = latest - dt.timedelta(days=(latest.weekday() + 1) % 7)
+    got = {(r.entity_id, r.method): r for r in forecast.forecast_backtest(po).collect()}
+    assert len(got) == 2 * po.where("category IS NOT NULL").select("category").distinct().count()
+    weekly = forecast.demand_weekly(po).where(F.col("ds") <= last)
+    ends = {r.entity_id: r.ds for r in weekly.groupBy("entity_id").agg(F.max("ds").alias("ds")).collect()}
+    names = [e for e, end in ends.items() if end == last and got[e, "holt_winters"].status == "fitted"]
+    assert names
+    weekly = weekly.where(F.col("entity_id").isin(names))
+    split = last - dt.timedelta(days=84)
+    test = weekly.where(F.col("ds") > split)
+    fits = forecast.holt_winters(weekly.where(F.col("ds") <= split), horizon_days=84).where("kind = 'forecast'")
+    # An order of nothing on the last training day makes every daily series reach it.
+    pad = spark.createDataFrame([(split, 0, n) for n in names], "order_date date, quantity long, category string")
+    early = po.where((F.col("order_date") <= split) & F.col("category").isin(names)).select("order_date", "quantity", "category")
+    by_day = forecast.trend_seasonal(forecast.demand_daily(early.union(pad)), horizon_days=84).where("kind = 'forecast'")
+    by_week = by_day.groupBy("entity_id", forecast.week_ending("ds").alias("ds")).agg(F.sum("yhat").alias("yhat"))
+    for method, predicted in (("holt_winters", fits), ("trend_seasonal", by_week)):
+        for want in forecast.forecast_accuracy(test, predicted.select("entity_id", "ds", "yhat")).collect():
+            row = got[want.entity_id, method]
+            assert want.n_points == 12
+            assert (row.mae, row.mape) == pytest.approx((want.mae, want.mape), abs=0.011)
+    for n in names:
+        pair = [got[n, "holt_winters"], got[n, "trend_seasonal"]]
+        assert [r.best for r in pair] == [pair[0].mae <= pair[1].mae, pair[0].mae > pair[1].mae]
+
+
+def test_backtest_of_short_series(spark):
+    monday = dt.date(2024, 1, 1)
+    rows = [(monday + dt.timedelta(days=7 * i), 5 + i, "few") for i in range(14)]  # 14 whole weeks: 2 to learn from
+    rows += [(monday + dt.timedelta(days=7 * 14), 3, "new"), (None, 3, "undated"), (None, 1, None)]
+    rows += [(monday + dt.timedelta(days=7 * i), None, "twelve") for i in range(12)]
+    po = spark.createDataFrame(rows, "order_date date, quantity long, category string")
+    got = {(r.entity_id, r.method): r for r in forecast.forecast_backtest(po).collect()}
+    assert len(got) == 8 and not any(r.best for r in got.values())
+    assert {(r.status, r.mae, r.mape) for r in got.values()} == {("too_short", None, None)}
+    # The last known week has 6; the test weeks have 7 to 18.
+    assert {(r.train_weeks, r.naive_mae) for k, r in got.items() if k[0] == "few"} == {(2, 6.5)}
+    assert {(r.train_weeks, r.naive_mae) for k, r in got.items() if k[0] != "few"} == {(0, None)}

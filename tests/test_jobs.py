@@ -10,8 +10,9 @@ from buyline.functions.columns import period_label
 from buyline.operators import kpis
 from buyline.plans import jobs
 from buyline.plans.tables import Tables
-from buyline.sources import table_path
+from buyline.sources import load_dataset, table_path
 from buyline.sources.schemas import TABLE_NAMES
+from frames import d, frame
 
 
 def test_etl_run_writes_enriched_tables(spark, odd_dir):
@@ -70,3 +71,49 @@ def test_period_change_matches_one_scorecard_per_quarter(spark, small_dir):
         card = kpis.kpi_scorecard(po_q, d_q, qi_q, t.products, t.contracts).collect()
         for r in card:
             assert got[(r.kpi, q)] == pytest.approx(r.value, abs=1e-9), (r.kpi, q)
+
+
+def test_cleansing_keeps_clean_rows_and_names_broken_rules(spark):
+    folder, out = tempfile.mkdtemp(prefix="buyline-raw-"), tempfile.mkdtemp(prefix="buyline-clean-")
+    good = dict(po_id="P1", po_line=1, vendor_id="V1", product_id="X", order_date=d("2024-01-02"), quantity=1, unit_price=2.0,
+                total_amount=2.0, status="Open")
+    orders = [
+        good, good, good | {"po_id": "P2"}, good | {"po_id": "P2", "quantity": 5},
+        good | {"po_id": "P3", "vendor_id": None, "requested_delivery_date": d("2024-01-01")},
+        good | {"po_id": "P4", "vendor_id": "V9", "status": "open"},
+    ]
+    rows = {"purchase_orders": orders, "vendor_master": [dict(vendor_id="V1", vendor_name=" A ", tier="Tier 1", active=True)]}
+    for name in TABLE_NAMES:
+        frame(spark, name, rows.get(name, [])).write.parquet(table_path(folder, name))
+    for _ in range(2):  # a rerun replaces the output
+        counts = {r.table_name: tuple(r)[1:] for r in jobs.cleanse_dataset(spark, folder, out).collect()}
+    assert counts.pop("purchase_orders") == (6, 1, 4, 1) and counts.pop("vendor_master") == (1, 0, 0, 1)
+    assert set(counts.values()) == {(0, 0, 0, 0)}
+    assert load_dataset(spark, f"{out}/clean", register=False)[0]["purchase_orders"].collect() == frame(spark, "purchase_orders", [good]).collect()
+    bad = spark.read.parquet(table_path(f"{out}/quarantined", "purchase_orders")).collect()
+    assert sorted((r.po_id, r.quantity, sorted(r.broken_rules)) for r in bad) == [
+        ("P2", 1, ["duplicate_pk"]), ("P2", 5, ["duplicate_pk"]),
+        ("P3", 1, ["delivery_before_order", "fk_violation", "null_values"]),
+        ("P4", 1, ["fk_violation", "invalid_category"]),
+    ]
+
+
+def test_contract_performance_by_hand(spark):
+    folder, out = tempfile.mkdtemp(prefix="buyline-raw-"), tempfile.mkdtemp(prefix="buyline-contracts-")
+    c = dict(vendor_id="V1", category="Bolts", start_date=d("2024-01-01"), end_date=d("2024-06-30"), contracted_volume=200,
+             contracted_price_per_unit=10.0)
+    contracts = [c | {"contract_id": "C1"}, c | {"contract_id": "C2", "end_date": None, "contracted_volume": 0},
+                 c | {"contract_id": "C3", "category": "bolts"}]
+    o = dict(po_id="P", vendor_id="V1", category="Bolts", order_date=d("2024-06-30"), quantity=50, unit_price=10.0, total_amount=500.0)
+    orders = [o, o | {"unit_price": 12.0, "total_amount": None}, o | {"order_date": d("2024-07-01"), "unit_price": 20.0, "quantity": None}]
+    for name, rows in (("contracts", contracts), ("purchase_orders", orders)):
+        frame(spark, name, rows).write.parquet(table_path(folder, name))
+    got = sorted(tuple(r) for r in jobs.contract_performance(spark, folder, out).collect())
+    assert got == [
+        ("C1", "V1", "Bolts", 2, 100, 500.0, 50.0, 1, 100.0),
+        ("C2", "V1", "Bolts", 3, 100, 1000.0, None, 2, 100.0),
+        ("C3", "V1", "bolts", 0, 0, 0.0, 0.0, 0, 0.0),
+    ]
+    written = spark.read.parquet(f"{out}/overpriced_orders").collect()
+    assert sorted((r.contract_id, r.unit_price, r.contracted_price_per_unit) for r in written) == [
+        ("C1", 12.0, 10.0), ("C2", 12.0, 10.0), ("C2", 20.0, 10.0)]
