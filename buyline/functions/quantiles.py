@@ -34,13 +34,15 @@ def exact_percentiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     count_col: str = "n",
+    total_col: str | None = None,
 ) -> DataFrame:
     """Interpolated percentiles of ``value`` for each group of ``keys``.
 
     The percentile at p sits at zero-based position p * (n - 1) of the
     sorted non-null values, interpolating between its neighbours.  Rows
     with a null key or a null or NaN value are left out.  Returns the keys,
-    ``count_col`` (values counted) and one column per probability.
+    ``count_col`` (values counted) and one column per probability;
+    ``total_col`` adds the sum of the values.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"p{round(p * 100)}" for p in probs]
@@ -68,8 +70,11 @@ def exact_percentiles(
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             aggs.append(F.max(F.when((first <= r) & (r <= last), F.col("_v"))).alias(f"_{side}{i}"))
+    if total_col:
+        aggs.append(F.sum(F.col("_v") * F.col("_w")).alias(total_col))
     picked = ranked.groupBy(*keys).agg(*aggs)
     out_cols = [F.col(k) for k in keys] + [F.col("_n").cast("long").alias(count_col)]
+    out_cols += [F.col(total_col)] if total_col else []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyline.functions.columns import day_diff, fixed_point_mean, period_label, round_half_even
-from buyline.operators.cost import delivery_orders
+from buyline.functions.quantiles import exact_percentiles
 from buyline.operators.inventory import INVENTORY_POLICY_SQL, inventory_policy
-from buyline.operators.spend import VENDOR_HHI_SQL, category_median_price, hhi_of
+from buyline.operators.spend import VENDOR_HHI_SQL, hhi_of
 
 # name, category, unit, target, higher_is_better, description
 CATALOG = (
@@ -51,23 +51,46 @@ def kpi_supplier_defect_rate(inspections: DataFrame, keys: Sequence[str] = ()) -
     return _value(inspections, keys, 100 * defects / F.greatest(inspected, F.lit(1)))
 
 
+def order_match_kpis(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The KPIs that compare deliveries with their orders, from one join: a column for each.
+
+    Where an order came in several versions, a delivery counts once for each
+    distinct order date in the cycle time and for each distinct quantity in the fill rate.
+    """
+    on = ["po_id", *keys]
+    # Dealt out by po_id once, which serves the repeats, both windows and the join.
+    orders = po.select(*on, "order_date", "quantity").repartition("po_id").distinct()
+
+    def first_of(column: str, other: str):
+        return F.row_number().over(Window.partitionBy(*on, column).orderBy(other)) == 1
+
+    orders = orders.withColumn("_new_date", first_of("order_date", "quantity")).withColumn(
+        "_new_quantity", first_of("quantity", "order_date")
+    )
+    days = F.when(F.col("_new_date"), day_diff("actual_date", "order_date"))
+    filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
+    filled = F.when(F.coalesce("_new_quantity", F.lit(True)), filled)
+    return deliveries.join(orders, on, "left").groupBy(*keys).agg(
+        F.coalesce(F.avg(days), F.lit(0.0)).alias("Procurement Cycle Time"),
+        F.coalesce(100 * F.avg(filled), F.lit(0.0)).alias("Fill Rate"),
+    )
+
+
 def kpi_procurement_cycle_time(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Procurement cycle time: mean days from order to actual delivery (target 14, lower is better)."""
-    joined = _join_orders(deliveries, po, ("order_date",), keys)
-    return _value(joined, keys, F.avg(day_diff("actual_date", "order_date")))
+    return order_match_kpis(deliveries, po, keys).select(*keys, F.col("Procurement Cycle Time").alias("value"))
+
+
+def kpi_fill_rate(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fill rate: 100 × share of delivery rows that delivered at least the ordered quantity; deliveries without an order count as unfilled (target 98, higher is better)."""
+    return order_match_kpis(deliveries, po, keys).select(*keys, F.col("Fill Rate").alias("value"))
 
 
 def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Cost savings: 100 × mean relative price advantage against the category median price, per order row, not spend-weighted (target 5, higher is better)."""
-    medians = category_median_price(po, ("category", *keys))
-    sums = (
-        po.where(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
-        .groupBy("category", *keys)
-        .agg(F.sum("unit_price").alias("_prices"), F.count(F.lit(1)).alias("_n"))
-        .join(medians, ["category", *keys], "inner")
-        .where(F.col("median_price") != 0)
-    )
-    return _value(sums, keys, 100 * F.sum(F.col("_n") - F.col("_prices") / F.col("median_price")) / F.sum("_n"))
+    prices = exact_percentiles(po, ["category", *keys], "unit_price", [0.5], ["_median"], "_n", "_prices")
+    advantage = F.sum(F.col("_n") - F.col("_prices") / F.col("_median"))
+    return _value(prices.where(F.col("_median") != 0), keys, 100 * advantage / F.sum("_n"))
 
 
 def kpi_inventory_turnover(
@@ -87,13 +110,6 @@ def kpi_inventory_turnover(
     return vals
 
 
-def kpi_fill_rate(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Fill rate: 100 × share of delivery rows that delivered at least the ordered quantity; deliveries without an order count as unfilled (target 98, higher is better)."""
-    joined = _join_orders(deliveries, po, ("quantity",), keys)
-    filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
-    return _value(joined, keys, 100 * F.avg(filled))
-
-
 def kpi_maverick_spend_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Maverick spend: 100 × emergency spend / max(total spend, 1) (target 5, lower is better)."""
     emergency = F.coalesce(F.sum(F.when(F.col("is_emergency"), F.col("total_amount"))), F.lit(0.0))
@@ -103,10 +119,8 @@ def kpi_maverick_spend_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def kpi_vendor_concentration(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Vendor concentration: Herfindahl index of spend across vendors (target 0.10, lower is better)."""
-    s = po.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id", *keys).agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("_s")
-    )
-    return _value(s, keys, hhi_of("_s"))
+    spend = F.when(F.col("vendor_id").isNotNull(), F.coalesce(F.sum("total_amount"), F.lit(0.0)))
+    return _value(po.groupBy("vendor_id", *keys).agg(spend.alias("_s")), keys, hhi_of("_s"))
 
 
 def kpi_contract_coverage(po: DataFrame, contracts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -118,13 +132,6 @@ def kpi_contract_coverage(po: DataFrame, contracts: DataFrame, keys: Sequence[st
     return _value(rows, keys, 100 * covered / F.greatest(total, F.lit(1.0)))
 
 
-def _join_orders(deliveries: DataFrame, po: DataFrame, columns: tuple[str, ...], keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        return delivery_orders(deliveries, po, columns, "left")
-    orders = po.select("po_id", *keys, *columns).distinct()
-    return deliveries.join(orders, ["po_id", *keys], "left")
-
-
 def kpi_values(
     po: DataFrame,
     deliveries: DataFrame,
@@ -137,28 +144,27 @@ def kpi_values(
     """All nine KPI values as (kpi, *keys, value) rows.
 
     ``policy`` may pass an inventory policy already computed from the same
-    orders and products.
+    orders and products.  The spend KPIs share one table of totals per vendor.
     """
+    totals = po.groupBy("vendor_id", "is_emergency", *keys).agg(F.sum("total_amount").alias("total_amount"))
     parts = {
         "On-Time Delivery Rate": kpi_otd_rate(deliveries, keys),
         "Supplier Defect Rate": kpi_supplier_defect_rate(inspections, keys),
-        "Procurement Cycle Time": kpi_procurement_cycle_time(deliveries, po, keys),
         "Cost Savings %": kpi_cost_savings_pct(po, keys),
         "Inventory Turnover": kpi_inventory_turnover(po, products, keys, policy),
-        "Fill Rate": kpi_fill_rate(deliveries, po, keys),
-        "Maverick Spend %": kpi_maverick_spend_pct(po, keys),
-        "Vendor Concentration (HHI)": kpi_vendor_concentration(po, keys),
-        "Contract Coverage %": kpi_contract_coverage(po, contracts, keys),
+        "Maverick Spend %": kpi_maverick_spend_pct(totals, keys),
+        "Vendor Concentration (HHI)": kpi_vendor_concentration(totals, keys),
+        "Contract Coverage %": kpi_contract_coverage(totals, contracts, keys),
     }
-    out = None
+    matched = order_match_kpis(deliveries, po, keys)
+    out = matched.unpivot([*keys], [c for c in matched.columns if c not in keys], "kpi", "value")
     for name, df in parts.items():
-        df = df.select(F.lit(name).alias("kpi"), *keys, "value")
-        out = df if out is None else out.unionByName(df)
+        out = out.unionByName(df.select(F.lit(name).alias("kpi"), *keys, "value"))
     if not keys:
         return out
     # Every KPI gets a value for every period with orders, 0 where its
     # input had no rows in that period.
-    frame = po.select(*keys).distinct().select(*keys, F.explode(F.array(*[F.lit(n) for n in parts])).alias("kpi"))
+    frame = po.select(*keys).distinct().select(*keys, F.explode(F.array(*[F.lit(n) for n, *_ in CATALOG])).alias("kpi"))
     return frame.join(out, ["kpi", *keys], "left").select(
         "kpi", *keys, F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
     )

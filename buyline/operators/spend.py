@@ -70,9 +70,7 @@ def _contract_keys(po: DataFrame) -> DataFrame:
 
 
 def _covered_pairs(contracts: DataFrame) -> DataFrame:
-    return contracts.select(
-        F.col("vendor_id").alias("_vk"), F.col("category").alias("_ck")
-    ).distinct().withColumn("_covered", F.lit(True))
+    return contracts.select(F.col("vendor_id").alias("_vk"), F.col("category").alias("_ck")).distinct()
 
 
 def _lowest_positive_price(contracts: DataFrame) -> DataFrame:
@@ -121,7 +119,7 @@ def maverick_off_contract(po: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     flagged = (
         _contract_keys(po)
-        .join(_covered_pairs(contracts).drop("_covered"), ["_vk", "_ck"], "left_anti")
+        .join(_covered_pairs(contracts), ["_vk", "_ck"], "left_anti")
         .where(_any_rows(contracts))
     )
     return flagged.select(*MAVERICK_COLUMNS, F.lit(OFF_CONTRACT).alias("maverick_reason"))
@@ -144,22 +142,26 @@ def maverick_price_premium(
 def flag_maverick(po: DataFrame, contracts: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Every order with maverick_reason: the first rule that applies, else null.
 
-    One pass over the orders with two left joins to per-vendor and
-    per-pair contract summaries, each at most one row per order key.
+    One pass over the orders and one join, to a row per vendor that holds its
+    contracted categories and lowest price.
     """
+    terms = contracts.groupBy(F.col("vendor_id").alias("_vk")).agg(
+        F.collect_set("category").alias("_categories"),
+        F.min(F.when(F.col("contracted_price_per_unit") > 0, F.col("contracted_price_per_unit"))).alias("_lowest_price"),
+    )
+    covered = F.coalesce(F.array_contains("_categories", F.col("_ck")), F.lit(False))
     has_contracts = _any_rows(contracts)
     premium = (F.col("unit_price") - F.col("_lowest_price")) / F.col("_lowest_price")
     reason = (
-        F.when(has_contracts & F.col("_covered").isNull(), F.lit(OFF_CONTRACT))
-        .when(F.col("_lowest_price").isNotNull() & (premium > threshold), F.lit(price_premium_reason(threshold)))
+        F.when(has_contracts & ~covered, F.lit(OFF_CONTRACT))
+        .when(F.col("vendor_id").isNotNull() & (premium > threshold), F.lit(price_premium_reason(threshold)))
         .when(F.col("is_emergency"), F.lit(EMERGENCY))
     )
     return (
         _contract_keys(po)
-        .join(_covered_pairs(contracts), ["_vk", "_ck"], "left")
-        .join(_lowest_positive_price(contracts), "vendor_id", "left")
+        .join(terms, "_vk", "left")
         .withColumn("maverick_reason", reason)
-        .drop("_vk", "_ck", "_covered", "_lowest_price")
+        .drop("_vk", "_ck", "_categories", "_lowest_price")
     )
 
 
@@ -266,13 +268,18 @@ def spend_summary(po: DataFrame, contracts: DataFrame, threshold: float = 0.15)
     divisor is 0.
     """
     flagged = flag_maverick(po.select(*MAVERICK_COLUMNS), contracts, threshold)
-    base = flagged.agg(
-        F.sum("total_amount").alias("_total"),
-        F.count(F.lit(1)).alias("total_po_count"),
-        F.count_distinct("vendor_id").alias("active_vendors"),
+    per_vendor = flagged.groupBy("vendor_id").agg(
+        F.sum("total_amount").alias("_spend"),
+        F.count(F.lit(1)).alias("_rows"),
         F.sum(F.when(F.col("maverick_reason").isNotNull(), F.col("total_amount"))).alias("_mav"),
+    ).withColumn("_known", F.when(F.col("vendor_id").isNotNull(), F.coalesce("_spend", F.lit(0.0))))
+    base = per_vendor.agg(
+        F.sum("_spend").alias("_total"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_po_count"),
+        F.count("vendor_id").alias("active_vendors"),
+        F.sum("_mav").alias("_mav"),
+        hhi_of("_known").alias("_hhi"),
     )
-    hhi = hhi_value(po)
     total = F.coalesce(F.col("_total"), F.lit(0.0))
     mav = F.coalesce(F.col("_mav"), F.lit(0.0))
     return base.select(
@@ -282,7 +289,7 @@ def spend_summary(po: DataFrame, contracts: DataFrame, threshold: float = 0.15)
         round_half_even(F.coalesce(F.try_divide(total, F.col("total_po_count")), F.lit(0.0)), 2).alias("avg_po_value_usd"),
         round_half_even(mav, 2).alias("maverick_spend_usd"),
         round_half_even(F.when(total != 0, mav / total * 100).otherwise(F.lit(0.0)), 2).alias("maverick_spend_pct"),
-        round_half_even(F.coalesce(hhi, F.lit(0.0)), 4).alias("spend_hhi"),
+        round_half_even(F.coalesce("_hhi", F.lit(0.0)), 4).alias("spend_hhi"),
     )
 
 

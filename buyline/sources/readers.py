@@ -55,7 +55,8 @@ def scan_csv(
     Every field is read as text and then cast to its declared type, so a
     field that does not parse becomes null instead of failing the read.
     Text keeps its leading and trailing spaces; empty fields are null.
-    ``multi_line`` allows quoted fields that span lines.
+    ``multi_line`` allows quoted fields that span lines, at the price that one
+    task reads each file; with False, large files are split over many tasks.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
     raw = (

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows in one CSV file at most; a file whose quoted fields may span lines is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Overwrite ``path`` with ``df`` as Parquet or headed CSV; return rows written.
 
@@ -24,6 +28,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     elif fmt == "csv":
         (
             writer.option("header", True)
+            .option("maxRecordsPerFile", CSV_FILE_ROWS)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
