@@ -23,7 +23,8 @@ BUCKETS_PER_OCTAVE = 64
 
 def value_bucket(v: Column) -> Column:
     """A bucket number that never decreases as the value increases."""
-    a = F.floor((F.log2(F.abs(v)) + F.lit(1100.0)) * F.lit(float(BUCKETS_PER_OCTAVE))) + 1
+    octave = F.least(F.log2(F.abs(v)), F.lit(1025.0))  # infinity lies above all other values
+    a = F.floor((octave + F.lit(1100.0)) * F.lit(float(BUCKETS_PER_OCTAVE))) + 1
     return F.when(v > 0, a).when(v < 0, -a).otherwise(F.lit(0)).cast("long")
 
 
@@ -53,6 +54,8 @@ def exact_percentiles(
     weights = (
         base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")).withColumn("_b", value_bucket(F.col("_v")))
     )
+    # Never null, but the join below would ask for it in one branch only and so scan the data twice.
+    weights = weights.where(F.col("_b").isNotNull())
     upto = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = weights.withColumn("_lcum", F.sum("_w").over(upto))
     buckets = weights.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))

@@ -208,11 +208,6 @@ def hhi_of(spend: str = "total_spend"):
     return F.try_divide(F.sum(F.col(spend) * F.col(spend)), F.pow(F.sum(spend), 2))
 
 
-def hhi_value(po: DataFrame, by: str = "vendor_id"):
-    """Herfindahl index of spend across keys, as a scalar column."""
-    return spend_by(po, by).agg(hhi_of()).scalar()
-
-
 def hhi_band(hhi):
     """Concentration band of a Herfindahl index: high above 0.25, moderate above 0.15, else low."""
     return F.when(hhi > 0.25, "high").when(hhi > 0.15, "moderate").when(hhi.isNotNull(), "low")

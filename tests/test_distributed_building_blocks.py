@@ -111,3 +111,9 @@ def test_running_sum_property(spark, values):
     assert [r.id for r in got] == order
     assert [r.cum for r in got] == list(np.cumsum([float(values[i]) for i in order]))
     assert {r.tot for r in got} == {float(sum(values))}
+
+
+def test_percentiles_and_total_with_an_infinite_value(spark):
+    df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, float("inf"))] + [("b", 3.0), ("b", 5.0)], "g string, v double")
+    got = {r.g: tuple(r)[1:] for r in exact_percentiles(df, ["g"], "v", [0.5], ["median"], total_col="total").collect()}
+    assert got == {"a": (3, float("inf"), 2.0), "b": (2, 8.0, 4.0)}

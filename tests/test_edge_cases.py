@@ -274,3 +274,45 @@ def test_kpi_changes(spark):
     earlier = spark.createDataFrame([("a", 2.00004)], "kpi string, value double")
     assert {r.kpi: (r.previous_value, r.period_change) for r in kpis.kpi_changes(scorecard, earlier).collect()} == {"a": (2.0, 0.5), "b": (None, None)}
     assert {r.period_change for r in kpis.kpi_changes(scorecard).collect()} == {None}
+
+
+def test_cycle_time_counts_each_delivery_of_an_order(spark):
+    po = frame(spark, "purchase_orders", [_po(1, order_date=d("2024-01-01")), _po(1, order_date=d("2024-01-01"), quantity=9), _po(2)])
+    rows = [{"delivery_id": f"D{i}", "po_id": po_id, "vendor_id": "V1", "actual_date": day and d(day)}
+            for i, (po_id, day) in enumerate([("PO1", "2024-01-03"), ("PO1", "2024-01-11"), ("PO2", "2024-01-16"), ("PO2", None), ("PO9", "2024-01-01")])]
+    got = cost.cycle_time(po, frame(spark, "deliveries", rows)).collect()
+    assert [tuple(r) for r in got] == [("V1", "Tools", 4.3, 2.0, 4)]  # 2, 10 and 1 days
+    assert kpis.kpi_procurement_cycle_time(frame(spark, "deliveries", rows), po).first().value == pytest.approx(13 / 3)
+
+
+def test_price_variance_example(spark):
+    """The median of Tools is 20; the order without a vendor has no part in it."""
+    po = frame(spark, "purchase_orders", [_po(1, unit_price=10.0), _po(2, unit_price=20.0), _po(3, "V2", unit_price=40.0), _po(4, None, unit_price=999.0)])
+    got = {r.vendor_id: (r.avg_price, r.po_count, r.benchmark_price, r.price_variance_pct) for r in spend.price_variance(po).collect()}
+    assert got == {"V1": (15.0, 2, 20.0, -25.0), "V2": (40.0, 1, 20.0, 100.0)}
+
+
+def test_inspections_take_the_vendor_of_their_delivery(spark):
+    deliveries = frame(spark, "deliveries", [{"delivery_id": "D1", "vendor_id": "V1"}] * 2 + [{"delivery_id": "D2"}])
+    inspections = frame(spark, "quality_inspections", [{"inspection_id": f"I{i}", "delivery_id": f"D{i}"} for i in (1, 2, 3)])
+    got = sorted(tuple(r) for r in enrich.inspection_vendor(inspections, deliveries).collect())
+    assert got == [("I1", "D1", "V1"), ("I2", "D2", None), ("I3", "D3", None)]
+
+
+def test_inventory_classes_by_share_of_spend(spark):
+    """One order day each: annual demand is 365 times the quantity, and shares are 80, 15 and 5 percent."""
+    po = frame(spark, "purchase_orders", [_po(i, product_id=p, quantity=q) for i, (p, q) in enumerate([("P1", 80), ("P2", 15), ("P3", 5)])])
+    products = frame(spark, "products", [{"product_id": f"P{i}", "unit_cost": 1.0} for i in (1, 2, 3, 4)])
+    got = {r.product_id: (r.annual_spend, r.abc_class) for r in inventory.inventory_abc(po, products).collect()}
+    assert got == {"P1": (29200.0, "A"), "P2": (5475.0, "B"), "P3": (1825.0, "C"), "P4": (0.0, "C")}
+
+
+def test_score_trend_uses_each_quarters_prices(spark):
+    """V1 pays 20 percent under the median in the first quarter and over it in the second."""
+    rows = [_po(i, v, order_date=d(day), unit_price=p) for i, (v, day, p) in enumerate([
+        ("V1", "2024-01-05", 8.0), ("V2", "2024-01-06", 12.0), ("V1", "2024-04-05", 12.0), ("V2", "2024-04-06", 8.0)])]
+    master = frame(spark, "vendor_master", [{"vendor_id": v} for v in ("V1", "V2")])
+    none = frame(spark, "deliveries", []), frame(spark, "quality_inspections", [])
+    trend = vendors.vendor_score_trend(master, frame(spark, "purchase_orders", rows), *none, weights={"delivery": 0, "quality": 0, "cost": 1, "responsiveness": 0})
+    assert {(r.vendor_id, r.quarter): r.composite_score for r in trend.collect()} == {
+        ("V1", "2024Q1"): 70.0, ("V2", "2024Q1"): 30.0, ("V1", "2024Q2"): 30.0, ("V2", "2024Q2"): 70.0}

@@ -1,6 +1,8 @@
 """Plan shape: no Python outside the forecast fits, approximate
 aggregates within their stated error."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,20 @@ def test_no_python_in_relational_plans(spark, small_dir, plan):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def order_scans(plan: str) -> int:
+    return len(re.findall("ReadSchema: .*(?:order_date:|unit_price:|total_amount:)", plan))
+
+
+def test_spend_summary_reads_orders_once(spark, small_dir):
+    assert order_scans(plan_text(spend.spend_summary(spark, small_dir))) == 1
+
+
+def test_scorecard_shares_order_scans(spark, small_dir):
+    scorecard = kpis.kpi_scorecard(spark, small_dir)
+    scorecard.collect()  # scans are shared at run time
+    assert order_scans(scorecard._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]) == 4
+
+
 def test_approx_vendor_count_within_five_percent(spark, odd_dir):
     po = Tables(spark, odd_dir).purchase_orders
     exact = {r.category: r.n for r in po.where("category IS NOT NULL").groupBy("category").agg(F.count_distinct("vendor_id").alias("n")).collect()}
