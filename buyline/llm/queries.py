@@ -35,11 +35,14 @@ def held_out(folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
 
 
-def packed_pieces(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """All texts packed into sequences, with their token ids; the tokenizer lies in TOKENIZER_DIR."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
-    docs = table(spark, folder, "documents") if docs is None else docs
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return pieces.select(
+    return packed_sequences(table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.col("offset").cast("long")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from buyline.llm.lines import remove_repeated_passages
 from buyline.llm.mixing import mix_sources
-from buyline.llm.queries import ACCEPT, packed_pieces, table
+from buyline.llm.queries import ACCEPT, packed_sequences, table
 from buyline.llm.simhash import one_of_each
 from buyline.llm.storage import stored
 from buyline.llm.toxicity import toxicity_score, train_toxicity
@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all texts into sequences of 2048 tokens."""
-    return packed_pieces(spark, sf_dir, docs)
+    """Pack all texts into sequences of 2048 tokens; each row holds the ids of its piece."""
+    return packed_sequences(docs)
 
 
 STAGES = [
