@@ -1,9 +1,9 @@
 """Remove multi-line passages that repeat across a corpus.
 
-A document's lines are cut into chunks where a rolling hash over the last lines' hashes
-meets a condition.  The cuts depend on the lines around them alone, so a shared passage is
-cut alike wherever it stands, and lines put in before it shift nothing.  Chunks are then
-grouped by their whole bytes; all but the first place of each group is removed.
+Every two neighbouring lines of a document are looked up among all others, by the SHA-256 of
+their bytes.  A passage of any length repeats exactly where all its pairs of lines do, so
+repeats are found from edge to edge, however short and wherever they stand.  Blank lines
+make no pair of their own: they belong to the pair of the lines around them.
 """
 
 from __future__ import annotations
@@ -11,79 +11,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: First character of a line inside the joined chunks: does the line open a chunk?
-_OPENS, _GOES_ON = "\u0001", "\u0002"
+#: A break before a line with text; so each line comes with the blank lines after it.
+_BREAK = r"\n(?=[^\S\n]*+\S)"
+_STARTS_WITH_TEXT = r"^[^\S\n]*+\S"
 _PLACES_PER_DOC = 1 << 31
+#: More lines than a text has, small enough to be added to a position.
+_MANY = 1 << 30
 
 
-def line_chunks(text: Column, lines_per_chunk: int = 3, window: int = 2) -> Column:
-    """The chunks of a text as an array; each line is preceded by a mark of one character.
+def _line_pairs(lines: Column) -> Column:
+    """Each line, the blank lines after it and the next line, as one string."""
+    n = F.greatest(F.size(lines) - 1, F.lit(0))
+    return F.zip_with(
+        F.slice(lines, F.lit(1), n), F.slice(lines, F.lit(2), n), lambda a, b: F.concat(a, F.lit("\n"), F.substring_index(b, "\n", 1))
+    )
 
-    A chunk ends after a line where the rolling hash over the last ``window`` lines is
-    divisible by ``lines_per_chunk``, its average length.  No line holds a line break, so
-    a break followed by the opening mark can only be a chunk's start.
-    """
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = hashes
-    for back in range(1, window):
-        earlier = F.slice(F.concat(F.array_repeat(F.lit(0).cast("long"), back), hashes), F.lit(1), F.size(lines))
-        rolling = F.zip_with(
-            rolling, earlier, lambda a, b: a.bitwiseXOR(F.shiftleft(b, back).bitwiseOR(F.shiftrightunsigned(b, 64 - back)))
-        )
-    ends = F.transform(rolling, lambda h: F.pmod(F.xxhash64(h), F.lit(lines_per_chunk)) == 0)
-    opens = F.slice(F.concat(F.array(F.lit(True)), ends), F.lit(1), F.size(lines))
-    marked = F.zip_with(opens, lines, lambda o, line: F.concat(F.when(o, _OPENS).otherwise(_GOES_ON), line))
-    return F.split(F.array_join(marked, "\n"), f"\n(?={_OPENS})")
-
-
-def _key(chunk: Column) -> list[Column]:
-    """128 bits and the length: the address of a chunk whose bytes were compared before."""
-    return [F.xxhash64(chunk).alias("key"), F.xxhash64(F.lit(1), chunk).alias("key2"), F.length(chunk).alias("chars")]
-
-
-def repeated_places(docs: DataFrame, lines_per_chunk: int = 3, window: int = 2) -> DataFrame:
-    """(doc_id, place): multi-line chunks that also stand in an earlier place.
-
-    The first place is the one of smallest doc_id, then of smallest chunk number.  ``place``
-    is a hash of the chunk's number and bytes.
+
+def _place(number: Column, pair: Column) -> Column:
+    """The pair's number, then 32 bits of its hash: these tell rows of one doc_id apart."""
+    return F.shiftleft(number.cast("long"), 32).bitwiseOR(F.xxhash64(pair).bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """(doc_id, place): pairs of lines that also stand in an earlier place.
+
+    The first place is the one of smallest doc_id, then of smallest number.  A pair that
+    shares a line with its own first place, as in a line said three times, is no repeat.
     """
-    places = docs.select("doc_id", F.posexplode(line_chunks(F.col("text"), lines_per_chunk, window)).alias("number", "chunk"))
-    places = places.where(F.contains("chunk", F.lit("\n")) & F.col("doc_id").isNotNull())
-    # One number that sorts by document, then chunk: a fixed width lets Spark sum up in hash maps.
+    pairs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(_line_pairs(F.split("text", _BREAK))).alias("number", "pair"))
+    # One number that sorts by document, then pair: a fixed width lets Spark sum up in hash maps.
     order = F.col("doc_id").cast("decimal(20,0)") * F.lit(_PLACES_PER_DOC) + F.col("number")
-    groups = (
-        places.withColumn("order", order.cast("decimal(38,0)"))
-        .groupBy("chunk")
-        .agg(F.min("order").alias("first"), F.max("order").alias("last"))
-        .where("first < last")
-        .select(*_key(F.col("chunk")), "first")
-    )
-    return (
-        places.select("doc_id", order.cast("decimal(38,0)").alias("order"), F.xxhash64("number", "chunk").alias("place"), *_key(F.col("chunk")))
-        .join(groups, ["key", "key2", "chars"])
-        .where(F.col("order") > F.col("first"))
-        .select("doc_id", "place")
+    places = pairs.where(F.col("pair").rlike(_STARTS_WITH_TEXT)).select(
+        "doc_id", order.cast("decimal(38,0)").alias("order"), _place(F.col("number"), F.col("pair")).alias("place"), F.unhex(F.sha2("pair", 256)).alias("key")
     )
+    groups = places.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first + 1")
+    return places.join(groups.drop("last"), "key").where("order > first + 1").select("doc_id", "place")
 
 
-def remove_repeated_passages(
-    docs: DataFrame, lines_per_chunk: int = 3, window: int = 2, count_column: str | None = None
-) -> DataFrame:
-    """``docs`` with every repeated multi-line chunk taken out of ``text`` but at its first place.
+def _without(lines: Column, hits: Column) -> Column:
+    """The lines outside the pairs whose numbers are ``hits``, in order."""
+
+    def between(hit: Column, following: Column) -> Column:
+        blank = F.slice(F.split(F.get(lines, hit + 1), "\n"), 2, _MANY)
+        kept = F.slice(lines, hit + 3, F.greatest(following - hit - 2, F.lit(0)))
+        return F.when((hit >= 0) & (following > hit + 1), F.concat(blank, kept)).otherwise(kept)
+
+    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-2)), hits), F.concat(hits, F.array(F.size(lines))), between))
+
+
+def remove_repeated_passages(docs: DataFrame, count_column: str | None = None) -> DataFrame:
+    """``docs`` with every passage of two or more lines taken out of ``text`` but at its first place.
 
     All rows and other columns stay.  Lines keep their order and bytes; a text without repeats
     comes back as it was, null included, and one that only repeats others becomes empty.
-    Single lines are never removed.  Rows that share a doc_id count as one document, and a row
-    without a doc_id is left alone.  ``count_column`` adds the number of chunks removed.
+    Repeats are judged on the texts as they came, so a line goes if any passage around it
+    stands earlier.  Single lines are never removed for themselves, with blank lines around
+    them or not.  Rows that share a doc_id count as one document, and a row without a doc_id
+    is left alone.  ``count_column`` adds the number of passages removed.
     """
-    gone = repeated_places(docs, lines_per_chunk, window).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
+    gone = repeated_places(docs).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of_doc"))
-    chunks = line_chunks(F.col("row.text"), lines_per_chunk, window)
-    kept = F.filter(chunks, lambda chunk, i: ~F.array_contains("gone", F.xxhash64(i, chunk)))
-    text = F.regexp_replace(F.array_join(kept, "\n"), f"(^|\n)[{_OPENS}{_GOES_ON}]", "$1")
-    cleaned = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(text)
-    out = [cleaned.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+
+    def cleaned(lines: Column) -> Column:
+        hits = F.transform(F.array_intersect(F.transform(_line_pairs(lines), lambda pair, i: _place(i, pair)), "gone"), lambda p: F.shiftright(p, 32).cast("int"))
+        passages = F.size(F.array_except(hits, F.transform(hits, lambda hit: hit + 1)))
+        return F.struct(F.array_join(_without(lines, hits), "\n").alias("text"), passages.alias("passages"))
+
+    # Within a function of an array's element, the lines are split once and not for each use.
+    result = F.when(F.col("gone").isNotNull(), F.transform(F.array(F.split("row.text", _BREAK)), cleaned)[0])
+    joined = rows.join(gone.withColumnRenamed("doc_id", "of_doc"), "of_doc", "left").select("row", result.alias("result"))
+    text = F.when(F.col("result").isNull(), F.col("row.text")).otherwise(F.col("result.text"))
+    text = F.when(F.col("row.text").isNotNull(), text)
+    out = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
     if count_column:
-        out.append(F.coalesce(F.size("gone"), F.lit(0)).alias(count_column))
-    return rows.join(gone.withColumnRenamed("doc_id", "of_doc"), "of_doc", "left").select(*out)
+        out.append(F.greatest(F.coalesce("result.passages", F.lit(0)), F.lit(0)).alias(count_column))
+    return joined.select(*out)

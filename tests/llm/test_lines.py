@@ -21,9 +21,7 @@ def test_shared_passages_go_and_the_rest_stays(spark):
     for i in (0, 11, 12, 13, 14, 15):
         assert got[i].text == texts[i] and got[i].n == 0
     for i in range(1, 6):
-        left = got[i].text.split("\n")
-        assert [x for x in left if x in own[i]] == own[i]
-        assert len(left) - len(own[i]) <= 12  # only the edges of the passage may stay
+        assert got[i].text.split("\n") == own[i] and got[i].n == 1
 
 
 def test_repeats_within_a_document_and_equal_ids(spark):
@@ -32,8 +30,41 @@ def test_repeats_within_a_document_and_equal_ids(spark):
     docs = spark.createDataFrame([(1, "\n".join(part * 3)), (2, "\n".join(part)), (None, "\n".join(part)), (3, "x\ny"), (3, "x\ny")], "doc_id long, text string")
     got = remove_repeated_passages(docs).collect()
     first = next(r.text for r in got if r.doc_id == 1).split("\n")
-    assert set(first) == set(part) and len(first) < 45
-    assert len(next(r.text for r in got if r.doc_id == 2)) < len("\n".join(part)) / 2
+    assert first == part
+    assert [r.text for r in got if r.doc_id == 2] == [""]
     assert [r.text for r in got if r.doc_id is None] == ["\n".join(part)]
     assert [r.text for r in got if r.doc_id == 3] == ["x\ny"] * 2
     assert remove_repeated_passages(docs.where("false")).count() == 0
+
+
+def plainly_removed(texts):
+    """The same by its definition, line by line."""
+    seen, out = {}, []
+    for doc, text in enumerate(texts):
+        rows = text.split("\n")
+        full = [i for i, row in enumerate(rows) if row.strip()]
+        gone = set()
+        for number, (a, b) in enumerate(zip(full, full[1:])):
+            first = seen.setdefault(tuple(rows[a : b + 1]), (doc, number))
+            if first[0] < doc or first[1] + 1 < number:
+                gone.update(range(a, b + 1))
+        out.append("\n".join(row for i, row in enumerate(rows) if i not in gone))
+    return out
+
+
+def test_passages_of_any_length_go_whole(spark):
+    rng = random.Random(5)
+    texts = []
+    for n in range(2, 12):
+        shared = lines(rng, n)
+        texts += ["\n".join(lines(rng, 3) + shared + lines(rng, 2)) for _ in range(2)]
+    texts += ["\n".join(rng.choice(["", " ", *"abcdefgh"]) for _ in range(rng.randrange(1, 9))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()]
+    assert got == plainly_removed(texts)
+    assert [len(t.split("\n")) for t in got[1:20:2]] == [5] * 10
+
+
+def test_rows_of_one_id_lose_their_own_lines_only(spark):
+    docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb\nc"), (2, "d\ne\nf"), (2, None)], "doc_id long, text string")
+    assert {r.text for r in remove_repeated_passages(docs).collect()} == {"a\nb", "c", "d\ne\nf", None}
