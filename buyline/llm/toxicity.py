@@ -71,14 +71,48 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.raw([self.known(hashed_terms(text))])[0], -40, 40))))
 
 
+def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, first: np.ndarray, deviation: float) -> np.ndarray:
+    """Which terms tell more together with another than either does alone.
+
+    ``rows`` holds the numbers of each document's terms; one term of a pair is among
+    ``first``, the other can be any, however common in clean texts.  The toxic share of the
+    documents with both must lie beyond the shares of both terms, by a bound on the
+    binomial tail that holds for few documents too and is stricter the more terms are tried.
+    """
+    docs, least = np.bincount(np.concatenate(rows), minlength=len(first)), deviation**2 / 2 + np.log(max(1, first.sum()))
+    able = docs * np.log(2 * (docs + 1)) >= least  # the others are too rare for any pair to pass
+    number, out = np.cumsum(able) - 1, np.zeros(len(first), bool)
+    rows, first, docs = [number[r[able[r]]] for r in rows], first[able], docs[able]
+    n = len(first)
+    flat, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), list(map(len, rows)))
+    share = (np.bincount(flat, toxic[doc], n) + 0.5) / (docs + 1)
+    places, ends = doc[np.argsort(flat, kind="stable")], np.cumsum(docs)
+    found = np.zeros(n, bool)
+    for a in np.flatnonzero(first):
+        held = places[ends[a] - docs[a] : ends[a]]
+        both = np.bincount(np.concatenate([rows[d] for d in held]), minlength=n)
+        bad = np.bincount(np.concatenate([flat[:0], *(rows[d] for d in held if toxic[d])]), minlength=n)
+        b = np.flatnonzero(both > 2)
+        seen = bad[b] / both[b]
+        alone = np.clip(seen, np.minimum(share[a], share[b]), np.maximum(share[a], share[b]))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            apart = np.nan_to_num(seen * np.log(seen / alone)) + np.nan_to_num((1 - seen) * np.log((1 - seen) / (1 - alone)))
+        hits = b[both[b] * apart >= least]
+        found[hits] = True
+        found[a] |= len(hits) > 0
+    out[able] = found
+    return out
+
+
 def fit(
-    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, min_deviation: float = 4.5, epochs: int = 20,
-    rate: float = 0.05, decay: float = 1e-5, seed: int = 0,
+    rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, min_deviation: float = 4.5, pair_deviation: float = 3.0,
+    epochs: int = 20, rate: float = 0.05, decay: float = 1e-5, seed: int = 0,
 ) -> FactorizationMachine:
     """Learn from documents given as hashed terms.
 
     Terms are kept whose share of toxic documents is ``min_deviation`` standard deviations
-    from that of all documents; the many others would only add noise to long texts.
+    from that of all documents, and those of pairs that tell more than their parts, if one
+    of the two is ``pair_deviation`` away; the many others would only add noise to long texts.
 
     Adaptive gradient steps over mini-batches.  Without a document the score is 0.5; with
     one class only, the terms keep no weight.
@@ -90,8 +124,11 @@ def fit(
     toxic = np.zeros(len(terms))
     toxic[np.searchsorted(terms, in_toxic)] = toxic_docs
     mean = y.mean() if len(y) else 0.5
-    told = np.abs(toxic - docs * mean) >= min_deviation * np.sqrt(docs * mean * (1 - mean))
-    model = FactorizationMachine(terms[told & (docs > 2)], np.zeros(0), np.zeros((0, factors)), 0.0)
+    apart = np.abs(toxic - docs * mean) / np.sqrt(np.maximum(docs * mean * (1 - mean), 1e-9))
+    told = (apart >= min_deviation) & (docs > 2)
+    if len(terms) and 0 < mean < 1:
+        told |= telling_pairs([np.searchsorted(terms, r) for r in rows], y, (apart >= pair_deviation) & (docs > 2), min_deviation)
+    model = FactorizationMachine(terms[told], np.zeros(0), np.zeros((0, factors)), 0.0)
     n = len(model.terms)
     rng = np.random.default_rng(seed)
     model.weights, model.vectors = np.zeros(n), rng.normal(0, 0.01, (n, factors))

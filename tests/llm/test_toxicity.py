@@ -21,6 +21,28 @@ def test_learns_a_pair_that_single_terms_do_not_tell():
     assert model.score("alpha beta u") > 0.7 > 0.5 > max(model.score("alpha v"), model.score("beta w"), model.score(""))
 
 
+def test_learns_a_pair_whose_context_is_common_in_clean_texts():
+    """Made-up words: a mild insult is toxic only beside the mention of a group."""
+    rng = random.Random(1)
+
+    def sample():
+        rows, labels, pairs = [], [], []
+        for _ in range(12_000):
+            words = [f"w{int(3000 * rng.random() ** 2):04d}" for _ in range(20)]
+            group, mild, strong = rng.random() < 0.2, rng.random() < 0.03, rng.random() < 0.11
+            words += ["group"] * group + [f"mild{rng.choice('abcdef')}"] * mild + [f"vile{rng.choice('abcdef')}"] * strong
+            rows.append(hashed_terms(" ".join(words)))
+            labels.append(int(strong or (group and mild)))
+            pairs.append(group and mild and not strong)
+        return rows, np.array(labels), np.array(pairs)
+
+    rows, labels, _ = sample()
+    model = fit(rows, labels)
+    rows, labels, pairs = sample()
+    toxic = model.raw([model.known(r) for r in rows]) > 0.85  # a score of 0.7
+    assert toxic[pairs].mean() > 0.8 and toxic[labels == 0].mean() < 0.01
+
+
 def test_terms_of_long_texts_match_those_of_their_words():
     text = "Straße word " * 200_000 + "last"
     assert hashed_terms(text).tolist() == hashed_terms("last STRASSE word straße strasse".replace("STRASSE ", "").replace(" strasse", "")).tolist()
