@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyline.llm.audit import audit_orders, failed_filters
 from buyline.llm.lines import remove_repeated_passages
 from buyline.llm.mixing import mix_sources
 from buyline.llm.neighbours import top_inner_products
@@ -19,11 +20,22 @@ from buyline.llm.quality import quality_score, train_quality
 from buyline.llm.repeats import remove_repeats
 from buyline.llm.simhash import near_duplicates
 from buyline.llm.toxicity import toxicity_score, train_toxicity
+from buyline.llm.urls import judge_pages
 from buyline.llm.vectors import link_embeddings
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A classifier's yes.
 ACCEPT = 0.7
+#: Which hosts and paths to crawl: English pages of one mirror are blocked, save its main host.
+URL_RULES_SQL = """
+SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +116,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by host and path rules and by the pages' canonical links."""
+    judged = judge_pages(table(spark, folder, "pages"), spark.sql(URL_RULES_SQL))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each order they could run in, by source."""
+    return audit_orders(failed_filters(table(spark, folder, "documents"), table(spark, folder, "labels")))
