@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyline.llm.samples import labelled_sample
+from buyline.llm.storage import stored
 
 _TERM = re.compile(r"\w+")
 _CHARS_AT_ONCE = 1 << 20
+_DOCS_AT_ONCE = 1 << 10
+#: Terms of fewer sample documents are never learned.
+LEAST_DOCS = 3
 
 
 _STEM_LETTERS = (4, 5, 7)
@@ -35,7 +39,7 @@ def hashed_terms(text: str | None) -> np.ndarray:
     text, at = text or "", 0
     while at < len(text):  # long texts in parts that end between words
         end = at + _CHARS_AT_ONCE
-        while end < len(text) and text[end - 1].isalnum() and end < at + 2 * _CHARS_AT_ONCE:
+        while end < len(text) and _TERM.match(text[end - 1]) and end < at + 2 * _CHARS_AT_ONCE:
             end += 1
         words = set(_TERM.findall(text[at:end].lower()))
         words.update([w[:n] + "*" for w in words for n in _STEM_LETTERS if len(w) >= n])
@@ -71,27 +75,38 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.raw([self.known(hashed_terms(text))])[0], -40, 40))))
 
 
-def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, first: np.ndarray, deviation: float) -> np.ndarray:
+def telling_pairs(
+    rows: list[np.ndarray], labels: np.ndarray, docs: np.ndarray, toxic: np.ndarray, first: np.ndarray, deviation: float
+) -> np.ndarray:
     """Which terms tell more together with another than either does alone.
 
-    ``rows`` holds the numbers of each document's terms; one term of a pair is among
-    ``first``, the other can be any, however common in clean texts.  The toxic share of the
-    documents with both must lie beyond the shares of both terms, by a bound on the
-    binomial tail that holds for few documents too and is stricter the more terms are tried.
+    ``rows`` holds the numbers of each document's terms; ``docs`` and ``toxic`` count the
+    documents and the toxic ones of each term.  One term of a pair is among ``first``, the
+    other can be any, however common in clean texts.  The toxic share of the documents with
+    both must lie beyond the shares of both terms, by a bound on the binomial tail that holds
+    for few documents too and is stricter the more terms are tried.
     """
-    docs, least = np.bincount(np.concatenate(rows), minlength=len(first)), deviation**2 / 2 + np.log(max(1, first.sum()))
+    least = deviation**2 / 2 + np.log(max(1, first.sum()))
     able = docs * np.log(2 * (docs + 1)) >= least  # the others are too rare for any pair to pass
-    number, out = np.cumsum(able) - 1, np.zeros(len(first), bool)
-    rows, first, docs = [number[r[able[r]]] for r in rows], first[able], docs[able]
-    n = len(first)
-    flat, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    share = (np.bincount(flat, toxic[doc], n) + 0.5) / (docs + 1)
-    places, ends = doc[np.argsort(flat, kind="stable")], np.cumsum(docs)
+    number = (np.cumsum(able) - 1).astype(np.int32)
+    rows = [number[r[able[r]]] for r in rows]
+    first, docs, share = first[able], docs[able], (toxic[able] + 0.5) / (docs[able] + 1)
+    n, ends = len(first), np.cumsum(docs)
+    places, free = np.zeros(docs.sum(), np.int32), ends - docs  # the documents of each term, term by term
+    for d, r in enumerate(rows):
+        places[free[r]] = d
+        free[r] += 1
+
+    def together(documents: np.ndarray) -> np.ndarray:
+        counts = np.zeros(n, np.int64)
+        for at in range(0, len(documents), _DOCS_AT_ONCE):
+            counts += np.bincount(np.concatenate([rows[d] for d in documents[at : at + _DOCS_AT_ONCE]]), minlength=n)
+        return counts
+
     found = np.zeros(n, bool)
     for a in np.flatnonzero(first):
         held = places[ends[a] - docs[a] : ends[a]]
-        both = np.bincount(np.concatenate([rows[d] for d in held]), minlength=n)
-        bad = np.bincount(np.concatenate([flat[:0], *(rows[d] for d in held if toxic[d])]), minlength=n)
+        both, bad = together(held), together(held[labels[held] > 0])
         b = np.flatnonzero(both > 2)
         seen = bad[b] / both[b]
         alone = np.clip(seen, np.minimum(share[a], share[b]), np.maximum(share[a], share[b]))
@@ -100,6 +115,7 @@ def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, first: np.ndarray,
         hits = b[both[b] * apart >= least]
         found[hits] = True
         found[a] |= len(hits) > 0
+    out = np.zeros(len(able), bool)
     out[able] = found
     return out
 
@@ -125,9 +141,10 @@ def fit(
     toxic[np.searchsorted(terms, in_toxic)] = toxic_docs
     mean = y.mean() if len(y) else 0.5
     apart = np.abs(toxic - docs * mean) / np.sqrt(np.maximum(docs * mean * (1 - mean), 1e-9))
-    told = (apart >= min_deviation) & (docs > 2)
+    told = (apart >= min_deviation) & (docs >= LEAST_DOCS)
     if len(terms) and 0 < mean < 1:
-        told |= telling_pairs([np.searchsorted(terms, r) for r in rows], y, (apart >= pair_deviation) & (docs > 2), min_deviation)
+        numbered = [np.searchsorted(terms, r).astype(np.int32) for r in rows]
+        told |= telling_pairs(numbered, y, docs, toxic, (apart >= pair_deviation) & (docs >= LEAST_DOCS), min_deviation)
     model = FactorizationMachine(terms[told], np.zeros(0), np.zeros((0, factors)), 0.0)
     n = len(model.terms)
     rng = np.random.default_rng(seed)
@@ -168,11 +185,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     """Fit the model on at most ``sample_rows`` labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); ``use`` limits which
-    labels are learned from.  The terms are hashed on the executors.
+    labels are learned from.  Terms are hashed and counted on the executors; only those that
+    several documents share reach the driver, so one very long text adds little.
     """
-    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: hashed_terms(t).tobytes()), "binary")
+    hashed = F.pandas_udf(lambda texts: texts.map(lambda t: hashed_terms(t).view(np.int32)), "array<int>")
     sample = labelled_sample(docs, labels, "toxic", sample_rows, use)
-    rows = sorted((bytes(r.terms), r.label) for r in sample.select(hashed("text").alias("terms"), "label").collect())
+    sample = stored(sample.select(hashed("text").alias("terms"), "label"), "terms")
+    shared = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= LEAST_DOCS)
+    known = np.sort(shared.select("term").toArrow()["term"].to_numpy().view(np.uint32))
+
+    @F.pandas_udf("binary")
+    def packed(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: np.intersect1d(t.view(np.uint32), known, assume_unique=True).tobytes())
+
+    rows = sorted((bytes(r.terms), r.label) for r in sample.select(packed("terms").alias("terms"), "label").toLocalIterator())
     return fit([np.frombuffer(t, np.uint32) for t, _ in rows], np.array([label for _, label in rows], float))
 
 

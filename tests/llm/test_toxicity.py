@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from buyline.llm.queries import toxic_documents
-from buyline.llm.toxicity import fit, hashed_terms, toxicity_score, train_toxicity
+from buyline.llm.toxicity import FactorizationMachine, fit, hashed_terms, toxicity_score, train_toxicity
 
 
 def test_learns_a_pair_that_single_terms_do_not_tell():
@@ -49,6 +49,32 @@ def test_terms_of_long_texts_match_those_of_their_words():
     assert len(hashed_terms(None)) == len(hashed_terms("")) == 0
 
 
+def test_words_with_underscores_stay_whole_in_long_texts():
+    word = "snake_case_name "
+    assert hashed_terms(word * 200_000).tolist() == hashed_terms(word).tolist()
+
+
+def test_training_on_tables_equals_training_on_rows(spark):
+    """Terms that few documents share are left on the executors, without effect on the model."""
+    rng = random.Random(3)
+    texts = [" ".join([rng.choice("abcdefgh") * 4, *(["vile"] if i % 4 == 0 else []), f"only{i}"]) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (1000, " ".join(f"rare{i}" for i in range(50_000)))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(1000, 0)], "doc_id long, toxic int")
+    model = train_toxicity(docs, labels)
+    plain = fit([hashed_terms(r.text) for r in docs.orderBy("doc_id").collect()], np.array([*(i % 4 == 0 for i in range(400)), 0]))
+    assert model.terms.tolist() == plain.terms.tolist() and len(model.terms) > 0
+    assert model.score("vile") > 0.7 > 0.3 > model.score("aaaa")
+
+
+def test_score_is_the_sum_over_all_pairs():
+    rng = np.random.default_rng(5)
+    terms = hashed_terms("one two three four")
+    model = FactorizationMachine(terms, rng.normal(size=len(terms)), rng.normal(size=(len(terms), 3)), 0.25)
+    row = [0, 2, 3, 6]
+    pairs = sum(model.vectors[a] @ model.vectors[b] for i, a in enumerate(row) for b in row[i + 1 :])
+    assert np.isclose(model.raw([np.array(row)])[0], 0.25 + model.weights[row].sum() + pairs)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (2, None, 0), (3, "", 0)], "doc_id long, text string, label int")
     labels = spark.createDataFrame([(1, 0), (2, None), (8, 1)], "doc_id long, toxic int")
