@@ -15,6 +15,8 @@ from buyline.llm.components import connected_components
 from buyline.llm.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
+#: A host with very many pages is spread over so many tasks.
+HOST_PARTS = 32
 
 # A tag ends at its first > and holds no <, so a search never runs on past a broken tag.
 _CANONICAL = r"(?i)<link\b(?=[^<>]*\brel\s*=\s*[\"']?canonical\b)[^<>]*>"
@@ -109,7 +111,10 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
     best = F.array_max(F.filter("found", lambda r: F.startswith(F.col("path"), r["path"])))
-    return urls.join(of_host, F.col("host") == F.col("of_host"), "left").select(*urls.columns, best.alias("best"))
+    of_host = of_host.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    part = F.pmod(F.xxhash64("path"), F.lit(HOST_PARTS))
+    same = (F.col("host") == F.col("of_host")) & (part == F.col("of_part"))
+    return urls.join(of_host, same, "left").select(*urls.columns, best.alias("best"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
