@@ -101,8 +101,8 @@ def _best(k: int):
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, pivots: int = 16) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest scores, ties to the smaller vec_id.
 
-    Both tables have ``id`` (long) and ``vector`` (array of whole numbers, all of one length,
-    no nulls).  A row of the query's own id is no candidate.  A query with fewer candidates
+    Both tables have ``id`` (long) and ``vector`` (array of whole numbers without nulls; a
+    shorter one counts as continued by zeros).  A row of the query's own id is no candidate.  A query with fewer candidates
     gets them all, one without any no row.  Rows that repeat an id and vector count once.
     Scores beyond 64 bits are not supported.
     """
@@ -110,10 +110,13 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, pivots:
     data = stored(data.select("id", F.col("vector").cast("array<long>").alias("vector")).distinct(), "data")
     queries = queries.select("id", F.col("vector").cast("array<long>").alias("vector")).distinct()
     square = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v)
-    radius2 = data.agg(F.max(square)).first()[0]
+    radius2, width = data.agg(F.max(square), F.max(F.size("vector"))).first()
     shape = "query_id long, rank int, vec_id long, score long"
     if radius2 is None:
         return spark.createDataFrame([], shape)
+    width = max(width, queries.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
+    filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
+    data, queries = data.withColumn("vector", filled), queries.withColumn("vector", filled)
     chosen = data.orderBy(F.xxhash64("vector"), "id").limit(pivots).toPandas()
     centres = _lifted(_matrix(chosen["vector"]), radius2)
     schema = "id long, vector array<long>, cell int, distance double"

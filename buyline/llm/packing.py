@@ -9,8 +9,9 @@ over the totals of the partitions.  No data moves for either.
 from __future__ import annotations
 
 import base64
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,24 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a whole text of any length, names of special tokens taken as plain text."""
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str, added: Mapping[str, int] | None = None) -> list[int]:
+    """The ids of a whole text of any length; ``added`` tokens get theirs wherever they stand."""
+    if not added:
+        return _plain_ids(encoding, text)
+    names = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    ids = []
+    for i, part in enumerate(re.split(f"({names})", text)):
+        ids += [added[part]] if i % 2 else _plain_ids(encoding, part)
+    return ids
+
+
+def _plain_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     ids, at = [], 0
     for run in LONG_BLANK.finditer(text):
         # The pattern takes such a run as one token but for its last character if a word follows.
@@ -48,32 +65,34 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode_ordinary(text[at:]) if at else encoding.encode_ordinary(text)
 
 
-def _tokenised(ranks_file: str, end_id: int):
+def _tokenised(ranks_file: str, added: Mapping[str, int] | None, end_id: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, part, at = load_encoding(ranks_file), TaskContext.get().partitionId(), 0
         for frame in frames:
             ids, begins = [], []
             for text in frame["text"]:
                 begins.append(at)
-                ids.append(np.array([*token_ids(encoding, text or ""), end_id], "<u4").tobytes())
+                ids.append(np.array([*token_ids(encoding, text or "", added), end_id], "<u4").tobytes())
                 at += len(ids[-1]) // 4
             yield pd.DataFrame({"doc_id": frame["doc_id"], "part": part, "begin": begins, "ids": ids})
 
     return run
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, sequence_tokens: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_file: str, added: Mapping[str, int] | None = None, end_id: int = 1, sequence_tokens: int = 2048
+) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id, offset.
 
     A piece is what one sequence holds of one document: ``length`` ids from the document's
     id number ``start`` on, placed at ``offset`` of the sequence.  ``ids`` holds them as
     little-endian unsigned 32-bit numbers.  Sequences are full but for the last.  A null or
-    empty text is a document of the end id alone; special tokens' names in a text are
-    ordinary text.  Rows that share a doc_id are packed one by one.  An empty table gives an
+    empty text is a document of the end id alone.  ``added`` maps further tokens, looked for
+    before all others, to their ids; without it their names are ordinary text.  Rows that share a doc_id are packed one by one.  An empty table gives an
     empty one; other columns are ignored.  ``ranks_file`` must exist on every executor.
     """
     tokens = stored(
-        docs.select("doc_id", "text").mapInPandas(_tokenised(ranks_file, end_id), "doc_id long, part int, begin long, ids binary"),
+        docs.select("doc_id", "text").mapInPandas(_tokenised(ranks_file, added, end_id), "doc_id long, part int, begin long, ids binary"),
         "tokens",
     )
     # One row per partition that tokenised: the table is as small as the number of tasks.

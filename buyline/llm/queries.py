@@ -15,7 +15,7 @@ from buyline.llm.audit import audit_orders, failed_filters
 from buyline.llm.lines import remove_repeated_passages
 from buyline.llm.mixing import mix_sources
 from buyline.llm.neighbours import top_inner_products
-from buyline.llm.packing import pack_documents
+from buyline.llm.packing import added_tokens, pack_documents
 from buyline.llm.quality import quality_score, train_quality
 from buyline.llm.repeats import remove_repeats
 from buyline.llm.simhash import near_duplicates
@@ -23,7 +23,8 @@ from buyline.llm.toxicity import toxicity_score, train_toxicity
 from buyline.llm.urls import judge_pages
 from buyline.llm.vectors import link_embeddings
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: One vocabulary in two files: the ranks that merge bytes, and the tokens added to them.
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: A classifier's yes.
 ACCEPT = 0.7
 #: Which hosts and paths to crawl: English pages of one mirror are blocked, save its main host.
@@ -49,7 +50,8 @@ def held_out(folds: int, fold: int) -> Column:
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
     """All texts packed into sequences, with their token ids; the tokenizer lies in TOKENIZER_DIR."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    folder = os.environ["TOKENIZER_DIR"]
+    return pack_documents(docs, os.path.join(folder, RANKS_FILE), added_tokens(os.path.join(folder, TOKENIZER_FILE)))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

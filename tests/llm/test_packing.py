@@ -1,11 +1,13 @@
 """Packing against a plain tokenizer, one document after the other."""
 
 import os
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from buyline.llm.packing import LONG_BLANK, load_encoding, pack_documents, token_ids
+from buyline.llm.packing import LONG_BLANK, added_tokens, load_encoding, pack_documents, token_ids
+from buyline.llm.queries import packed_pieces
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 PLAIN = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -43,3 +45,15 @@ def test_very_long_blanks():
         assert LONG_BLANK.search(text)
         assert token_ids(encoding, text) == PLAIN.encode(text, add_special_tokens=False).ids
     assert len(token_ids(encoding, " " * 3_000_000)) > 1000
+
+
+def test_added_tokens_get_their_ids(spark, tmp_path):
+    encoding, added = load_encoding(RANKS), added_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end, blank = next(iter(added)), " \n" * 40_000
+    for text in (end, f"a {end} b", f"{end}{end}x", f"{blank}{end}{blank}", end[:-1], f"a{blank}{end[1:]}"):
+        assert token_ids(encoding, text, added) == PLAIN.encode(text, add_special_tokens=False).ids
+    assert token_ids(encoding, end) == encoding.encode_ordinary(end)
+    spark.createDataFrame([(5, f"a{end}")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    piece = packed_pieces(spark, str(tmp_path)).first()
+    ids = np.array([*PLAIN.encode(f"a{end}").ids, 1], "<u4")
+    assert tuple(piece) == (5, 0, 3, zlib.crc32(ids.tobytes()), 3, 0, 0)

@@ -5,6 +5,7 @@ import pytest
 
 from buyline.llm import neighbours
 from buyline.llm.neighbours import top_inner_products
+from buyline.llm.queries import nearest_vectors
 from buyline.llm.vectors import hadamard, link_embeddings
 
 ODD = [None, [], [0.0] * 24, [float("nan")] + [1.0] * 23, [float("inf")] * 24, [None] + [1.0] * 23, [1.0, 2.0], [2.0, 4.0]]
@@ -58,3 +59,11 @@ def test_fewer_candidates_than_asked_for(spark):
     data = spark.createDataFrame([(1, [2**40, 1]), (2, [2**20, 3]), (3, [-5, 0])], "id long, vector array<long>")
     got = top_inner_products(data.where("id = 1"), data).collect()
     assert [tuple(r) for r in sorted(got)] == [(1, 1, 2, 2**60 + 3), (1, 2, 3, -5 * 2**40)]
+
+
+def test_vectors_of_unequal_length_and_useless_ones(spark, tmp_path):
+    """The stored search in steps of 1/1024, by hand: 0.5 is 512, -0.0001 is -1."""
+    rows = [(0, [0.5, -0.0001]), (1, [0.5]), (2, []), (3, [1.0, 1.0, 9.0]), *((10 + i, v) for i, v in enumerate(ODD) if v and len(v) > 3 and v[0] != 0.0)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = nearest_vectors(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 3, 512 * 1024 - 1024), (0, 2, 1, 512 * 512), (0, 3, 2, 0)]
