@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyline.functions.columns import day_diff, fixed_point_mean, round_half_even
-from buyline.functions.quantiles import exact_percentiles
 from buyline.operators.enrich import attach_vendor
 
 TCO_DEFAULTS = {
@@ -160,20 +159,21 @@ def delivery_orders(deliveries: DataFrame, po: DataFrame, columns: tuple[str, ..
 def cycle_time(po: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Average and median days from order to delivery per vendor and category.
 
-    po_count counts deliveries, not orders.
+    po_count counts deliveries, not orders.  Deliveries are first counted by their number of
+    days, of which there are few, so one join of the two fact tables serves all three figures.
     """
-    joined = delivery_orders(deliveries, po, ("order_date", "category")).withColumn(
-        "cycle_days", day_diff("actual_date", "order_date")
+    days = day_diff("actual_date", "order_date").alias("days")
+    counts = (
+        delivery_orders(deliveries, po, ("order_date", "category"))
+        .where(F.col("vendor_id").isNotNull() & F.col("category").isNotNull())
+        .groupBy("vendor_id", "category", days)
+        .count()
     )
-    rows = joined.where(F.col("vendor_id").isNotNull() & F.col("category").isNotNull())
-    agg = rows.groupBy("vendor_id", "category").agg(
-        round_half_even(F.avg("cycle_days"), 1).alias("avg_cycle_days"),
-        F.count(F.lit(1)).alias("po_count"),
-    )
-    med = exact_percentiles(rows, ["vendor_id", "category"], "cycle_days", [0.5], ["_median"])
-    return agg.join(med.drop("n"), ["vendor_id", "category"], "left").select(
-        "vendor_id", "category", "avg_cycle_days",
-        round_half_even(F.col("_median"), 1).alias("median_cycle_days"), F.col("po_count").cast("long"),
+    known = F.sum(F.when(F.col("days").isNotNull(), F.col("count")))
+    return counts.groupBy("vendor_id", "category").agg(
+        round_half_even(F.try_divide(F.sum(F.col("days") * F.col("count")), known), 1).alias("avg_cycle_days"),
+        round_half_even(F.percentile("days", F.lit(0.5), F.col("count")), 1).alias("median_cycle_days"),
+        F.sum("count").alias("po_count"),
     )
 
 

@@ -51,39 +51,56 @@ def kpi_supplier_defect_rate(inspections: DataFrame, keys: Sequence[str] = ()) -
     return _value(inspections, keys, 100 * defects / F.greatest(inspected, F.lit(1)))
 
 
-def order_match_kpis(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The KPIs that compare deliveries with their orders, from one join: a column for each.
-
-    Where an order came in several versions, a delivery counts once for each
-    distinct order date in the cycle time and for each distinct quantity in the fill rate.
-    """
-    on = ["po_id", *keys]
-    # Dealt out by po_id once, which serves the repeats, both windows and the join.
-    orders = po.select(*on, "order_date", "quantity").repartition("po_id").distinct()
+def delivery_kpis(
+    deliveries: DataFrame, po: DataFrame, inspections: DataFrame | None = None, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The KPIs of deliveries from one join with their orders: a column for each.
 
-    def first_of(column: str, other: str):
-        return F.row_number().over(Window.partitionBy(*on, column).orderBy(other)) == 1
+    Where an order came in several versions, a delivery counts once for each distinct
+    order date in the cycle time and for each distinct quantity in the fill rate.
 
-    orders = orders.withColumn("_new_date", first_of("order_date", "quantity")).withColumn(
-        "_new_quantity", first_of("quantity", "order_date")
-    )
-    days = F.when(F.col("_new_date"), day_diff("actual_date", "order_date"))
-    filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
-    filled = F.when(F.coalesce("_new_quantity", F.lit(True)), filled)
-    return deliveries.join(orders, on, "left").groupBy(*keys).agg(
-        F.coalesce(F.avg(days), F.lit(0.0)).alias("Procurement Cycle Time"),
-        F.coalesce(100 * F.avg(filled), F.lit(0.0)).alias("Fill Rate"),
-    )
+    ``keys`` are columns of ``po``, such as the order's period.  A delivery then belongs to
+    every key that its order has, one without an order to none.  ``inspections`` adds the
+    defect rate; an inspection belongs to the keys of its delivery.
+    """
+    versions = F.collect_set(F.struct(*keys, "order_date", "quantity")).alias("_versions")
+    rows = deliveries.join(po.groupBy("po_id").agg(versions), "po_id", "inner" if keys else "left")
+    if keys:
+        own = F.array_distinct(F.transform("_versions", lambda v: F.struct(*(v[k].alias(k) for k in keys))))
+        rows = rows.withColumn("_key", F.explode(own)).withColumn(
+            "_versions", F.filter("_versions", lambda v: F.struct(*(v[k] for k in keys)).eqNullSafe(F.col("_key")))
+        )
+        rows = rows.select("*", *(F.col("_key")[k].alias(k) for k in keys))
+    dates = F.array_compact(F.array_distinct(F.transform("_versions", lambda v: v["order_date"])))
+    quantities = F.array_distinct(F.transform("_versions", lambda v: F.struct(v["quantity"].alias("ordered"))))
+    met = F.filter(quantities, lambda q: F.col("quantity_delivered") >= q["ordered"])
+    days = F.aggregate(dates, F.lit(0).cast("long"), lambda total, d: total + F.date_diff("actual_date", d))
+    aggregates = {
+        "On-Time Delivery Rate": 100 * F.avg(F.col("on_time").cast("int")),
+        "Procurement Cycle Time": F.try_divide(F.sum(days), F.sum(F.when(F.col("actual_date").isNotNull(), F.size(dates)))),
+        "Fill Rate": 100 * F.sum(F.coalesce(F.size(met), F.lit(0))) / F.sum(F.coalesce(F.size(quantities), F.lit(1))),
+    }
+    if inspections is not None:
+        found = inspections.groupBy("delivery_id").agg(
+            F.sum("defects_found").alias("_defects"), F.sum("quantity_inspected").alias("_inspected")
+        )
+        copies = Window.partitionBy("delivery_id", *keys).orderBy("po_id")
+        first = F.row_number().over(copies) == 1  # a delivery sent again has the same inspections
+        rows = rows.withColumn("_first", first).join(found, "delivery_id", "left")
+        defects = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_defects"))), F.lit(0))
+        inspected = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_inspected"))), F.lit(0))
+        aggregates["Supplier Defect Rate"] = 100 * defects / F.greatest(inspected, F.lit(1))
+    return rows.groupBy(*keys).agg(*(F.coalesce(a, F.lit(0.0)).alias(n) for n, a in aggregates.items()))
 
 
 def kpi_procurement_cycle_time(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Procurement cycle time: mean days from order to actual delivery (target 14, lower is better)."""
-    return order_match_kpis(deliveries, po, keys).select(*keys, F.col("Procurement Cycle Time").alias("value"))
+    return delivery_kpis(deliveries, po, keys=keys).select(*keys, F.col("Procurement Cycle Time").alias("value"))
 
 
 def kpi_fill_rate(deliveries: DataFrame, po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Fill rate: 100 × share of delivery rows that delivered at least the ordered quantity; deliveries without an order count as unfilled (target 98, higher is better)."""
-    return order_match_kpis(deliveries, po, keys).select(*keys, F.col("Fill Rate").alias("value"))
+    return delivery_kpis(deliveries, po, keys=keys).select(*keys, F.col("Fill Rate").alias("value"))
 
 
 def kpi_cost_savings_pct(po: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -143,20 +160,21 @@ def kpi_values(
 ) -> DataFrame:
     """All nine KPI values as (kpi, *keys, value) rows.
 
+    With ``keys``, columns of ``po``, deliveries and inspections count for those of their order.
     ``policy`` may pass an inventory policy already computed from the same
     orders and products.  The spend KPIs share one table of totals per vendor.
     """
     totals = po.groupBy("vendor_id", "is_emergency", *keys).agg(F.sum("total_amount").alias("total_amount"))
     parts = {
-        "On-Time Delivery Rate": kpi_otd_rate(deliveries, keys),
-        "Supplier Defect Rate": kpi_supplier_defect_rate(inspections, keys),
         "Cost Savings %": kpi_cost_savings_pct(po, keys),
         "Inventory Turnover": kpi_inventory_turnover(po, products, keys, policy),
         "Maverick Spend %": kpi_maverick_spend_pct(totals, keys),
         "Vendor Concentration (HHI)": kpi_vendor_concentration(totals, keys),
         "Contract Coverage %": kpi_contract_coverage(totals, contracts, keys),
     }
-    matched = order_match_kpis(deliveries, po, keys)
+    if not keys:
+        parts["Supplier Defect Rate"] = kpi_supplier_defect_rate(inspections)
+    matched = delivery_kpis(deliveries, po, inspections if keys else None, keys)
     out = matched.unpivot([*keys], [c for c in matched.columns if c not in keys], "kpi", "value")
     for name, df in parts.items():
         out = out.unionByName(df.select(F.lit(name).alias("kpi"), *keys, "value"))
@@ -238,9 +256,7 @@ def kpi_period_change(
     """
     p = "period"
     po_p = po.withColumn(p, period_label("order_date", period))
-    d_p = deliveries.join(po_p.select("po_id", p).distinct(), "po_id", "inner")
-    qi_p = inspections.join(d_p.select("delivery_id", p).distinct(), "delivery_id", "inner")
-    values = kpi_values(po_p, d_p, qi_p, products, contracts, keys=[p]).withColumn(
+    values = kpi_values(po_p, deliveries, inspections, products, contracts, keys=[p]).withColumn(
         "value", round_half_even(F.col("value"), 4)
     )
     prev = F.lag("value").over(Window.partitionBy("kpi").orderBy(p))

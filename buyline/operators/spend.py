@@ -52,11 +52,7 @@ def spend_pareto(po: DataFrame, by: str = "vendor_id", threshold: float = 0.80)
         "total_spend",
         F.try_divide(F.col("total_spend"), F.col("_total")).alias("spend_pct"),
         cum.alias("cumulative_pct"),
-        F.when(cum.isNull(), F.lit(None).cast("string"))
-        .when(cum <= threshold, "A")
-        .when(cum <= b_limit, "B")
-        .otherwise("C")
-        .alias("pareto_class"),
+        F.when(cum <= threshold, "A").when(cum <= b_limit, "B").otherwise("C").alias("pareto_class"),
     )
 
 
@@ -225,12 +221,15 @@ def category_median_price(po: DataFrame, keys: tuple[str, ...] = ("category",))
 
 
 def price_variance(po: DataFrame) -> DataFrame:
-    """Each vendor's average price in a category against the category median."""
+    """Each vendor's average price in a category against the category median.
+
+    The median is that of all the category's orders, those without a vendor included.
+    """
     rows = po.where(F.col("vendor_id").isNotNull() & F.col("category").isNotNull())
-    bench = category_median_price(rows).withColumnRenamed("median_price", "benchmark_price")
+    bench = category_median_price(po).withColumnRenamed("median_price", "benchmark_price")
     agg = rows.groupBy("vendor_id", "category").agg(
         F.avg("unit_price").alias("avg_price"),
-        F.sum("total_amount").alias("total_spend"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_spend"),
         F.count(F.lit(1)).alias("po_count"),
     )
     out = agg.join(bench, "category", "left")
@@ -441,8 +440,8 @@ FROM ({VENDOR_HHI_SQL}) h
 
 PRICE_VARIANCE_SQL = """
 WITH r AS (SELECT * FROM purchase_orders WHERE vendor_id IS NOT NULL AND category IS NOT NULL),
-b AS (SELECT category, quantile_cont(unit_price, 0.5) AS benchmark_price FROM r GROUP BY ALL),
-a AS (SELECT vendor_id, category, avg(unit_price) AS avg_price, sum(total_amount) AS total_spend,
+b AS (SELECT category, quantile_cont(unit_price, 0.5) AS benchmark_price FROM purchase_orders GROUP BY ALL),
+a AS (SELECT vendor_id, category, avg(unit_price) AS avg_price, coalesce(sum(total_amount), 0e0) AS total_spend,
              count(*) AS po_count FROM r GROUP BY ALL)
 SELECT a.vendor_id, a.category, avg_price, total_spend, po_count, benchmark_price,
        (avg_price - benchmark_price) / nullif(benchmark_price, 0) * 100 AS price_variance_pct

@@ -285,11 +285,16 @@ def test_cycle_time_counts_each_delivery_of_an_order(spark):
     assert kpis.kpi_procurement_cycle_time(frame(spark, "deliveries", rows), po).first().value == pytest.approx(13 / 3)
 
 
+def test_pareto_without_any_spend_is_all_c(spark):
+    po = frame(spark, "purchase_orders", [_po(1, "V1", 0.0), _po(2, "V2", None)])
+    assert [(r.rank, r.vendor_id, r.pareto_class) for r in spend.spend_pareto(po).orderBy("rank").collect()] == [(1, "V1", "C"), (2, "V2", "C")]
+
+
 def test_price_variance_example(spark):
-    """The median of Tools is 20; the order without a vendor has no part in it."""
-    po = frame(spark, "purchase_orders", [_po(1, unit_price=10.0), _po(2, unit_price=20.0), _po(3, "V2", unit_price=40.0), _po(4, None, unit_price=999.0)])
-    got = {r.vendor_id: (r.avg_price, r.po_count, r.benchmark_price, r.price_variance_pct) for r in spend.price_variance(po).collect()}
-    assert got == {"V1": (15.0, 2, 20.0, -25.0), "V2": (40.0, 1, 20.0, 100.0)}
+    """The median of Tools is 30: the order without a vendor counts there, though it has no row."""
+    po = frame(spark, "purchase_orders", [_po(1, unit_price=10.0, total_amount=None), _po(2, unit_price=20.0, total_amount=None), _po(3, "V2", unit_price=40.0, total_amount=7.0), _po(4, None, unit_price=999.0)])
+    got = {r.vendor_id: (r.avg_price, r.total_spend, r.po_count, r.benchmark_price, r.price_variance_pct) for r in spend.price_variance(po).collect()}
+    assert got == {"V1": (15.0, 0.0, 2, 30.0, -50.0), "V2": (40.0, 7.0, 1, 30.0, 10 / 30 * 100)}
 
 
 def test_inspections_take_the_vendor_of_their_delivery(spark):

@@ -40,6 +40,14 @@ def test_scorecard_shares_order_scans(spark, small_dir):
     assert order_scans(scorecard._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]) == 4
 
 
+@pytest.mark.parametrize("plan", [cost.cycle_time, kpis.kpi_period_change, kpis.kpi_scorecard])
+def test_deliveries_meet_their_orders_once(spark, small_dir, plan):
+    """One scan of the deliveries' figures, and one of the orders' keys to join them to."""
+    schemas = re.findall("ReadSchema: (.*)", plan_text(plan(spark, small_dir)))
+    assert sum("actual_date:" in s for s in schemas) == 1
+    assert sum("po_id:" in s and "order_date:" in s for s in schemas) == 1
+
+
 def test_approx_vendor_count_within_five_percent(spark, odd_dir):
     po = Tables(spark, odd_dir).purchase_orders
     exact = {r.category: r.n for r in po.where("category IS NOT NULL").groupBy("category").agg(F.count_distinct("vendor_id").alias("n")).collect()}
