@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from buyline.operators import cost, enrich, forecast, fulfilment, inventory, kpis, quality, spend, vendors
 from buyline.plans.tables import Tables
 from buyline.sources.workspace import fresh_folder
-from buyline.sources.readers import read_table, table_path
+from buyline.sources.readers import read_table
+from buyline.sources.releases import Release, read_output
 from buyline.sources.schemas import TABLE_NAMES
 from buyline.sources.writers import write_table
 
@@ -37,7 +38,8 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
 
     Validation never blocks writing.  Status is 'failed' when a table
     cannot be read, 'partial' when enrichment or writing fails, else
-    'success'.
+    'success'.  The six tables are replaced together, so after any other
+    status the former output stands and rows_out is null.
     """
     target = out_dir or fresh_folder(spark, "etl-output")
     status = "success"
@@ -59,10 +61,11 @@ def etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, vali
     if status != "failed":
         try:
             enriched = enrich_tables(tables)
-            for name in TABLE_NAMES:
-                rows_out[name] = write_table(enriched[name], table_path(target, name), "parquet")
+            with Release(spark, target) as release:
+                written = {name: release.write(enriched[name], f"{name}.parquet") for name in TABLE_NAMES}
+            rows_out = written
         except Exception as error:
-            _log.warning("the enriched tables are incomplete: %s", error)
+            _log.warning("the enriched tables were not replaced: %s", error)
             status = "partial"
     manifest = [
         (name, rows_in.get(name), rows_out.get(name), issues.get(name, 0), status) for name in TABLE_NAMES
@@ -81,15 +84,18 @@ def cleanse_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     target = out_dir or fresh_folder(spark, "cleansed")
     tables, counts = Tables(spark, data_dir).all(), []
+    clean_tables, bad_tables = (Release(spark, os.path.join(target, part)) for part in ("clean", "quarantined"))
     for name, raw in tables.items():
         checked = fresh_folder(spark, f"checked-{name}")  # both outputs come from one pass over the rules
         quality.broken_rules(name, tables).write.parquet(checked)
         rows = spark.read.parquet(checked)
         clean = rows.where(F.size("broken_rules") == 0).drop("broken_rules")
-        n_clean = write_table(clean, table_path(os.path.join(target, "clean"), name))
-        n_bad = write_table(rows.where(F.size("broken_rules") > 0), table_path(os.path.join(target, "quarantined"), name))
+        n_clean = clean_tables.write(clean, f"{name}.parquet")
+        n_bad = bad_tables.write(rows.where(F.size("broken_rules") > 0), f"{name}.parquet")
         n_in = raw.count()
         counts.append((name, n_in, n_in - n_bad - n_clean, n_bad, n_clean))
+    bad_tables.commit()
+    clean_tables.commit()
     return spark.createDataFrame(
         counts, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_clean bigint"
     )
@@ -104,9 +110,9 @@ def contract_performance(
     and contracted price; running again replaces them.
     """
     t = Tables(spark, data_dir)
-    path = os.path.join(out_dir or fresh_folder(spark, "contract-performance"), "overpriced_orders")
-    write_table(fulfilment.overpriced_orders(t.purchase_orders, t.contracts, threshold), path)
-    return fulfilment.contract_performance(t.purchase_orders, t.contracts, spark.read.parquet(path))
+    target = out_dir or fresh_folder(spark, "contract-performance")
+    write_table(fulfilment.overpriced_orders(t.purchase_orders, t.contracts, threshold), os.path.join(target, "overpriced_orders"))
+    return fulfilment.contract_performance(t.purchase_orders, t.contracts, read_output(spark, target, "overpriced_orders"))
 
 
 def forecast_run(
@@ -125,10 +131,10 @@ def forecast_run(
     po = Tables(spark, data_dir).purchase_orders
     for date_col, quantity_col in measures:
         fits = forecast.holt_winters(forecast.demand_series(po, "category", "W", date_col, quantity_col))
-        path = os.path.join(target, f"{date_col}-{quantity_col}")
-        write_table(fits, path, "parquet")  # read back, so that each series is fitted once
+        output = f"{date_col}-{quantity_col}"
+        write_table(fits, os.path.join(target, output))  # read back, so that each series is fitted once
         names = [F.lit(date_col).alias("date_col"), F.lit(quantity_col).alias("quantity_col")]
-        status = forecast.forecast_status(spark.read.parquet(path)).select(*names, "*")
+        status = forecast.forecast_status(read_output(spark, target, output)).select(*names, "*")
         out = status if out is None else out.unionByName(status)
     return out
 
@@ -160,21 +166,20 @@ def analysis_outputs(
 ) -> DataFrame:
     """Write the standard result tables and return (output_name, row_count).
 
-    Any failing analysis fails the job.  Running again replaces the outputs.
-    With Parquet output the tier summary and the KPI scorecard read the
+    Any failing analysis fails the job and leaves the former outputs; else all are replaced
+    together.  With Parquet output the tier summary and the KPI scorecard read the
     scorecard and inventory tables just written, so those are computed once.
     """
-    target = out_dir or fresh_folder(spark, "analysis-output")
-    written = []
-    for name, df in analysis_tables(Tables(spark, data_dir), include_forecast).items():
-        if name == "tier_performance" and fmt == "parquet":
-            df = vendors.vendor_tier_summary(spark.read.parquet(os.path.join(target, "vendor_scorecards")))
-        if name == "kpi_scorecard" and fmt == "parquet":
-            t = Tables(spark, data_dir)
-            policy = spark.read.parquet(os.path.join(target, "inventory_parameters"))
-            df = kpis.kpi_scorecard(t.purchase_orders, t.deliveries, t.quality_inspections, t.products, t.contracts,
-                                    policy=policy)
-        written.append((name, write_table(df, os.path.join(target, name), fmt)))
+    target, written = out_dir or fresh_folder(spark, "analysis-output"), []
+    t = Tables(spark, data_dir)
+    with Release(spark, target) as release:
+        for name, df in analysis_tables(t, include_forecast).items():
+            if name == "tier_performance" and fmt == "parquet":
+                df = vendors.vendor_tier_summary(release.read("vendor_scorecards"))
+            if name == "kpi_scorecard" and fmt == "parquet":
+                policy = release.read("inventory_parameters")
+                df = kpis.kpi_scorecard(t.purchase_orders, t.deliveries, t.quality_inspections, t.products, t.contracts, policy=policy)
+            written.append((name, release.write(df, name, fmt)))
     return spark.createDataFrame(written, "output_name string, row_count bigint")
 
 

@@ -9,6 +9,7 @@ from buyline.sources.readers import (
     scan_parquet,
     table_path,
 )
+from buyline.sources.releases import Release, output_path, read_output
 from buyline.sources.schemas import (
     ALLOWED_VALUES,
     PRIMARY_KEYS,
@@ -23,12 +24,15 @@ __all__ = [
     "ALLOWED_VALUES",
     "PRIMARY_KEYS",
     "REQUIRED_COLUMNS",
+    "Release",
     "SCHEMAS",
     "TABLE_NAMES",
     "VALUE_RANGES",
     "conform_types",
     "load_dataset",
+    "output_path",
     "read_jdbc",
+    "read_output",
     "read_table",
     "save_dataset",
     "scan_csv",

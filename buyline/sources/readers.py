@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buyline.sources.conform import conform_types
+from buyline.sources.releases import output_path, read_output
 from buyline.sources.schemas import SCHEMAS, TABLE_NAMES
 
 _log = logging.getLogger(__name__)
@@ -26,10 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
     Stored columns outside the declared schema pass through unchanged.
     """
-    path = table_path(folder, name, fmt)
+    output = os.path.basename(table_path(folder, name, fmt))
     if fmt == "csv":
-        return scan_csv(spark, path, SCHEMAS[name])
-    return conform_types(spark.read.parquet(path), SCHEMAS[name])
+        return scan_csv(spark, output_path(spark, folder, output), SCHEMAS[name])
+    return conform_types(read_output(spark, folder, output), SCHEMAS[name])
 
 
 def scan_parquet(

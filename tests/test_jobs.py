@@ -10,7 +10,7 @@ from buyline.functions.columns import period_label
 from buyline.operators import kpis
 from buyline.plans import jobs
 from buyline.plans.tables import Tables
-from buyline.sources import load_dataset, table_path
+from buyline.sources import load_dataset, read_output, table_path
 from buyline.sources.schemas import TABLE_NAMES
 from frames import d, frame
 
@@ -25,10 +25,10 @@ def test_etl_run_writes_enriched_tables(spark, odd_dir):
         assert manifest[name].rows_in == getattr(t, name).count()
     assert manifest["purchase_orders"].rows_out == manifest["purchase_orders"].rows_in
     assert manifest["quality_inspections"].rows_out >= manifest["quality_inspections"].rows_in
-    written = spark.read.parquet(table_path(out, "purchase_orders"))
+    written = read_output(spark, out, "purchase_orders.parquet")
     assert {"order_month", "order_quarter", "order_year", "requested_lead_days", "price_tier"} <= set(written.columns)
-    assert "vendor_id" in spark.read.parquet(table_path(out, "quality_inspections")).columns
-    assert "delivery_bucket" in spark.read.parquet(table_path(out, "deliveries")).columns
+    assert "vendor_id" in read_output(spark, out, "quality_inspections.parquet").columns
+    assert "delivery_bucket" in read_output(spark, out, "deliveries.parquet").columns
     assert sum(r.issue_count for r in manifest.values()) > 0
     again = {r.table_name: r.rows_out for r in jobs.etl_run(spark, odd_dir, out).collect()}
     assert again == {k: v.rows_out for k, v in manifest.items()}
@@ -47,7 +47,7 @@ def test_analysis_outputs_manifest(spark, small_dir):
     expected = jobs.analysis_tables(Tables(spark, small_dir), include_forecast=False)
     for name in ("pareto_vendors", "pareto_categories", "vendor_scorecards", "tier_performance", "kpi_scorecard",
                  "consolidation_opportunities"):
-        back = spark.read.parquet(f"{out}/{name}")
+        back = read_output(spark, out, name)
         assert rows[name] == back.count()
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected[name].select(*back.columns).collect()))
 
@@ -90,7 +90,7 @@ def test_cleansing_keeps_clean_rows_and_names_broken_rules(spark):
     assert counts.pop("purchase_orders") == (6, 1, 4, 1) and counts.pop("vendor_master") == (1, 0, 0, 1)
     assert set(counts.values()) == {(0, 0, 0, 0)}
     assert load_dataset(spark, f"{out}/clean", register=False)[0]["purchase_orders"].collect() == frame(spark, "purchase_orders", [good]).collect()
-    bad = spark.read.parquet(table_path(f"{out}/quarantined", "purchase_orders")).collect()
+    bad = read_output(spark, f"{out}/quarantined", "purchase_orders.parquet").collect()
     assert sorted((r.po_id, r.quantity, sorted(r.broken_rules)) for r in bad) == [
         ("P2", 1, ["duplicate_pk"]), ("P2", 5, ["duplicate_pk"]),
         ("P3", 1, ["delivery_before_order", "fk_violation", "null_values"]),
@@ -114,6 +114,6 @@ def test_contract_performance_by_hand(spark):
         ("C2", "V1", "Bolts", 3, 100, 1000.0, None, 2, 100.0),
         ("C3", "V1", "bolts", 0, 0, 0.0, 0.0, 0, 0.0),
     ]
-    written = spark.read.parquet(f"{out}/overpriced_orders").collect()
+    written = read_output(spark, out, "overpriced_orders").collect()
     assert sorted((r.contract_id, r.unit_price, r.contracted_price_per_unit) for r in written) == [
         ("C1", 12.0, 10.0), ("C2", 12.0, 10.0), ("C2", 20.0, 10.0)]

@@ -9,7 +9,7 @@ import pytest
 
 from buyline.plans import jobs
 from buyline.plans.tables import Tables
-from buyline.sources import conform_types, load_dataset, save_dataset, scan_csv, scan_parquet, table_path
+from buyline.sources import conform_types, load_dataset, output_path, save_dataset, scan_csv, scan_parquet, table_path
 from buyline.sources.schemas import PURCHASE_ORDERS, SCHEMAS, TABLE_NAMES
 from buyline.sources.workspace import checkpoint_root
 
@@ -25,7 +25,7 @@ def test_parquet_and_csv_round_trips(spark, odd_dir):
         manifest = {r.table_name: r.rows_written for r in save_dataset(spark, tables, out, fmt).collect()}
         save_dataset(spark, tables, out, fmt)  # writing again replaces the output
         for name in TABLE_NAMES:
-            path = os.path.join(out, f"{name}.{fmt}")
+            path = output_path(spark, out, f"{name}.{fmt}")
             back = scan_csv(spark, path, SCHEMAS[name]) if fmt == "csv" else spark.read.parquet(path)
             assert manifest[name] == tables[name].count()
             assert _same_multiset(back.select(*tables[name].columns), tables[name]), (fmt, name)
