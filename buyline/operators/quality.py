@@ -134,8 +134,8 @@ def table_issues(name: str, df: DataFrame, rules: Sequence[str] = RULES) -> Data
 def foreign_key_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose reference matches no parent row.
 
-    Null-safe equality lets a null child value match a null parent value,
-    so a null reference is an orphan only when the parent has no null.
+    A null child value matches a null parent value, so a null reference is
+    an orphan only when the parent has no null.
     """
     spark = next(iter(tables.values())).sparkSession
     out = _empty(spark)
@@ -146,8 +146,10 @@ def foreign_key_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
         if fk not in c.columns or pk not in p.columns:
             continue
         keys = p.select(F.col(pk).alias("_pk")).distinct()
-        orphans = c.select(F.col(fk).alias("_fk")).join(keys, F.col("_fk").eqNullSafe(F.col("_pk")), "left_anti")
-        row = orphans.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
+        orphans = c.select(F.col(fk).alias("_fk")).join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
+        # A plain equality lets stored buckets meet as they are; null references are settled here.
+        matched = F.when(p.agg(F.max(F.col(pk).isNull())).scalar(), F.count_if(F.col("_fk").isNull())).otherwise(0)
+        row = orphans.agg((F.count(F.lit(1)) - matched).alias("_n")).where(F.col("_n") > 0)
         msg = F.format_string(f"{fk}: %d rows reference no {parent}.{pk}", F.col("_n"))
         out = out.unionByName(row.select(_issue("ERROR", child, fk, "fk_violation", msg, F.col("_n")).alias("i")).select("i.*"))
     return out

@@ -26,7 +26,7 @@ def delivery_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inspection with its delivering vendor."""
     t = Tables(spark, data_dir)
-    return enrich.inspection_vendor(t.quality_inspections, t.deliveries)
+    return enrich.inspection_vendor(t.quality_inspections, t.delivery_keys)
 
 
 def quality_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

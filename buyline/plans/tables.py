@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from buyline.sources.readers import read_table
+from buyline.sources.releases import current_outputs, read_output
 from buyline.sources.schemas import TABLE_NAMES
+from buyline.sources.writers import DELIVERY_KEY_COLUMNS, DELIVERY_KEYS
 
 
 class Tables:
@@ -44,5 +46,12 @@ class Tables:
     def quality_inspections(self) -> DataFrame:
         return self._read("quality_inspections")
 
+    @cached_property
+    def delivery_keys(self) -> DataFrame:
+        """The ids of deliveries with their order and vendor; stored by delivery_id in a bucketed folder."""
+        if DELIVERY_KEYS in current_outputs(self.spark, self.folder):
+            return read_output(self.spark, self.folder, DELIVERY_KEYS)
+        return self.deliveries.select(*DELIVERY_KEY_COLUMNS)
+
     def all(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
