@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buyline.sources.conform import conform_types
+from buyline.sources.csv_records import csv_records
 from buyline.sources.releases import output_path, read_output
 from buyline.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -50,26 +51,28 @@ def scan_csv(
     schema: T.StructType,
     date_format: str = "yyyy-MM-dd",
     multi_line: bool = True,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read headed CSV text with a declared schema and no type inference.
 
     Every field is read as text and then cast to its declared type, so a
     field that does not parse becomes null instead of failing the read.
     Text keeps its leading and trailing spaces; empty fields are null.
-    ``multi_line`` allows quoted fields that span lines, at the price that one
-    task reads each file; with False, large files are split over many tasks.
+
+    ``multi_line`` allows quoted fields that span lines.  One task then reads each
+    file, unless ``split`` cuts the files over many tasks at the price of a shuffle;
+    by default it does where one file is larger than a task's usual share.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-        .csv(path)
-    )
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": str(multi_line).lower()}
+    if multi_line and split is None:
+        largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+        split = largest > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if multi_line and split:
+        row = F.from_csv("record", ", ".join(f"`{f.name}` string" for f in schema), options)
+        raw = csv_records(spark, path).select(row.alias("row")).select("row.*")
+    else:
+        raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").options(**options).csv(path)
     return conform_types(raw, schema, date_format=date_format)
 
 

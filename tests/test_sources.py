@@ -1,11 +1,14 @@
 """Readers, type coercion and writers: exact round trips."""
 
+import csv
 import glob
 import os
+import random
 import tempfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import types as T
 
 from buyline.plans import jobs
 from buyline.plans.tables import Tables
@@ -46,6 +49,39 @@ def test_csv_keeps_spaces_unicode_and_nulls_bad_values(spark):
     assert r2.order_date is None and r2.status is None and str(r2.requested_delivery_date) == "2024-02-01"
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Files are cut into parts of a few bytes, so that edges fall everywhere."""
+    names = {"spark.sql.files.maxPartitionBytes": "37b", "spark.sql.files.openCostInBytes": "1b"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_split_files_give_every_field_as_written(spark, small_parts, tmp_path, newline):
+    """Made-up fields with quotes, commas and line breaks, cut at every few bytes."""
+    rng = random.Random(4)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    pieces, rows = ["x", " ", '"', '""', ",", "\n", "\n\n", "\r\n", "é", "long text", ""], []
+    for name in ("one", "two", "empty"):
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f, lineterminator=newline)
+            out.writerow(["a", "b\nb" if name == "two" else "b", "c"])
+            own = [(f"{name}{i}", "".join(rng.choices(pieces, k=rng.randrange(12))), rng.choice(["z", "", "\n" * 50])) for i in range(0 if name == "empty" else 60)]
+            out.writerows(own)
+            rows += own
+    cut = scan_csv(spark, str(tmp_path), schema)
+    assert sorted(map(repr, map(tuple, cut.collect()))) == sorted(repr(tuple(v or None for v in r)) for r in rows)
+    if newline == "\n":  # with Windows line ends, one task changes breaks inside fields
+        whole = scan_csv(spark, str(tmp_path), schema, split=False)
+        assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect())) and whole.rdd.getNumPartitions() <= 3
+    assert spark.read.text(str(tmp_path / "one.csv")).rdd.getNumPartitions() > 20
+
+
 def test_conform_types_turns_bad_text_into_nulls(spark):
     text = spark.createDataFrame(
         [("P1", "5", "2024-01-01", "12 units", "NaN", " Open "), ("P2", "x", "n/a", "7", "2.5", None)],
