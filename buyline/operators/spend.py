@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from buyline.functions.columns import period_label, round_half_even
 from buyline.functions.ordering import ordered_running_sum, top_keys
 from buyline.functions.quantiles import exact_percentiles
+from buyline.functions.skew import join_lookup
 
 OFF_CONTRACT = "Off-contract vendor-category pair"
 EMERGENCY = "Emergency / unplanned purchase"
@@ -114,8 +115,7 @@ def maverick_off_contract(po: DataFrame, contracts: DataFrame) -> DataFrame:
     are ignored.  With no contracts at all the rule is off.
     """
     flagged = (
-        _contract_keys(po)
-        .join(_covered_pairs(contracts), ["_vk", "_ck"], "left_anti")
+        join_lookup(_contract_keys(po), _covered_pairs(contracts), ["_vk", "_ck"], "po_id", "left_anti")
         .where(_any_rows(contracts))
     )
     return flagged.select(*MAVERICK_COLUMNS, F.lit(OFF_CONTRACT).alias("maverick_reason"))
@@ -129,7 +129,7 @@ def maverick_price_premium(
     lowest = _lowest_positive_price(contracts)
     premium = (F.col("unit_price") - F.col("_lowest_price")) / F.col("_lowest_price")
     return (
-        po.join(lowest, "vendor_id", "inner")
+        join_lookup(po, lowest, ["vendor_id"], "po_id", "inner")
         .where(premium > threshold)
         .select(*MAVERICK_COLUMNS, F.lit(price_premium_reason(threshold)).alias("maverick_reason"))
     )
@@ -154,8 +154,7 @@ def flag_maverick(po: DataFrame, contracts: DataFrame, threshold: float = 0.15)
         .when(F.col("is_emergency"), F.lit(EMERGENCY))
     )
     return (
-        _contract_keys(po)
-        .join(terms, "_vk", "left")
+        join_lookup(_contract_keys(po), terms, ["_vk"], "po_id")
         .withColumn("maverick_reason", reason)
         .drop("_vk", "_ck", "_categories", "_lowest_price")
     )
