@@ -18,6 +18,7 @@ from dataclasses import astuple, dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Rows in one CSV file at most.
 CSV_FILE_ROWS = 1_000_000
@@ -83,6 +84,15 @@ def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def read_parts(spark: SparkSession, folder: str, name: str, schema: StructType, values: Iterable[str] | None = None) -> DataFrame:
+    """The rows of all parts of an output, or of those with the given values."""
+    prefix = f"{name}/"
+    parts = {n.removeprefix(prefix): o for n, o in current_outputs(spark, folder).items() if n.startswith(prefix)}
+    wanted = parts if values is None else [v for v in values if v in parts]
+    paths = [f"{folder}/{parts[v].location}" for v in wanted]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class Release:
     """New versions of outputs of one folder, which readers see together or not at all.
 
@@ -128,10 +138,32 @@ class Release:
         self.staged[name] = Output(name, location, bucket_column if buckets else None, buckets)
         return int(count.get["rows"])
 
+    def write_parts(self, df: DataFrame, name: str, column: str) -> None:
+        """Write the rows of each value of ``column`` as an output of its own, ``name/value``.
+
+        Outputs of other values stay as they are, files included.  Large parts are split
+        over several tasks and files.
+        """
+        location = f"{self.folder}/{name}/{self.id}"
+        df.hint("rebalance", column).write.partitionBy(column).parquet(location)
+        try:
+            values = [r[0] for r in self.spark.read.option("basePath", location).parquet(location).select(F.col(column).cast("string")).distinct().collect()]
+        except AnalysisException as error:  # no rows, no files
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            values = []
+        for value in values:
+            self.staged[f"{name}/{value}"] = Output(f"{name}/{value}", f"{name}/{self.id}/{column}={value}")
+
     def read(self, name: str) -> DataFrame:
         """An output written in this release, before others can see it."""
         return self.spark.read.parquet(f"{self.folder}/{self.staged[name].location}")
 
+    def read_staged(self, name: str, schema: StructType) -> DataFrame:
+        """The parts of ``name`` written in this release, before others can see them."""
+        paths = [f"{self.folder}/{o.location}" for n, o in self.staged.items() if n.startswith(f"{name}/")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def drop(self, names: Iterable[str]) -> None:
         """Leave outputs out from this release on; their files stay."""
         self.dropped.update(names)
