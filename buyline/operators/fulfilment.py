@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyline.functions.skew import join_lookup
+
 _TERM = ("contract_id", "vendor_id", "category", "start_date", "end_date")
 
 
@@ -56,6 +58,34 @@ def overpriced_orders(po: DataFrame, contracts: DataFrame, threshold: float = 0.
     )
 
 
+def contract_price_audit(po: DataFrame, contracts: DataFrame, prices: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Order rows priced more than ``threshold`` above the contracted price of their day.
+
+    The price in force is one of the vendor's contracts for the order's category, valid on
+    the order date; of several the one that came into force last, then the lowest, then
+    that of the smallest price_id.  ``overpaid`` is what the vendor owes back, null without a
+    quantity.  The few prices of a vendor and category travel as one list, so each order
+    row meets one row.
+    """
+    lists = (
+        prices.where(F.col("price_per_unit") > 0)
+        .join(contracts.select("contract_id", "vendor_id"), "contract_id")
+        .groupBy("vendor_id", "category")
+        .agg(F.collect_list(F.struct(
+            (-F.unix_date("valid_from")).alias("age"), F.col("price_per_unit").alias("price"), "price_id", "valid_from", "valid_to"
+        )).alias("_prices"))
+    )
+    day = F.col("order_date")
+    valid = F.filter("_prices", lambda p: (p["valid_from"] <= day) & (p["valid_to"].isNull() | (day <= p["valid_to"])))
+    columns = ["po_id", "vendor_id", "category", "order_date", "quantity", "unit_price"]
+    found = join_lookup(po.select(*columns), lists, ["vendor_id", "category"], "po_id", "inner").withColumn("_price", F.array_min(valid))
+    agreed = F.col("_price.price")
+    return found.where((F.col("unit_price") - agreed) / agreed > threshold).select(
+        *columns, F.col("_price.price_id").alias("price_id"), agreed.alias("contracted_price"),
+        ((F.col("unit_price") - agreed) * F.col("quantity")).alias("overpaid"),
+    )
+
+
 def contract_performance(po: DataFrame, contracts: DataFrame, overpriced: DataFrame) -> DataFrame:
     """Each contract with what was ordered under it and what was paid above its price.
 
@@ -115,3 +145,15 @@ SELECT c.contract_id, c.vendor_id, c.category, coalesce(s.n, 0) AS order_rows, C
        coalesce(s.over_n, 0) AS overpriced_rows, coalesce(s.over_paid, 0e0) AS overpaid
 FROM contracts c LEFT JOIN s ON s.contract_id = c.contract_id
 """
+
+CONTRACT_PRICE_AUDIT_SQL = """
+WITH p AS (SELECT vendor_id, r.* FROM contract_prices r JOIN contracts USING (contract_id) WHERE price_per_unit > 0),
+o AS (SELECT row_number() OVER () AS n, * FROM purchase_orders),
+f AS (SELECT o.*, p.price_id, p.price_per_unit AS contracted_price,
+             row_number() OVER (PARTITION BY n ORDER BY valid_from DESC, price_per_unit, price_id) AS choice
+      FROM o JOIN p ON o.vendor_id = p.vendor_id AND o.category = p.category
+                   AND order_date >= valid_from AND (valid_to IS NULL OR order_date <= valid_to))
+SELECT po_id, vendor_id, category, order_date, quantity, unit_price, price_id, contracted_price,
+       (unit_price - contracted_price) * quantity AS overpaid
+FROM f WHERE choice = 1 AND (unit_price - contracted_price) / contracted_price > 0.15e0
+"""

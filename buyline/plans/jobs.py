@@ -115,6 +115,23 @@ def contract_performance(
     return fulfilment.contract_performance(t.purchase_orders, t.contracts, read_output(spark, target, "overpriced_orders"))
 
 
+def contract_price_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.15
+) -> DataFrame:
+    """Order rows above the contracted price in force on their day, and the money to reclaim.
+
+    Writes the rows as ``overpaid_orders`` and each vendor's total as ``overpaid_by_vendor``.
+    """
+    t, target = Tables(spark, data_dir), out_dir or fresh_folder(spark, "contract-price-audit")
+    with Release(spark, target) as release:
+        release.write(fulfilment.contract_price_audit(t.purchase_orders, t.contracts, t.contract_prices, threshold), "overpaid_orders")
+        owed = release.read("overpaid_orders").groupBy("vendor_id").agg(
+            F.count(F.lit(1)).alias("order_rows"), F.coalesce(F.sum("overpaid"), F.lit(0.0)).alias("overpaid")
+        )
+        release.write(owed, "overpaid_by_vendor")
+    return read_output(spark, target, "overpaid_orders")
+
+
 def forecast_run(
     spark: SparkSession,
     data_dir: str,

@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyline.sources.conform import conform_types
 from buyline.sources.readers import read_table
 from buyline.sources.releases import current_outputs, read_output
-from buyline.sources.schemas import TABLE_NAMES
+from buyline.sources.schemas import CONTRACT_PRICES, TABLE_NAMES
 from buyline.sources.writers import DELIVERY_KEY_COLUMNS, DELIVERY_KEYS
 
 
@@ -53,5 +54,10 @@ class Tables:
             return read_output(self.spark, self.folder, DELIVERY_KEYS)
         return self.deliveries.select(*DELIVERY_KEY_COLUMNS)
 
+    @cached_property
+    def contract_prices(self) -> DataFrame:
+        """Prices of the contracts over time, a table beside the six."""
+        return conform_types(read_output(self.spark, self.folder, "contract_prices.parquet"), CONTRACT_PRICES)
+
     def all(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}

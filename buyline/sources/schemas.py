@@ -25,6 +25,11 @@ CONTRACTS = _schema(
     ("end_date", DT), ("contracted_volume", L), ("contracted_price_per_unit", D),
     ("auto_renew", B), ("status", S),
 )
+#: Prices of the contracts over time; read only by the audit of contract prices.
+CONTRACT_PRICES = _schema(
+    ("price_id", S), ("contract_id", S), ("category", S), ("price_per_unit", D),
+    ("valid_from", DT), ("valid_to", DT),
+)
 PURCHASE_ORDERS = _schema(
     ("po_id", S), ("po_line", L), ("vendor_id", S), ("product_id", S), ("order_date", DT),
     ("requested_delivery_date", DT), ("quantity", L), ("unit_price", D), ("total_amount", D),

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("vendor_master", "products", "contracts", "purchase_orders", "deliveries", "quality_inspections")
+TABLES = ("vendor_master", "products", "contracts", "contract_prices", "purchase_orders", "deliveries", "quality_inspections")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,8 +10,8 @@ from buyline.functions.columns import period_label
 from buyline.operators import kpis
 from buyline.plans import jobs
 from buyline.plans.tables import Tables
-from buyline.sources import load_dataset, read_output, table_path
-from buyline.sources.schemas import TABLE_NAMES
+from buyline.sources import Release, load_dataset, read_output, table_path
+from buyline.sources.schemas import CONTRACT_PRICES, TABLE_NAMES
 from frames import d, frame
 
 
@@ -117,3 +117,20 @@ def test_contract_performance_by_hand(spark):
     written = read_output(spark, out, "overpriced_orders").collect()
     assert sorted((r.contract_id, r.unit_price, r.contracted_price_per_unit) for r in written) == [
         ("C1", 12.0, 10.0), ("C2", 12.0, 10.0), ("C2", 20.0, 10.0)]
+
+
+def test_contract_price_of_the_day_by_hand(spark, tmp_path):
+    """V1's Bolts cost 10 until March, then 8 or 9 under two contracts; Nuts have a price of 0 only."""
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    prices = [("p1", "C1", "Bolts", 10.0, d("2024-01-01"), d("2024-03-31")), ("p2", "C1", "Bolts", 9.0, d("2024-04-01"), None),
+              ("p3", "C2", "Bolts", 8.0, d("2024-04-01"), d("2024-04-30")), ("p4", "C2", "Nuts", 0.0, d("2024-01-01"), None)]
+    o = dict(po_id="P", vendor_id="V1", category="Bolts", quantity=10, unit_price=11.5)
+    orders = [o | {"order_date": d("2024-03-31")}, o | {"order_date": d("2024-04-30"), "po_id": "Q"}, o | {"order_date": d("2024-05-01"), "po_id": "R", "quantity": None},
+              o | {"order_date": d("2023-12-31")}, o | {"order_date": d("2024-05-01"), "category": "Nuts"}, o | {"order_date": d("2024-05-01"), "vendor_id": None}]
+    with Release(spark, source) as release:
+        release.write(frame(spark, "purchase_orders", orders), "purchase_orders.parquet")
+        release.write(frame(spark, "contracts", [dict(contract_id=c, vendor_id="V1") for c in ("C1", "C2")]), "contracts.parquet")
+        release.write(spark.createDataFrame(prices, CONTRACT_PRICES), "contract_prices.parquet")
+    got = {r.po_id: (r.price_id, r.contracted_price, r.overpaid) for r in jobs.contract_price_audit(spark, source, out).collect()}
+    assert got == {"Q": ("p3", 8.0, 35.0), "R": ("p2", 9.0, None)}  # exactly 15% above is allowed
+    assert [tuple(r) for r in read_output(spark, out, "overpaid_by_vendor").collect()] == [("V1", 2, 35.0)]
