@@ -63,30 +63,35 @@ def delivery_kpis(
     every key that its order has, one without an order to none.  ``inspections`` adds the
     defect rate; an inspection belongs to the keys of its delivery.
     """
-    versions = F.collect_set(F.struct(*keys, "order_date", "quantity")).alias("_versions")
-    rows = deliveries.join(po.groupBy("po_id").agg(versions), "po_id", "inner" if keys else "left")
-    if keys:
-        own = F.array_distinct(F.transform("_versions", lambda v: F.struct(*(v[k].alias(k) for k in keys))))
-        rows = rows.withColumn("_key", F.explode(own)).withColumn(
-            "_versions", F.filter("_versions", lambda v: F.struct(*(v[k] for k in keys)).eqNullSafe(F.col("_key")))
-        )
-        rows = rows.select("*", *(F.col("_key")[k].alias(k) for k in keys))
-    dates = F.array_compact(F.array_distinct(F.transform("_versions", lambda v: v["order_date"])))
-    quantities = F.array_distinct(F.transform("_versions", lambda v: F.struct(v["quantity"].alias("ordered"))))
-    met = F.filter(quantities, lambda q: F.col("quantity_delivered") >= q["ordered"])
-    days = F.aggregate(dates, F.lit(0).cast("long"), lambda total, d: total + F.date_diff("actual_date", d))
+    by_date = Window.partitionBy("po_id").orderBy(*keys, "order_date", "quantity")
+    by_quantity = Window.partitionBy("po_id").orderBy(*keys, "quantity", "order_date")
+
+    def new(order, *columns: str):
+        """Is it the order's first row with these values?"""
+        values = F.struct(F.lit(0).alias("_"), *columns)
+        return ~F.lag(values).over(order).eqNullSafe(values)
+
+    orders = po.select("po_id", *keys, "order_date", "quantity").withColumns({
+        "_new": new(by_date, *keys), "_new_date": new(by_date, *keys, "order_date"), "_new_quantity": new(by_quantity, *keys, "quantity"),
+    })
+    rows = deliveries.join(orders.where("_new_date or _new_quantity"), "po_id", "inner" if keys else "left")
+
+    def first(flag: str):  # a delivery without an order counts too
+        return F.coalesce(flag, F.lit(True))
+
+    filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
     aggregates = {
-        "On-Time Delivery Rate": 100 * F.avg(F.col("on_time").cast("int")),
-        "Procurement Cycle Time": F.try_divide(F.sum(days), F.sum(F.when(F.col("actual_date").isNotNull(), F.size(dates)))),
-        "Fill Rate": 100 * F.sum(F.coalesce(F.size(met), F.lit(0))) / F.sum(F.coalesce(F.size(quantities), F.lit(1))),
+        "On-Time Delivery Rate": 100 * F.avg(F.when(first("_new"), F.col("on_time").cast("int"))),
+        "Procurement Cycle Time": F.avg(F.when(F.col("_new_date"), day_diff("actual_date", "order_date"))),
+        "Fill Rate": 100 * F.avg(F.when(first("_new_quantity"), filled)),
     }
     if inspections is not None:
         found = inspections.groupBy("delivery_id").agg(
             F.sum("defects_found").alias("_defects"), F.sum("quantity_inspected").alias("_inspected")
         )
         copies = Window.partitionBy("delivery_id", *keys).orderBy("po_id")
-        first = F.row_number().over(copies) == 1  # a delivery sent again has the same inspections
-        rows = rows.withColumn("_first", first).join(found, "delivery_id", "left")
+        # A delivery sent again has the same inspections.
+        rows = rows.withColumn("_first", F.row_number().over(copies) == 1).join(found, "delivery_id", "left")
         defects = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_defects"))), F.lit(0))
         inspected = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_inspected"))), F.lit(0))
         aggregates["Supplier Defect Rate"] = 100 * defects / F.greatest(inspected, F.lit(1))
