@@ -9,11 +9,13 @@ from buyline.functions.columns import (
 )
 from buyline.functions.ordering import ordered_running_sum, top_keys
 from buyline.functions.quantiles import exact_percentiles
+from buyline.functions.skew import join_lookup
 
 __all__ = [
     "clip_score",
     "day_diff",
     "exact_percentiles",
+    "join_lookup",
     "ordered_running_sum",
     "period_label",
     "round_half_even",
