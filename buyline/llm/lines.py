@@ -1,35 +1,93 @@
 """Remove multi-line passages that repeat across a corpus.
 
-Every two neighbouring lines of a document are looked up among all others, by the SHA-256 of
-their bytes.  A passage of any length repeats exactly where all its pairs of lines do, so
-repeats are found from edge to edge, however short and wherever they stand.  Blank lines
-make no pair of their own: they belong to the pair of the lines around them.
+Texts are cut into chunks of lines where a rolling hash over the hashes of two neighbouring
+lines says so.  The cuts depend on the lines alone, so a passage is cut alike wherever it
+stands.  A chunk ends with the line that the next one begins with: every two neighbouring
+lines lie together in just one chunk.  Chunks are grouped and joined by their bytes, and all
+but the first of each go whole.
+
+What is left are different chunks, which may still share a passage's edges, or one too short
+to hold a whole chunk.  There every two neighbouring lines are looked up by the SHA-256 of their
+bytes, which widens each match line by line to where the passage ends.  Blank lines make no
+pair of their own: they belong to the pair of the lines around them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyline.llm.storage import stored
+
 #: A break before a line with text; so each line comes with the blank lines after it.
 _BREAK = r"\n(?=[^\S\n]*+\S)"
 _STARTS_WITH_TEXT = r"^[^\S\n]*+\S"
 _PLACES_PER_DOC = 1 << 31
 #: More lines than a text has, small enough to be added to a position.
 _MANY = 1 << 30
+#: One in so many pairs of lines starts a chunk.
+_PAIRS_PER_CHUNK = 4
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once and not for each use."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _neighbours(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each item and the next."""
+    n = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, F.lit(1), n), F.slice(items, F.lit(2), n), join)
+
+
+def _first_line(text: Column) -> Column:
+    return F.substring_index(text, "\n", 1)
 
 
 def _line_pairs(lines: Column) -> Column:
     """Each line, the blank lines after it and the next line, as one string."""
-    n = F.greatest(F.size(lines) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(lines, F.lit(1), n), F.slice(lines, F.lit(2), n), lambda a, b: F.concat(a, F.lit("\n"), F.substring_index(b, "\n", 1))
-    )
+    return _neighbours(lines, lambda a, b: F.concat(a, F.lit("\n"), _first_line(b)))
+
 
+def _line_chunks(lines: Column) -> Column:
+    """(number of its first pair, text) of each chunk.
+
+    No chunk starts at a pair that rolls to the same hash as the one before it.  So equal
+    chunks never start at neighbouring lines, and no two of them share their only pair.
+    """
+    first = F.when(F.get(lines, F.lit(0)).rlike(_STARTS_WITH_TEXT), 0).otherwise(1)
+    hashes = F.transform(lines, lambda line: F.xxhash64(_first_line(line)))
+    rolled = _neighbours(hashes, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
 
-def _place(number: Column, pair: Column) -> Column:
+    def starts(rolled: Column) -> Column:
+        def start(hash_: Column, i: Column) -> Column:
+            cut = (F.pmod(hash_, F.lit(_PAIRS_PER_CHUNK)) == 0) & (hash_ != F.get(rolled, i - 1))
+            return F.when((i == first) | ((i > first) & cut), i)
+
+        return F.array_compact(F.transform(rolled, start))
+
+    def chunk(start: Column, end: Column) -> Column:
+        last = _first_line(F.get(lines, end))
+        return F.struct(start.alias("number"), F.concat(F.array_join(F.slice(lines, start + 1, end - start), "\n"), F.lit("\n"), last).alias("chunk"))
+
+    def chunks(starts: Column) -> Column:
+        ends = F.concat(F.slice(starts, F.lit(2), F.greatest(F.size(starts), F.lit(0))), F.array(F.size(lines) - 1))
+        return F.when(F.size(starts) > 0, F.zip_with(starts, ends, chunk))
+
+    return _once(_once(rolled, starts), chunks)
+
+
+def _place(number: Column, hash_: Column) -> Column:
     """The pair's number, then 32 bits of its hash: these tell rows of one doc_id apart."""
-    return F.shiftleft(number.cast("long"), 32).bitwiseOR(F.xxhash64(pair).bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.shiftleft(number.cast("long"), 32).bitwiseOR(hash_.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def _pairs_of(chunks: DataFrame, order: str) -> DataFrame:
+    """(order, pair) of all neighbouring lines in chunks whose first pair has that ``order``."""
+    pairs = chunks.select(F.col(order).alias("start"), F.posexplode(_line_pairs(F.split("chunk", _BREAK))).alias("i", "pair"))
+    return pairs.select((F.col("start") + F.col("i")).cast("decimal(38,0)").alias("order"), "pair")
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -38,14 +96,23 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     The first place is the one of smallest doc_id, then of smallest number.  A pair that
     shares a line with its own first place, as in a line said three times, is no repeat.
     """
-    pairs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(_line_pairs(F.split("text", _BREAK))).alias("number", "pair"))
+    cut = _once(F.split("text", _BREAK), _line_chunks)
+    chunks = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline(cut))
     # One number that sorts by document, then pair: a fixed width lets Spark sum up in hash maps.
-    order = F.col("doc_id").cast("decimal(20,0)") * F.lit(_PLACES_PER_DOC) + F.col("number")
-    places = pairs.where(F.col("pair").rlike(_STARTS_WITH_TEXT)).select(
-        "doc_id", order.cast("decimal(38,0)").alias("order"), _place(F.col("number"), F.col("pair")).alias("place"), F.unhex(F.sha2("pair", 256)).alias("key")
-    )
-    groups = places.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first + 1")
-    return places.join(groups.drop("last"), "key").where("order > first + 1").select("doc_id", "place")
+    order = (F.col("doc_id").cast("decimal(20,0)") * F.lit(_PLACES_PER_DOC) + F.col("number")).cast("decimal(38,0)")
+    chunks = chunks.select(order.alias("order"), "chunk")
+    different = stored(chunks.groupBy("chunk").agg(F.min("order").alias("first"), F.max("order").alias("last")), "line-chunks")
+    repeated = different.where("last > first").select("chunk", "first")
+    copies = _pairs_of(chunks.join(repeated, "chunk").where("order > first"), "order")
+
+    pairs = _pairs_of(different, "first").select("order", F.xxhash64("pair").alias("hash"), F.unhex(F.sha2("pair", 256)).alias("key"))
+    groups = pairs.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first + 1")
+    edges = pairs.join(groups.drop("last"), "key").where("order > first + 1")
+
+    number = F.pmod("order", F.lit(_PLACES_PER_DOC).cast("decimal(38,0)"))
+    doc_id = ((F.col("order") - number) / F.lit(_PLACES_PER_DOC)).cast(docs.schema["doc_id"].dataType)
+    removed = copies.select("order", F.xxhash64("pair").alias("hash")).unionAll(edges.select("order", "hash"))
+    return removed.select(doc_id.alias("doc_id"), _place(number, F.col("hash")).alias("place"))
 
 
 def _without(lines: Column, hits: Column) -> Column:
@@ -73,12 +140,11 @@ def remove_repeated_passages(docs: DataFrame, count_column: str | None = None) -
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of_doc"))
 
     def cleaned(lines: Column) -> Column:
-        hits = F.transform(F.array_intersect(F.transform(_line_pairs(lines), lambda pair, i: _place(i, pair)), "gone"), lambda p: F.shiftright(p, 32).cast("int"))
+        hits = F.transform(F.array_intersect(F.transform(_line_pairs(lines), lambda pair, i: _place(i, F.xxhash64(pair))), "gone"), lambda p: F.shiftright(p, 32).cast("int"))
         passages = F.size(F.array_except(hits, F.transform(hits, lambda hit: hit + 1)))
         return F.struct(F.array_join(_without(lines, hits), "\n").alias("text"), passages.alias("passages"))
 
-    # Within a function of an array's element, the lines are split once and not for each use.
-    result = F.when(F.col("gone").isNotNull(), F.transform(F.array(F.split("row.text", _BREAK)), cleaned)[0])
+    result = F.when(F.col("gone").isNotNull(), _once(F.split("row.text", _BREAK), cleaned))
     joined = rows.join(gone.withColumnRenamed("doc_id", "of_doc"), "of_doc", "left").select("row", result.alias("result"))
     text = F.when(F.col("result").isNull(), F.col("row.text")).otherwise(F.col("result.text"))
     text = F.when(F.col("row.text").isNotNull(), text)

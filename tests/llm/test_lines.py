@@ -2,7 +2,9 @@
 
 import random
 
-from buyline.llm.lines import remove_repeated_passages
+from pyspark.sql import functions as F
+
+from buyline.llm.lines import _line_chunks, remove_repeated_passages
 
 
 def lines(rng, n):
@@ -68,3 +70,17 @@ def test_passages_of_any_length_go_whole(spark):
 def test_rows_of_one_id_lose_their_own_lines_only(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb\nc"), (2, "d\ne\nf"), (2, None)], "doc_id long, text string")
     assert {r.text for r in remove_repeated_passages(docs).collect()} == {"a\nb", "c", "d\ne\nf", None}
+
+
+def test_chunks_cover_all_neighbours_and_stand_alike_wherever_a_passage_does(spark):
+    rng = random.Random(6)
+    shared = lines(rng, 60)
+    texts = [shared, lines(rng, 7) + shared + lines(rng, 5), ["a"] * 9, ["", " ", "a", "", "b"], ["", "a"], ["a"], []]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    cut = docs.select("doc_id", F.explode(_line_chunks(F.split("text", r"\n(?=[^\S\n]*+\S)"))).alias("c"))
+    chunks = {i: [] for i in range(len(texts))}
+    for row in cut.orderBy("doc_id", "c.number").collect():
+        chunks[row.doc_id].append(row.c.chunk.split("\n"))
+    assert [line for c in chunks[0] for line in c[:-1]] + chunks[0][-1][-1:] == shared
+    assert len(chunks[0]) > 5 and all(c in chunks[1] for c in chunks[0][1:-1])
+    assert [chunks[i] for i in range(2, 7)] == [[["a"] * 9], [["a", "", "b"]], [], [], []]
