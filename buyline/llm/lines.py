@@ -3,13 +3,13 @@
 Texts are cut into chunks of lines where a rolling hash over the hashes of two neighbouring
 lines says so.  The cuts depend on the lines alone, so a passage is cut alike wherever it
 stands.  A chunk ends with the line that the next one begins with: every two neighbouring
-lines lie together in just one chunk.  Chunks are grouped and joined by their bytes, and all
-but the first of each go whole.
+lines lie together in just one chunk.  A chunk is known by the SHA-256 of each of its pairs of
+lines, so no text is shuffled to compare it, and all but the first of equal chunks go whole.
 
 What is left are different chunks, which may still share a passage's edges, or one too short
-to hold a whole chunk.  There every two neighbouring lines are looked up by the SHA-256 of their
-bytes, which widens each match line by line to where the passage ends.  Blank lines make no
-pair of their own: they belong to the pair of the lines around them.
+to hold a whole chunk.  There every pair of lines is looked up for itself, which widens each
+match line by line to where the passage ends.  Blank lines make no pair of their own: they
+belong to the pair of the lines around them.
 """
 
 from __future__ import annotations
@@ -51,8 +51,13 @@ def _line_pairs(lines: Column) -> Column:
     return _neighbours(lines, lambda a, b: F.concat(a, F.lit("\n"), _first_line(b)))
 
 
+def _keys(lines: Column) -> Column:
+    """The SHA-256 of each pair of lines."""
+    return F.transform(_line_pairs(lines), lambda pair: F.unhex(F.sha2(pair, 256)))
+
+
 def _line_chunks(lines: Column) -> Column:
-    """(number of its first pair, text) of each chunk.
+    """(number of its first pair, keys of all its pairs) of each chunk.
 
     No chunk starts at a pair that rolls to the same hash as the one before it.  So equal
     chunks never start at neighbouring lines, and no two of them share their only pair.
@@ -68,26 +73,23 @@ def _line_chunks(lines: Column) -> Column:
 
         return F.array_compact(F.transform(rolled, start))
 
-    def chunk(start: Column, end: Column) -> Column:
-        last = _first_line(F.get(lines, end))
-        return F.struct(start.alias("number"), F.concat(F.array_join(F.slice(lines, start + 1, end - start), "\n"), F.lit("\n"), last).alias("chunk"))
-
-    def chunks(starts: Column) -> Column:
-        ends = F.concat(F.slice(starts, F.lit(2), F.greatest(F.size(starts), F.lit(0))), F.array(F.size(lines) - 1))
-        return F.when(F.size(starts) > 0, F.zip_with(starts, ends, chunk))
+    def chunks(starts: Column, keys: Column) -> Column:
+        ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(keys)))
+        cut = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("number"), F.slice(keys, start + 1, end - start).alias("chunk")))
+        return F.when(F.size(starts) > 0, cut)
 
-    return _once(_once(rolled, starts), chunks)
+    return _once(_once(rolled, starts), lambda starts: _once(_keys(lines), lambda keys: chunks(starts, keys)))
 
 
-def _place(number: Column, hash_: Column) -> Column:
-    """The pair's number, then 32 bits of its hash: these tell rows of one doc_id apart."""
-    return F.shiftleft(number.cast("long"), 32).bitwiseOR(hash_.bitwiseAND(F.lit(0xFFFFFFFF)))
+def _place(number: Column, key: Column) -> Column:
+    """The pair's number, then 32 bits of its key's hash: these tell rows of one doc_id apart."""
+    return F.shiftleft(number.cast("long"), 32).bitwiseOR(F.xxhash64(key).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def _pairs_of(chunks: DataFrame, order: str) -> DataFrame:
-    """(order, pair) of all neighbouring lines in chunks whose first pair has that ``order``."""
-    pairs = chunks.select(F.col(order).alias("start"), F.posexplode(_line_pairs(F.split("chunk", _BREAK))).alias("i", "pair"))
-    return pairs.select((F.col("start") + F.col("i")).cast("decimal(38,0)").alias("order"), "pair")
+    """(order, key) of all pairs of lines in chunks whose first pair has that ``order``."""
+    pairs = chunks.select(F.col(order).alias("start"), F.posexplode("chunk").alias("i", "key"))
+    return pairs.select((F.col("start") + F.col("i")).cast("decimal(38,0)").alias("order"), "key")
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -105,14 +107,14 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     repeated = different.where("last > first").select("chunk", "first")
     copies = _pairs_of(chunks.join(repeated, "chunk").where("order > first"), "order")
 
-    pairs = _pairs_of(different, "first").select("order", F.xxhash64("pair").alias("hash"), F.unhex(F.sha2("pair", 256)).alias("key"))
+    pairs = _pairs_of(different, "first")
     groups = pairs.groupBy("key").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("last > first + 1")
     edges = pairs.join(groups.drop("last"), "key").where("order > first + 1")
 
     number = F.pmod("order", F.lit(_PLACES_PER_DOC).cast("decimal(38,0)"))
     doc_id = ((F.col("order") - number) / F.lit(_PLACES_PER_DOC)).cast(docs.schema["doc_id"].dataType)
-    removed = copies.select("order", F.xxhash64("pair").alias("hash")).unionAll(edges.select("order", "hash"))
-    return removed.select(doc_id.alias("doc_id"), _place(number, F.col("hash")).alias("place"))
+    removed = copies.unionAll(edges.select("order", "key"))
+    return removed.select(doc_id.alias("doc_id"), _place(number, F.col("key")).alias("place"))
 
 
 def _without(lines: Column, hits: Column) -> Column:
@@ -140,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, count_column: str | None = None) -
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of_doc"))
 
     def cleaned(lines: Column) -> Column:
-        hits = F.transform(F.array_intersect(F.transform(_line_pairs(lines), lambda pair, i: _place(i, F.xxhash64(pair))), "gone"), lambda p: F.shiftright(p, 32).cast("int"))
+        hits = F.transform(F.array_intersect(F.transform(_keys(lines), lambda key, i: _place(i, key)), "gone"), lambda p: F.shiftright(p, 32).cast("int"))
         passages = F.size(F.array_except(hits, F.transform(hits, lambda hit: hit + 1)))
         return F.struct(F.array_join(_without(lines, hits), "\n").alias("text"), passages.alias("passages"))
 

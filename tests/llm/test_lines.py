@@ -1,6 +1,7 @@
 """Removal of repeated passages on made-up texts."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -80,7 +81,8 @@ def test_chunks_cover_all_neighbours_and_stand_alike_wherever_a_passage_does(spa
     cut = docs.select("doc_id", F.explode(_line_chunks(F.split("text", r"\n(?=[^\S\n]*+\S)"))).alias("c"))
     chunks = {i: [] for i in range(len(texts))}
     for row in cut.orderBy("doc_id", "c.number").collect():
-        chunks[row.doc_id].append(row.c.chunk.split("\n"))
-    assert [line for c in chunks[0] for line in c[:-1]] + chunks[0][-1][-1:] == shared
+        chunks[row.doc_id].append([bytes(key) for key in row.c.chunk])
+    keys = [sha256(f"{a}\n{b}".encode()).digest() for a, b in zip(shared, shared[1:])]
+    assert [key for c in chunks[0] for key in c] == keys
     assert len(chunks[0]) > 5 and all(c in chunks[1] for c in chunks[0][1:-1])
-    assert [chunks[i] for i in range(2, 7)] == [[["a"] * 9], [["a", "", "b"]], [], [], []]
+    assert [[len(c) for c in chunks[i]] for i in range(2, 7)] == [[8], [1], [], [], []]
