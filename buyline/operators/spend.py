@@ -326,6 +326,51 @@ def top_category_trend(po: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
+def spend_change_drivers(po: DataFrame) -> DataFrame:
+    """Each category's change in spend from one calendar quarter to the next, by its cause.
+
+    A product bought in both quarters changes spend by its mean price and by its volume;
+    one whose units do not add up to more than 0 in either belongs to a change of range.  The first
+    quarter of the table has none before it and is left out.  Every row counts as half
+    of two comparisons, so no quarter is joined to another.
+    """
+    quarter = F.trunc("order_date", "quarter")
+    first, last = (po.select(F.trunc(f("order_date"), "quarter")).scalar() for f in (F.min, F.max))
+    units, amount = (F.coalesce(F.sum(c), F.lit(0)) for c in ("quantity", "total_amount"))
+    bought = (
+        po.where(F.col("category").isNotNull())
+        .groupBy("category", "product_id", quarter.alias("_q"))
+        .agg(units.alias("_units"), amount.alias("_amount"))
+    )
+    sides = F.array(
+        F.struct(F.col("_q").alias("_quarter"), F.lit(1).alias("_side")),
+        F.struct(F.add_months("_q", 3).alias("_quarter"), F.lit(0).alias("_side")),
+    )
+    compared = bought.select("category", "product_id", "_units", "_amount", F.inline(sides))
+    compared = compared.where((F.col("_quarter") > first) & (F.col("_quarter") <= last))
+
+    def of(side: int, column: str):
+        return F.sum(F.when(F.col("_side") == side, F.col(column)).otherwise(0))
+
+    products = compared.groupBy("category", "product_id", "_quarter").agg(
+        of(0, "_units").alias("q0"), of(1, "_units").alias("q1"), of(0, "_amount").alias("s0"), of(1, "_amount").alias("s1")
+    )
+    q0, q1, s0, s1 = (F.col(c) for c in ("q0", "q1", "s0", "s1"))
+    both = (q0 > 0) & (q1 > 0)
+    effects = {
+        "previous_spend": s0,
+        "spend": s1,
+        "price_effect": F.when(both, (s1 / q1 - s0 / q0) * q1).otherwise(0.0),
+        "volume_effect": F.when(both, (q1 - q0) * s0 / q0).otherwise(0.0),
+        "range_effect": F.when(both, 0.0).otherwise(s1 - s0),
+    }
+    return (
+        products.groupBy("category", "_quarter")
+        .agg(*(round_half_even(F.sum(value)).alias(name) for name, value in effects.items()))
+        .select("category", F.concat(F.year("_quarter"), F.lit("Q"), F.quarter("_quarter")).alias("quarter"), *effects)
+    )
+
+
 def approx_category_median_price(po: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median unit price per category.
 
@@ -486,6 +531,24 @@ SELECT strftime(order_date, '%Y-%m') AS month, category, sum(total_amount) AS to
 FROM r WHERE category IN (SELECT category FROM top) GROUP BY ALL
 """
 
+SPEND_CHANGE_DRIVERS_SQL = """
+WITH b AS (SELECT category, product_id, date_trunc('quarter', order_date) AS q,
+                  coalesce(sum(quantity), 0) AS units, coalesce(sum(total_amount), 0e0) AS amount
+           FROM purchase_orders WHERE category IS NOT NULL GROUP BY ALL),
+p AS (SELECT category, product_id, CAST(q + INTERVAL 3 MONTH AS DATE) AS q, units, amount FROM b),
+c AS (SELECT coalesce(b.category, p.category) AS category, coalesce(b.q, p.q) AS q,
+             coalesce(p.units, 0) AS q0, coalesce(b.units, 0) AS q1, coalesce(p.amount, 0e0) AS s0, coalesce(b.amount, 0e0) AS s1
+      FROM b FULL JOIN p ON b.category = p.category AND b.product_id = p.product_id AND b.q = p.q)
+SELECT category, CAST(year(q) AS VARCHAR) || 'Q' || CAST(quarter(q) AS VARCHAR) AS quarter,
+       round_even(sum(s0) * 100, 0) / 100 AS previous_spend, round_even(sum(s1) * 100, 0) / 100 AS spend,
+       round_even(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (s1 / q1 - s0 / q0) * q1 ELSE 0 END) * 100, 0) / 100 AS price_effect,
+       round_even(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * s0 / q0 ELSE 0 END) * 100, 0) / 100 AS volume_effect,
+       round_even(sum(CASE WHEN q0 > 0 AND q1 > 0 THEN 0 ELSE s1 - s0 END) * 100, 0) / 100 AS range_effect
+FROM c WHERE q > (SELECT date_trunc('quarter', min(order_date)) FROM purchase_orders)
+         AND q <= (SELECT max(order_date) FROM purchase_orders)
+GROUP BY category, q
+"""
+
 APPROX_CATEGORY_VENDOR_COUNT_SQL = """
 SELECT category, count(*) AS order_rows, CAST(count(DISTINCT vendor_id) AS DOUBLE) AS approx_vendors
 FROM purchase_orders WHERE category IS NOT NULL GROUP BY category

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyline.operators import inventory, reports
+from buyline.operators import inventory, replay, reports
 from buyline.plans.tables import Tables
 
 
@@ -23,6 +23,11 @@ def inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _policy(spark, data_dir)
 
 
+def inventory_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service level and stock of each product's policy, had it been in force all along."""
+    return replay.inventory_backtest(Tables(spark, data_dir).purchase_orders, _policy(spark, data_dir))
+
+
 def inventory_eoq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economic order quantity per product."""
     return inventory.inventory_eoq(_policy(spark, data_dir))

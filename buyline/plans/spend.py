@@ -53,6 +53,11 @@ def maverick_spend(spark: SparkSession, data_dir: str, threshold: float = 0.15)
     return spend.maverick_spend(t.purchase_orders, t.contracts, threshold)
 
 
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What made each category's spend change from quarter to quarter: price, volume or range."""
+    return spend.spend_change_drivers(Tables(spark, data_dir).purchase_orders)
+
+
 def category_period_spend(spark: SparkSession, data_dir: str, period: str = "quarter") -> DataFrame:
     """Zero-filled spend per category and period."""
     return spend.category_period_spend(Tables(spark, data_dir).purchase_orders, period)
