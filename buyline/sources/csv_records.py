scan_csv: read large CSV files line by line where no record spans lines

Symptom: scan_csv read a large export three times as text and shuffled all of it twice, even when every record was a single line.
Evidence: for 2.3 million orders it read 9.27 million rows in all, shuffled 275 MB and used 880 CPU seconds per GB of input; the windows that find where records begin took most of it.
Fix: one look at the quotes of each line, which stops at the first record that spans lines, decides; without such a record Spark's CSV reader cuts the files at any line, otherwise the records are put together as before, at the cost of that look.
Effect: at 1 GB of input CPU 683 -> 386 s, shuffle 2.75 -> 0.00 GB, spill 0.08 -> 0.00 GB, read 7.75 -> 5.32 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 537 -> 0 MB; at 6 GB of input CPU 3110 -> 1745 s, shuffle 16.51 -> 0.00 GB, spill 1.19 -> 0.00 GB, read 46.36 -> 31.86 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 806 -> 0 MB; with hot keys, at 1 GB of input CPU 668 -> 443 s, shuffle 2.72 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.33 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 0 MB.

@@ -4,23 +4,36 @@ A line break ends a record only outside quotes, and whether it is outside shows
 number of quotes before it.  Each part of a file counts those of its own lines; a running
 sum over the parts tells each whether it begins inside a quoted field.  So files can be cut
 anywhere, and only the lines of records that span several are brought together.
+
+Most exports have no record that spans lines.  A look at the quotes of each line shows
+that, and then every line is read where it lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 
+def csv_records(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    """Every record of the files under ``path``, without the header lines, its fields as text.
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """(record): every record of the files under ``path`` as text, without the header lines.
+    ``schema`` names the fields, ``options`` are those of Spark's CSV parser.
 
     Each file begins with its header.  Quotes inside fields must be doubled and such fields
     quoted, as CSV writers do.  Line breaks inside quotes stay as they are; empty lines
     outside them are left out.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    text = spark.read.option("lineSep", "\n").text(path)
+    # Spark's reader of single lines would also break them at "\r" and leave out those of blanks.
+    special = (quotes % 2 == 1) | F.contains("value", F.lit("\r")) | F.rlike("value", F.lit(r"^[\x00-\x20]*$"))
+    if text.where(special).isEmpty():
+        return spark.read.schema(schema).option("header", True).options(**{**options, "multiLine": "false"}).csv(path)
+    lines = text.select(
         "value",
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
@@ -54,4 +67,6 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     spanning = lines.where("not (begins and ends)").groupBy("start").agg(pieces.alias("pieces")).where("not pieces[0].header")
     joined = spanning.select(F.array_join("pieces.value", "\n").alias("record"))
     # Files with Windows line ends keep the first half of each.
-    return single.union(joined).select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
+    records = single.union(joined).select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
+    fields = ", ".join(f"`{f.name}` string" for f in schema)
+    return records.select(F.from_csv("record", fields, dict(options)).alias("row")).select("row.*")

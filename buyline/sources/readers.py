@@ -60,8 +60,9 @@ def scan_csv(
     Text keeps its leading and trailing spaces; empty fields are null.
 
     ``multi_line`` allows quoted fields that span lines.  One task then reads each
-    file, unless ``split`` cuts the files over many tasks at the price of a shuffle;
-    by default it does where one file is larger than a task's usual share.
+    file, unless ``split`` cuts the files over many tasks, at the price of a look through
+    them and, if a record does span lines, a shuffle; by default it does where one file is
+    larger than a task's usual share.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
     options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": str(multi_line).lower()}
@@ -69,8 +70,7 @@ def scan_csv(
         largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
         split = largest > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if multi_line and split:
-        row = F.from_csv("record", ", ".join(f"`{f.name}` string" for f in schema), options)
-        raw = csv_records(spark, path).select(row.alias("row")).select("row.*")
+        raw = csv_records(spark, path, text_schema, options)
     else:
         raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").options(**options).csv(path)
     return conform_types(raw, schema, date_format=date_format)

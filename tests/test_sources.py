@@ -82,6 +82,28 @@ def test_split_files_give_every_field_as_written(spark, small_parts, tmp_path, n
     assert spark.read.text(str(tmp_path / "one.csv")).rdd.getNumPartitions() > 20
 
 
+def test_split_files_are_shuffled_only_if_a_record_spans_lines(spark, small_parts, tmp_path):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    plain, spanning = tmp_path / "plain", tmp_path / "spanning"
+    for folder, rows in ((plain, ['1,"x, ""y"""', "2,", "3", ' 4 ,"é"'] * 9), (spanning, ["1,x"] * 9 + ['2,"y\nz"'])):
+        folder.mkdir()
+        for name in "pq":
+            (folder / f"{name}.csv").write_text("\n".join(["a,b", *rows]), encoding="utf-8")
+    read = scan_csv(spark, str(plain), schema)
+    assert sorted(map(tuple, read.collect()), key=str) == sorted([("1", 'x, "y"'), ("2", None), ("3", None), (" 4 ", "é")] * 18, key=str)
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString() and read.rdd.getNumPartitions() > 4
+    assert sorted(map(tuple, scan_csv(spark, str(spanning), schema).collect())) == [("1", "x")] * 18 + [("2", "y\nz")] * 2
+
+
+def test_split_files_keep_blank_fields_and_carriage_returns(spark, small_parts, tmp_path):
+    """Made-up lines that a reader of single lines would drop or break."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    for name, line, row in (("blanks", "  ", ("  ", None)), ("tab", "\t", ("\t", None)), ("return", '2,"y\rz"', ("2", "y\rz")), ("empty", "", None)):
+        (tmp_path / f"{name}.csv").write_text(f"a,b\n1,x\n{line}\n3,a long enough text to be cut\n", newline="")
+        got = [tuple(r) for r in scan_csv(spark, str(tmp_path / f"{name}.csv"), schema).collect()]
+        assert sorted(got) == sorted([("1", "x"), ("3", "a long enough text to be cut")] + ([row] if row else [])), name
+
+
 def test_conform_types_turns_bad_text_into_nulls(spark):
     text = spark.createDataFrame(
         [("P1", "5", "2024-01-01", "12 units", "NaN", " Open "), ("P2", "x", "n/a", "7", "2.5", None)],
