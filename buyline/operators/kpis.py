kpi_period_change: shuffle deliveries once less on the way to their inspections

Symptom: kpi_period_change wrote more than four times its input to shuffles; deliveries were dealt by id and quarter to find repeated ones, then again by id to meet their inspections.
Evidence: on 0.10 GB of input it wrote 430 MB and read 466 MB of shuffle data, and these two shuffles of joined deliveries took 93 and 68 MB of that.
Fix: repeated deliveries are found within their id, in the order that the join with inspections needs, so one shuffle and one sort serve both; each delivery's on-time, days and filled figures are worked out first, so order ids, dates and quantities stay behind.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 852 -> 838 s, shuffle 4.05 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3043 -> 2719 s, shuffle 23.51 -> 16.14 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 836 -> 830 s, shuffle 3.97 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -80,18 +80,23 @@ def delivery_kpis(
         return F.coalesce(flag, F.lit(True))
 
     filled = F.when(F.col("quantity_delivered") >= F.col("quantity"), 1).otherwise(0)
+    rows = rows.withColumns({
+        "_on_time": F.when(first("_new"), F.col("on_time").cast("int")),
+        "_days": F.when(F.col("_new_date"), day_diff("actual_date", "order_date")),
+        "_filled": F.when(first("_new_quantity"), filled),
+    })
     aggregates = {
-        "On-Time Delivery Rate": 100 * F.avg(F.when(first("_new"), F.col("on_time").cast("int"))),
-        "Procurement Cycle Time": F.avg(F.when(F.col("_new_date"), day_diff("actual_date", "order_date"))),
-        "Fill Rate": 100 * F.avg(F.when(first("_new_quantity"), filled)),
+        "On-Time Delivery Rate": 100 * F.avg("_on_time"),
+        "Procurement Cycle Time": F.avg("_days"),
+        "Fill Rate": 100 * F.avg("_filled"),
     }
     if inspections is not None:
         found = inspections.groupBy("delivery_id").agg(
             F.sum("defects_found").alias("_defects"), F.sum("quantity_inspected").alias("_inspected")
         )
-        copies = Window.partitionBy("delivery_id", *keys).orderBy("po_id")
-        # A delivery sent again has the same inspections.
-        rows = rows.withColumn("_first", F.row_number().over(copies) == 1).join(found, "delivery_id", "left")
+        # A delivery sent again has the same inspections.  Its copies meet by the id alone, as the join needs them.
+        copies = Window.partitionBy("delivery_id").orderBy(*keys, "delivery_id")
+        rows = rows.withColumn("_first", new(copies, *keys)).join(found, "delivery_id", "left")
         defects = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_defects"))), F.lit(0))
         inspected = F.coalesce(F.sum(F.when(F.col("_first"), F.col("_inspected"))), F.lit(0))
         aggregates["Supplier Defect Rate"] = 100 * defects / F.greatest(inspected, F.lit(1))

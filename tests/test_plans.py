@@ -6,8 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from buyline.operators import kpis as operators
 from buyline.plans import cost, inventory, kpis, quality, spend, vendors
 from buyline.plans.tables import Tables
+from frames import d, frame
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -67,3 +69,26 @@ def test_approx_median_rank_error(spark, odd_dir):
         below = sum(v < r.approx_median for v in values)
         at_or_below = sum(v <= r.approx_median for v in values)
         assert below - 0.01 * n <= n / 2 <= at_or_below + 0.01 * n
+
+
+def _kpis_by_quarter(spark):
+    """Delivery A came twice, B for two orders of one quarter and one of the next, two have no id."""
+    order = dict(po_line=1, quantity=10)
+    orders = [order | dict(po_id=p, order_date=d(day)) for p, day in (("1", "2024-01-01"), ("2", "2024-02-01"), ("3", "2024-04-01"))]
+    sent = dict(actual_date=d("2024-04-11"), quantity_delivered=10, on_time=True)
+    deliveries = [sent | dict(delivery_id=i, po_id=p) for i, p in (("A", "1"), ("A", "1"), ("B", "1"), ("B", "2"), ("B", "3"), (None, "3"), (None, "3"), ("C", "9"))]
+    inspections = [dict(inspection_id=f"{n}", delivery_id=i, defects_found=f, quantity_inspected=10) for n, (i, f) in enumerate([("A", 1), ("B", 3), ("B", 0), (None, 9), ("C", 9)])]
+    po = frame(spark, "purchase_orders", orders).withColumn("quarter", F.quarter("order_date"))
+    return operators.delivery_kpis(frame(spark, "deliveries", deliveries), po, frame(spark, "quality_inspections", inspections), ["quarter"])
+
+
+def test_inspections_count_once_for_each_delivery_and_quarter(spark):
+    got = {r.quarter: r for r in _kpis_by_quarter(spark).collect()}
+    assert {q: r["Supplier Defect Rate"] for q, r in got.items()} == {1: pytest.approx(100 * 4 / 30), 2: 15.0}
+    assert {q: r["Procurement Cycle Time"] for q, r in got.items()} == {1: pytest.approx((3 * 101 + 70) / 4), 2: 10.0}
+
+
+def test_deliveries_are_shuffled_by_order_and_by_their_id_only(spark):
+    plan = _kpis_by_quarter(spark)._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert sorted(dealt_by) == ["delivery_id", "delivery_id", "po_id", "po_id", "quarter"]
